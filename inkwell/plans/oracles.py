@@ -1,0 +1,3 @@
+"""Reference SQL of the jobs whose result plain SQL can state (filled per module)."""
+
+ORACLE_SQL: dict[str, str] = {}
