@@ -16,6 +16,8 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import IDF, HashingTF, SQLTransformer
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -139,24 +141,19 @@ def outlet_similarity(articles: DataFrame, content_col: str = "content",
                       num_buckets: int = NUM_BUCKETS, min_doc_freq: int = MIN_DOC_FREQ) -> DataFrame:
     """Cosine similarity of every pair of outlets' summed TF-IDF vectors.
 
-    Outlet vectors have at most num_buckets entries; pairs are formed by a
-    join on bucket, so only buckets both outlets use meet.
+    Vectors are summed per outlet by MLlib's ``Summarizer`` (a map-side
+    combined aggregation of sparse vectors), giving one vector of
+    num_buckets doubles per outlet.  The result has one row per pair of
+    outlets, so pairing the outlet vectors is the output itself.
     """
-    weights = idf_weights(articles, content_col, num_buckets, min_doc_freq)
-    rows = hashed_rows(articles, ["outlet"], content_col, num_buckets)
-    vec = (rows.groupBy("outlet", "bucket").agg(F.sum("count").alias("c"))
-           .join(F.broadcast(weights.select("bucket", "weight")), "bucket")
-           .select("outlet", "bucket", (F.col("c") * F.col("weight")).alias("v"))
-           .where(F.col("v") != 0.0))
-    # One dense vector of num_buckets doubles per outlet (bounded), with its norm.
-    dense = (vec.groupBy("outlet")
-             .agg(F.map_from_entries(F.collect_list(F.struct("bucket", "v"))).alias("_m"))
-             .select("outlet", F.transform(F.sequence(F.lit(0), F.lit(num_buckets - 1)),
-                                           lambda i: F.coalesce(F.element_at("_m", i), F.lit(0.0))).alias("vec")))
-    dense = dense.withColumn("norm", F.sqrt(F.aggregate("vec", F.lit(0.0), lambda acc, x: acc + x * x)))
+    model = fit_features(articles, content_col, num_buckets, min_doc_freq)
+    summed = (model.transform(articles.select("outlet", content_col))
+              .groupBy("outlet").agg(Summarizer.sum(F.col("features")).alias("_sum"))
+              .select("outlet", vector_to_array("_sum").alias("vec")))
+    dense = summed.withColumn("norm", F.sqrt(F.aggregate("vec", F.lit(0.0), lambda acc, x: acc + x * x)))
+    dense = dense.where(F.col("norm") > 0)
     a = dense.select(F.col("outlet").alias("outlet_a"), F.col("vec").alias("va"), F.col("norm").alias("na"))
     b = dense.select(F.col("outlet").alias("outlet_b"), F.col("vec").alias("vb"), F.col("norm").alias("nb"))
-    # The result is one row per pair of outlets, so pairing outlets is the output itself.
     dot = F.aggregate(F.zip_with("va", "vb", lambda x, y: x * y), F.lit(0.0), lambda acc, x: acc + x)
     return (a.join(b, F.col("outlet_a") < F.col("outlet_b"))
             .select("outlet_a", "outlet_b", (dot / (F.col("na") * F.col("nb"))).alias("similarity")))

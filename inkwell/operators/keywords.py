@@ -16,6 +16,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from inkwell.functions.rates import rate_per_thousand
 from inkwell.functions.text import tokenize
@@ -142,7 +143,7 @@ def keyword_document_frequency(articles: DataFrame, keywords, content_col: str =
                     (F.col("articles_with") / F.col("articles")).alias("share")))
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(T.DoubleType())
 def _two_sided_normal_p(z: pd.Series) -> pd.Series:
     erfc = np.vectorize(math.erfc, otypes=[float])
     vals = z.to_numpy(dtype=float, na_value=np.nan)

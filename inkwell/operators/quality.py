@@ -14,20 +14,21 @@ from inkwell.functions.timeparts import epoch_ms_in_range, epoch_ms_to_timestamp
 
 ARTICLE_COLUMNS = ("source_file", "title", "url", "timestamp", "content", "scraped_at")
 
-# Rules an article row must pass: name and failing condition.
-RULES = (
-    ("null_url", F.col("url").isNull()),
-    ("blank_content", is_blank(F.col("content"))),
-    ("null_timestamp", F.col("timestamp").isNull()),
-    ("timestamp_range", F.col("timestamp").isNotNull() & ~epoch_ms_in_range("timestamp")),
-    ("scraped_before_published",
-     F.col("timestamp").isNotNull() & (F.col("scraped_at") < epoch_ms_to_timestamp("timestamp"))),
-)
+def rules():
+    """Rules an article row must pass: (name, condition under which the row fails)."""
+    return (
+        ("null_url", F.col("url").isNull()),
+        ("blank_content", is_blank(F.col("content"))),
+        ("null_timestamp", F.col("timestamp").isNull()),
+        ("timestamp_range", F.col("timestamp").isNotNull() & ~epoch_ms_in_range("timestamp")),
+        ("scraped_before_published",
+         F.col("timestamp").isNotNull() & (F.col("scraped_at") < epoch_ms_to_timestamp("timestamp"))),
+    )
 
 
 def rule_failures(articles: DataFrame) -> DataFrame:
     """Add ``failed``: the names of the rules each row breaks (empty when clean)."""
-    names = [F.when(cond, F.lit(name)) for name, cond in RULES]
+    names = [F.when(cond, F.lit(name)) for name, cond in rules()]
     return articles.withColumn("failed", F.filter(F.array(*names), lambda x: x.isNotNull()))
 
 
@@ -65,13 +66,6 @@ def duplicate_report(articles: DataFrame) -> DataFrame:
             .select("outlet", "rows", "distinct_rows", "copies", "urls", "multi_version_urls", "null_urls"))
 
 
-def _newest_first():
-    # Latest scrape first; ties by content, title, timestamp, source_file, greatest first, nulls last.
-    return [F.col("scraped_at").desc_nulls_last(), F.col("content").desc_nulls_last(),
-            F.col("title").desc_nulls_last(), F.col("timestamp").desc_nulls_last(),
-            F.col("source_file").desc_nulls_last()]
-
-
 def latest_article_versions(articles: DataFrame) -> DataFrame:
     """One current row per url, with its number of versions and copies.
 

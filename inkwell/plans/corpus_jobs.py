@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from inkwell.functions.text import tokenize
 from inkwell.operators import cohorts, quality, tokens
 from inkwell.plans import common
+from inkwell.plans.reference_sql import TAGGED_ARTICLES_CTE as _T
+from inkwell.plans.reference_sql import split_bucket_sql as _bucket
 from inkwell.session import fresh_dir
 from inkwell.sources import feed, manifest as manifests, store
 from inkwell.sources.articles import load_json_files
@@ -176,3 +178,205 @@ def ingest_corpus(spark: SparkSession, tables_dir: str, store_path: str | None =
 def load_json_folder(spark: SparkSession, folder: str, mode: str = "FAILFAST") -> DataFrame:
     """Articles read from a folder of JSON-lines files, one file per outlet."""
     return load_json_files(spark, folder, mode)
+
+
+# Reference SQL (DuckDB) for the jobs above whose result SQL can state.
+
+TAG_OUTLET_SQL = f"WITH {_T} SELECT outlet, source_file, url, scraped_at FROM tagged"
+
+TOKENIZE_SQL = f"WITH {_T} SELECT url, scraped_at, tokens FROM tagged"
+
+EXPLODE_TOKENS_SQL = f"WITH {_T} SELECT outlet, unnest(tokens) AS token FROM tagged"
+
+TOKEN_COUNTS_SQL = f"""WITH {_T}, t AS (SELECT outlet, unnest(tokens) AS token FROM tagged)
+SELECT outlet, token, count(*) AS occurrences FROM t GROUP BY outlet, token"""
+
+TOKEN_TOTALS_SQL = f"""WITH {_T}
+SELECT outlet, sum(len(tokens))::BIGINT AS total_tokens, count(*) AS articles
+FROM tagged GROUP BY outlet HAVING sum(len(tokens)) > 0"""
+
+VOCABULARY_SIZE_SQL = f"""WITH {_T}, t AS (SELECT outlet, unnest(tokens) AS token FROM tagged)
+SELECT outlet, count(DISTINCT token) AS distinct_tokens, count(*) AS total_tokens,
+       count(DISTINCT token) / count(*) AS type_token_ratio
+FROM t GROUP BY outlet"""
+
+TOP_TOKENS_SQL = f"""WITH {_T}, t AS (SELECT outlet, unnest(tokens) AS token FROM tagged),
+c AS (SELECT outlet, token, count(*) AS occurrences FROM t GROUP BY outlet, token),
+r AS (SELECT *, row_number() OVER (PARTITION BY outlet ORDER BY occurrences DESC, token) AS rank,
+             sum(occurrences) OVER (PARTITION BY outlet) AS total FROM c)
+SELECT outlet, CAST(rank AS INTEGER) AS rank, token, occurrences, occurrences / total AS share
+FROM r WHERE rank <= 20"""
+
+ARTICLE_LENGTH_QUANTILES_SQL = f"""WITH {_T}, l AS (SELECT outlet, len(tokens)::BIGINT AS length FROM tagged),
+r AS (SELECT outlet, length, row_number() OVER (PARTITION BY outlet ORDER BY length) AS rn,
+             count(*) OVER (PARTITION BY outlet) AS n FROM l)
+SELECT outlet, max(n) AS articles,
+       min(length) FILTER (WHERE rn * 100 >= n * 50) AS p50,
+       min(length) FILTER (WHERE rn * 100 >= n * 90) AS p90,
+       min(length) FILTER (WHERE rn * 100 >= n * 99) AS p99,
+       max(length) AS max_tokens
+FROM r GROUP BY outlet"""
+
+DISTINCTIVE_TOKENS_SQL = f"""WITH {_T}, t AS (SELECT outlet, unnest(tokens) AS token FROM tagged),
+c AS (SELECT outlet, token, count(*) AS a FROM t GROUP BY outlet, token),
+s AS (SELECT *, sum(a) OVER (PARTITION BY outlet) AS n, sum(a) OVER (PARTITION BY token) AS ta,
+             sum(a) OVER () AS g FROM c),
+sc AS (SELECT outlet, token, a,
+              ln((a + 0.5) / (n - a + 0.5)) - ln((ta - a + 0.5) / ((g - n) - (ta - a) + 0.5)) AS score
+       FROM s WHERE a >= 5),
+r AS (SELECT *, row_number() OVER (PARTITION BY outlet ORDER BY score DESC, token) AS rank FROM sc)
+SELECT outlet, CAST(rank AS INTEGER) AS rank, token, a AS occurrences, score FROM r WHERE rank <= 15"""
+
+VALIDATE_ARTICLES_SQL = """
+SELECT 'null_url' AS rule, source_file, url, timestamp, scraped_at FROM articles WHERE url IS NULL
+UNION ALL
+SELECT 'blank_content', source_file, url, timestamp, scraped_at FROM articles
+ WHERE content IS NULL OR regexp_matches(content, '^\\s*$')
+UNION ALL
+SELECT 'null_timestamp', source_file, url, timestamp, scraped_at FROM articles WHERE timestamp IS NULL
+UNION ALL
+SELECT 'timestamp_range', source_file, url, timestamp, scraped_at FROM articles
+ WHERE timestamp IS NOT NULL AND (timestamp < 946684800000 OR timestamp > 1893456000000)
+UNION ALL
+SELECT 'scraped_before_published', source_file, url, timestamp, scraped_at FROM articles
+ WHERE timestamp IS NOT NULL AND epoch_us(scraped_at) < timestamp * 1000"""
+
+DUPLICATE_REPORT_SQL = f"""WITH {_T},
+d AS (SELECT outlet, source_file, title, url, timestamp, content, scraped_at, count(*) AS n
+      FROM tagged GROUP BY ALL),
+u AS (SELECT outlet, url, count(*) AS versions, sum(n) AS rows FROM d GROUP BY outlet, url)
+SELECT outlet, sum(rows)::BIGINT AS rows, sum(versions)::BIGINT AS distinct_rows,
+       (sum(rows) - sum(versions))::BIGINT AS copies, count(url) AS urls,
+       count(*) FILTER (WHERE url IS NOT NULL AND versions >= 2) AS multi_version_urls,
+       coalesce(sum(rows) FILTER (WHERE url IS NULL), 0)::BIGINT AS null_urls
+FROM u GROUP BY outlet"""
+
+LATEST_ARTICLE_VERSIONS_SQL = """WITH d AS (
+  SELECT source_file, title, url, timestamp, content, scraped_at, count(*) AS n
+  FROM articles WHERE url IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY url ORDER BY scraped_at DESC NULLS LAST,
+             content DESC NULLS LAST, title DESC NULLS LAST, timestamp DESC NULLS LAST,
+             source_file DESC NULLS LAST) AS rn,
+             count(*) OVER (PARTITION BY url) AS versions, sum(n) OVER (PARTITION BY url) AS copies FROM d)
+SELECT url, source_file, title, timestamp, content, scraped_at, versions, copies::BIGINT AS copies
+FROM r WHERE rn = 1"""
+
+CORPUS_PROFILE_SQL = f"""WITH {_T},
+s AS (SELECT outlet, count(*) AS articles,
+             count(*) FILTER (WHERE content IS NULL OR regexp_matches(content, '^\\s*$')) AS blank_content,
+             sum(len(tokens))::BIGINT AS total_tokens,
+             min(timestamp) FILTER (WHERE timestamp BETWEEN 946684800000 AND 1893456000000) AS f,
+             max(timestamp) FILTER (WHERE timestamp BETWEEN 946684800000 AND 1893456000000) AS l
+      FROM tagged GROUP BY outlet),
+c AS (SELECT outlet, min(camp) AS camp FROM outlets GROUP BY outlet),
+o AS (SELECT outlet FROM s UNION SELECT outlet FROM c)
+SELECT o.outlet, c.camp, coalesce(s.articles, 0) AS articles, coalesce(s.blank_content, 0) AS blank_content,
+       coalesce(s.total_tokens, 0)::BIGINT AS total_tokens,
+       CASE WHEN s.articles > 0 THEN s.total_tokens / s.articles END AS mean_tokens,
+       make_timestamp(s.f * 1000) AS first_published, make_timestamp(s.l * 1000) AS last_published
+FROM o LEFT JOIN c USING (outlet) LEFT JOIN s USING (outlet)"""
+
+ARTICLES_PER_MONTH_SQL = f"""WITH {_T}
+SELECT outlet, CAST(date_trunc('month', make_timestamp(timestamp * 1000)) AS DATE) AS month,
+       count(*) AS articles, count(DISTINCT url) AS distinct_urls
+FROM tagged WHERE timestamp BETWEEN 946684800000 AND 1893456000000 GROUP BY ALL"""
+
+LATE_ARTICLES_SQL = f"""WITH {_T}
+SELECT outlet, url, make_timestamp(timestamp * 1000) AS published, scraped_at,
+       (epoch_us(scraped_at) - timestamp * 1000) / 86400000000.0 AS delay_days
+FROM tagged WHERE timestamp BETWEEN 946684800000 AND 1893456000000
+  AND epoch_us(scraped_at) - timestamp * 1000 > 604800000000"""
+
+VALIDATE_MANIFEST_SQL = f"""WITH {_T},
+c AS (SELECT outlet, count(*) AS rows FROM tagged GROUP BY outlet),
+l AS (SELECT outlet, count(*) AS listings FROM outlets GROUP BY outlet),
+camps AS (SELECT * FROM (VALUES ('a'), ('b')) v(camp)),
+pc AS (SELECT camp, count(DISTINCT outlet) AS n FROM outlets GROUP BY camp)
+SELECT 'duplicate_outlet' AS "check", l.outlet, NULL::VARCHAR AS detail, coalesce(c.rows, 0)::BIGINT AS rows
+  FROM l LEFT JOIN c USING (outlet) WHERE l.listings > 1
+UNION ALL
+SELECT 'small_stance_camp', NULL, camps.camp, NULL::BIGINT FROM camps LEFT JOIN pc USING (camp)
+ WHERE coalesce(pc.n, 0) < 2
+UNION ALL
+SELECT 'no_articles', l.outlet, NULL, 0 FROM l WHERE l.outlet NOT IN (SELECT outlet FROM c)
+UNION ALL
+SELECT 'unlisted_file', c.outlet, NULL, c.rows FROM c WHERE c.outlet NOT IN (SELECT outlet FROM l)"""
+
+HOLDOUT_OUTLETS_SQL = """
+SELECT outlet, camp, position,
+       camp IN ('a', 'b') AND position = max(position) OVER (PARTITION BY camp) AS held_out
+FROM outlets"""
+
+LOAD_CORPUS_SQL = f"""WITH {_T}
+SELECT t.outlet, o.camp, o.position, t.title, t.url, t.timestamp, t.content
+FROM tagged t JOIN outlets o USING (outlet)"""
+
+LABEL_BY_CAMP_SQL = f"""WITH {_T}
+SELECT t.outlet, t.url, o.camp, CASE WHEN o.camp = 'b' THEN 1.0 ELSE 0.0 END AS label
+FROM tagged t JOIN outlets o USING (outlet) WHERE o.camp IN ('a', 'b')"""
+
+SPLIT_TRAIN_TEST_SQL = f"""
+SELECT url, scraped_at, {_bucket('url')} AS bucket,
+       CASE WHEN url IS NULL OR {_bucket('url')} < 7000 THEN 'train' ELSE 'test' END AS side
+FROM articles"""
+
+REBALANCE_CORPUS_SQL = "SELECT source_file, title, url, timestamp, content, scraped_at FROM articles"
+
+UNION_CORPORA_SQL = f"""WITH {_T}
+SELECT t.outlet, t.url, t.content,
+       CAST(CASE o.camp WHEN 'a' THEN 0 WHEN 'b' THEN 1 ELSE 2 END AS INTEGER) AS label
+FROM tagged t JOIN outlets o USING (outlet) WHERE o.camp IN ('a', 'b', 'neutral')"""
+
+COHORT_SIZES_SQL = f"""WITH {_T},
+m AS (SELECT outlet, camp,
+             camp IN ('a', 'b') AND position = max(position) OVER (PARTITION BY camp) AS held_out FROM outlets),
+j AS (SELECT t.outlet, m.camp, m.held_out,
+             CASE WHEN t.url IS NULL OR {_bucket('t.url')} < 7000 THEN 'training_set' ELSE 'test_set' END AS side
+      FROM tagged t JOIN m USING (outlet)),
+rows AS (
+  SELECT 'stance' AS task, CASE WHEN held_out THEN 'additional_test_set' ELSE side END AS split,
+         CASE WHEN camp = 'b' THEN 1.0 ELSE 0.0 END AS label, outlet
+  FROM j WHERE camp IN ('a', 'b')
+  UNION ALL
+  SELECT 'topic', side, CASE WHEN camp = 'neutral' THEN 0.0 ELSE 1.0 END, outlet
+  FROM j WHERE camp = 'neutral' OR (camp IN ('a', 'b') AND NOT held_out))
+SELECT task, split, label, count(*) AS rows, count(DISTINCT outlet) AS outlets FROM rows GROUP BY ALL"""
+
+# Feed lines: why a line is rejected (null for a good line).
+_FEED_REASON = r"""CASE WHEN regexp_matches(line, '^\s*$') THEN 'blank'
+         WHEN NOT json_valid(line) THEN 'not_json'
+         WHEN json_type(line) <> 'OBJECT' THEN 'not_object'
+         WHEN coalesce(json_type(line, '$.title'), 'NULL') NOT IN ('VARCHAR', 'NULL')
+           OR coalesce(json_type(line, '$.url'), 'NULL') NOT IN ('VARCHAR', 'NULL')
+           OR coalesce(json_type(line, '$.content'), 'NULL') NOT IN ('VARCHAR', 'NULL')
+           OR coalesce(json_type(line, '$.timestamp'), 'NULL') NOT IN ('BIGINT', 'UBIGINT', 'NULL')
+           OR (json_type(line, '$.timestamp') = 'UBIGINT'
+               AND TRY_CAST(json_extract_string(line, '$.timestamp') AS BIGINT) IS NULL) THEN 'bad_type'
+    END"""
+
+FEED_PARSED_CTE = f"""parsed AS (
+  SELECT *, {_FEED_REASON} AS reason FROM feed_lines),
+good AS (
+  SELECT source_file, received_at,
+         json_extract_string(line, '$.title') AS title, json_extract_string(line, '$.url') AS url,
+         CAST(json_extract(line, '$.timestamp') AS BIGINT) AS timestamp,
+         json_extract_string(line, '$.content') AS content
+  FROM parsed WHERE reason IS NULL)"""
+
+READ_ARTICLES_SQL = f"""WITH {FEED_PARSED_CTE}
+SELECT source_file, received_at, title, url, timestamp, content, NULL::VARCHAR AS bad FROM good
+UNION ALL
+SELECT source_file, received_at, NULL, NULL, NULL, NULL, line FROM parsed WHERE reason IS NOT NULL"""
+
+FEED_QUARANTINE_SUMMARY_SQL = f"""WITH {FEED_PARSED_CTE}
+SELECT source_file, reason, count(*) AS lines, min(received_at) AS first_received
+FROM parsed WHERE reason IS NOT NULL GROUP BY ALL"""
+
+INGEST_CORPUS_SQL = f"""WITH {FEED_PARSED_CTE},
+rows AS (
+  SELECT source_file, title, url, timestamp, content, 1 AS upload FROM articles
+   WHERE source_file NOT IN (SELECT source_file FROM feed_lines)
+  UNION ALL
+  SELECT source_file, title, url, timestamp, content, 2 FROM good)
+SELECT regexp_replace(regexp_extract(source_file, '([^/]*)$', 1), '\\.[^.]*$', '') AS outlet,
+       source_file, title, url, timestamp, content, CAST(upload AS INTEGER) AS upload FROM rows"""

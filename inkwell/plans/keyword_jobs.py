@@ -12,6 +12,9 @@ from inkwell.operators.quality import publication_month
 from inkwell.functions.timeparts import epoch_ms_in_range
 from inkwell.functions.text import outlet_from_file
 from inkwell.plans import common
+from inkwell.plans.corpus_jobs import FEED_PARSED_CTE
+from inkwell.plans.reference_sql import TAGGED_ARTICLES_CTE as _T
+from inkwell.plans.reference_sql import keyword_cte, rate_sql
 from inkwell.session import fresh_dir, spread
 from inkwell.sources import store
 from inkwell.sources.feed import good_feed_articles
@@ -175,3 +178,113 @@ def current_keyword_report(spark: SparkSession, tables_dir: str, list_name: str
     out = report_path or f"{target}-report"
     store.write_report(report, out)
     return store.read_report(spark, out)
+
+
+# Reference SQL (DuckDB) for the keyword jobs, with the default lists.
+
+_KW = keyword_cte(DEFAULT_LIST)
+_HITS = f"""t AS (SELECT outlet, unnest(tokens) AS token FROM tagged),
+tot AS (SELECT outlet, count(*) AS total_tokens FROM t GROUP BY outlet),
+c AS (SELECT outlet, token, count(*) AS occurrences FROM t
+      WHERE token IN (SELECT keyword FROM kw) GROUP BY outlet, token)"""
+
+FILTER_KEYWORDS_SQL = f"WITH {_T}, {_KW}, {_HITS} SELECT outlet, token, occurrences FROM c"
+
+JOIN_TOTALS_SQL = f"""WITH {_T}, {_KW}, {_HITS}
+SELECT c.outlet, c.token, c.occurrences, tot.total_tokens FROM c JOIN tot USING (outlet)"""
+
+KEYWORD_RATES_SQL = f"""WITH {_T}, {_KW}, {_HITS}
+SELECT c.outlet, c.token, c.occurrences, tot.total_tokens,
+       {rate_sql('c.occurrences', 'tot.total_tokens')} AS rate
+FROM c JOIN tot USING (outlet)"""
+
+KEYWORD_PROFILES_SQL = f"""WITH {_T}, {_KW}, {_HITS}
+SELECT outlet, list(struct_pack(token := token, occurrences := occurrences) ORDER BY token) AS profile
+FROM c GROUP BY outlet"""
+
+KEYWORD_MAP_SQL = f"""WITH {_T}, {keyword_cte('pronouns')}, {_HITS},
+r AS (SELECT c.outlet, c.token, tot.total_tokens, {rate_sql('c.occurrences', 'tot.total_tokens')} AS rate
+      FROM c JOIN tot USING (outlet))
+SELECT outlet AS name, max(total_tokens) AS total_tokens,
+       map_from_entries(list(struct_pack(k := token, v := rate) ORDER BY token)) AS tokens
+FROM r GROUP BY outlet"""
+
+_LISTED = f"""{_T}, listed AS (SELECT t.* FROM tagged t JOIN outlets o USING (outlet))"""
+
+KEYWORD_REPORT_SQL = f"""WITH {_LISTED}, {_KW},
+t AS (SELECT outlet, unnest(tokens) AS token FROM listed),
+tot AS (SELECT outlet, count(*) AS total_tokens FROM t GROUP BY outlet),
+c AS (SELECT outlet, token, count(*) AS occurrences FROM t
+      WHERE token IN (SELECT keyword FROM kw) GROUP BY outlet, token),
+r AS (SELECT c.outlet, c.token, tot.total_tokens, {rate_sql('c.occurrences', 'tot.total_tokens')} AS rate
+      FROM c JOIN tot USING (outlet))
+SELECT outlet AS name, max(total_tokens) AS total_tokens,
+       map_from_entries(list(struct_pack(k := token, v := rate) ORDER BY token)) AS tokens
+FROM r GROUP BY outlet"""
+
+WRITE_REPORT_SQL = KEYWORD_REPORT_SQL
+
+KEYWORD_RATES_BY_CAMP_SQL = f"""WITH {_T}, {_KW},
+t AS (SELECT o.camp, unnest(x.tokens) AS token FROM tagged x JOIN outlets o USING (outlet)),
+tot AS (SELECT camp, count(*) AS total_tokens FROM t GROUP BY camp),
+c AS (SELECT camp, token, count(*) AS occurrences FROM t
+      WHERE token IN (SELECT keyword FROM kw) GROUP BY camp, token)
+SELECT c.camp, c.token, c.occurrences, tot.total_tokens,
+       {rate_sql('c.occurrences', 'tot.total_tokens')} AS rate
+FROM c JOIN tot USING (camp)"""
+
+KEYWORD_RATES_BY_MONTH_SQL = f"""WITH {_T}, {_KW},
+t AS (SELECT outlet, CAST(date_trunc('month', make_timestamp(timestamp * 1000)) AS DATE) AS month,
+             unnest(tokens) AS token
+      FROM tagged WHERE timestamp BETWEEN 946684800000 AND 1893456000000),
+tot AS (SELECT outlet, month, count(*) AS total_tokens FROM t GROUP BY outlet, month),
+c AS (SELECT outlet, month, token, count(*) AS occurrences FROM t
+      WHERE token IN (SELECT keyword FROM kw) GROUP BY outlet, month, token)
+SELECT c.outlet, c.month, c.token, c.occurrences, tot.total_tokens,
+       {rate_sql('c.occurrences', 'tot.total_tokens')} AS rate
+FROM c JOIN tot USING (outlet, month)"""
+
+ARTICLE_KEYWORD_RATES_SQL = f"""WITH {_T}, {_KW},
+a AS (SELECT row_number() OVER () AS rid, outlet, url, scraped_at, tokens, len(tokens) AS n FROM tagged),
+t AS (SELECT rid, unnest(tokens) AS token FROM a),
+c AS (SELECT rid, token, count(*) AS occurrences FROM t
+      WHERE token IN (SELECT keyword FROM kw) GROUP BY rid, token)
+SELECT a.outlet, a.url, a.scraped_at, c.token, c.occurrences, a.n::BIGINT AS tokens_in_article,
+       {rate_sql('c.occurrences', 'a.n')} AS rate
+FROM c JOIN a USING (rid)"""
+
+KEYWORD_DOCUMENT_FREQUENCY_SQL = f"""WITH {_T}, {_KW},
+a AS (SELECT row_number() OVER () AS rid, outlet, tokens FROM tagged),
+n AS (SELECT outlet, count(*) AS articles FROM a GROUP BY outlet),
+d AS (SELECT DISTINCT rid, outlet, token FROM (SELECT rid, outlet, unnest(tokens) AS token FROM a)
+      WHERE token IN (SELECT keyword FROM kw)),
+c AS (SELECT outlet, token, count(*) AS articles_with FROM d GROUP BY outlet, token)
+SELECT c.outlet, c.token, c.articles_with, n.articles, c.articles_with / n.articles AS share
+FROM c JOIN n USING (outlet)"""
+
+_CURRENT = f"""{FEED_PARSED_CTE},
+cur AS (
+  SELECT source_file, content FROM articles WHERE source_file NOT IN (SELECT source_file FROM feed_lines)
+  UNION ALL SELECT source_file, content FROM good),
+tagged AS (
+  SELECT regexp_replace(regexp_extract(source_file, '([^/]*)$', 1), '\\.[^.]*$', '') AS outlet,
+         CASE WHEN content IS NULL THEN []::VARCHAR[]
+              ELSE regexp_extract_all(lower(content), '[a-z0-9_]+') END AS tokens
+  FROM cur)"""
+
+CURRENT_KEYWORD_RATES_SQL = f"""WITH {_CURRENT}, {_KW}, {_HITS}
+SELECT c.outlet, c.token, c.occurrences, tot.total_tokens,
+       {rate_sql('c.occurrences', 'tot.total_tokens')} AS rate
+FROM c JOIN tot USING (outlet)"""
+
+CURRENT_KEYWORD_REPORT_SQL = f"""WITH {_CURRENT}, {_KW},
+listed AS (SELECT t.* FROM tagged t JOIN outlets o USING (outlet)),
+t AS (SELECT outlet, unnest(tokens) AS token FROM listed),
+tot AS (SELECT outlet, count(*) AS total_tokens FROM t GROUP BY outlet),
+c AS (SELECT outlet, token, count(*) AS occurrences FROM t
+      WHERE token IN (SELECT keyword FROM kw) GROUP BY outlet, token),
+r AS (SELECT c.outlet, c.token, tot.total_tokens, {rate_sql('c.occurrences', 'tot.total_tokens')} AS rate
+      FROM c JOIN tot USING (outlet))
+SELECT outlet AS name, max(total_tokens) AS total_tokens,
+       map_from_entries(list(struct_pack(k := token, v := rate) ORDER BY token)) AS tokens
+FROM r GROUP BY outlet"""
