@@ -83,9 +83,8 @@ def token_bucket(token: str | Column, num_buckets: int = NUM_BUCKETS) -> Column:
         out = pd.Series(pd.array([None] * len(s), dtype="Int32"), index=s.index)
         mask = s.notna().to_numpy()
         if mask.any():
-            words = s[mask].to_numpy()
-            uniq, inverse = np.unique(words.astype(str), return_inverse=True)
-            out[mask] = bucket_of(uniq, num_buckets)[inverse]
+            codes, uniq = pd.factorize(s[mask].to_numpy())
+            out[mask] = bucket_of(uniq, num_buckets)[codes]
         return out
 
     return _bucket(F.col(token) if isinstance(token, str) else token)
@@ -106,8 +105,9 @@ def hashed_counts(tokens: str | Column, num_buckets: int = NUM_BUCKETS) -> Colum
         buckets_out: list = []
         counts_out: list = []
         if flat.size:
-            uniq, inverse = np.unique(flat.astype(str), return_inverse=True)
-            b = bucket_of(uniq, num_buckets)[inverse].astype(np.int64)
+            # Hash each distinct word of the batch once.
+            codes, uniq = pd.factorize(flat)
+            b = bucket_of(uniq, num_buckets)[codes].astype(np.int64)
             rows = np.repeat(np.arange(len(lists), dtype=np.int64), lens)
             keys, cnt = np.unique(rows * num_buckets + b, return_counts=True)
             krow = keys // num_buckets

@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import IDF, HashingTF, IDFModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from inkwell.functions.hashing import NUM_BUCKETS
 from inkwell.functions.split import split_side
 from inkwell.operators.cohorts import HELD_OUT, TEST, TRAIN
-from inkwell.operators.features import MIN_DOC_FREQ, fit_features
+from inkwell.functions.text import tokenize
+from inkwell.operators.features import MIN_DOC_FREQ
 from inkwell.session import reliable_checkpoint
 
 REG_PARAM = 0.3
@@ -37,9 +38,9 @@ class CohortError(ValueError):
 
 @dataclass
 class TrainedClassifier:
-    """A fitted feature pipeline and classifier, with the cohort's scored rows."""
+    """Fitted IDF weights and classifier, with the cohort's scored rows."""
 
-    features: PipelineModel
+    features: IDFModel
     model: LogisticRegressionModel
     scored: DataFrame  # cohort columns + split, probability, prediction
 
@@ -65,6 +66,28 @@ def _scored(model: LogisticRegressionModel, featurized: DataFrame) -> DataFrame:
             .drop("rawPrediction", "features", "raw_features", "tokens"))
 
 
+def hash_rows(df: DataFrame, content_col: str = "content", num_buckets: int = NUM_BUCKETS) -> DataFrame:
+    """Replace the text by its hashed term counts (``raw_features``), ready for IDF and fitting."""
+    tokens = df.withColumn("tokens", tokenize(content_col))
+    tf = HashingTF(inputCol="tokens", outputCol="raw_features", numFeatures=num_buckets)
+    return tf.transform(tokens).drop("tokens", content_col)
+
+
+def hashed_checkpoint(df: DataFrame, content_col: str = "content",
+                      num_buckets: int = NUM_BUCKETS) -> DataFrame:
+    """Hash once and write the term counts to the shared checkpoint folder.
+
+    Every IDF fit, model fit and scoring pass then reads these vectors
+    instead of re-reading and re-tokenising the text, and a lost executor
+    recomputes from the checkpoint.
+    """
+    return reliable_checkpoint(hash_rows(df, content_col, num_buckets))
+
+
+def _fit_idf(rows: DataFrame, min_doc_freq: int) -> IDFModel:
+    return IDF(inputCol="raw_features", outputCol="features", minDocFreq=min_doc_freq).fit(rows)
+
+
 def train_classifier(cohort: DataFrame, key: str = "url", seed: int = 100, share: float = 0.7,
                      idf_scope: str = "cohort", num_buckets: int = NUM_BUCKETS,
                      min_doc_freq: int = MIN_DOC_FREQ, max_iter: int = CONVERGED_MAX_ITER,
@@ -72,37 +95,40 @@ def train_classifier(cohort: DataFrame, key: str = "url", seed: int = 100, share
                      content_col: str = "content") -> TrainedClassifier:
     """Featurize, split and fit a two-class cohort (``label`` 0.0 / 1.0).
 
-    ``idf_scope`` 'cohort' fits IDF on every cohort row before the split;
-    'train' fits it on the training rows only.  The split hashes ``key``
-    (null keys train).  Raises when training rows lack a class.
+    ``cohort`` holds either text (``content_col``) or hashed term counts from
+    :func:`hashed_checkpoint`.  ``idf_scope`` 'cohort' fits IDF on every
+    cohort row before the split; 'train' fits it on the training rows only.
+    The split hashes ``key`` (null keys train).  Raises when training rows
+    lack a class.
     """
+    if "raw_features" not in cohort.columns:
+        cohort = hashed_checkpoint(cohort, content_col, num_buckets)
     split = cohort.withColumn("split", split_side(key, seed, share, TRAIN, TEST))
     if idf_scope == "cohort":
-        fit_on = split
+        idf = _fit_idf(split, min_doc_freq)
     elif idf_scope == "train":
-        fit_on = split.where(F.col("split") == TRAIN)
+        idf = _fit_idf(split.where(F.col("split") == TRAIN), min_doc_freq)
     else:
         raise ValueError("idf_scope must be 'cohort' or 'train'")
-    features = fit_features(fit_on, content_col, num_buckets, min_doc_freq)
-    # Text is not needed after featurizing; the checkpoint keeps only keys, labels and vectors.
-    featurized = reliable_checkpoint(
-        features.transform(split).drop("tokens", "raw_features", content_col))
+    featurized = idf.transform(split).drop("raw_features")
     train = featurized.where(F.col("split") == TRAIN)
     require_both_classes(train)
     model = logistic_regression(max_iter, tol, reg_param).fit(train)
-    return TrainedClassifier(features, model, _scored(model, featurized))
+    return TrainedClassifier(idf, model, _scored(model, featurized))
 
 
 def score_rows(trained: TrainedClassifier, rows: DataFrame, split: str = HELD_OUT,
-               refit_idf: bool = True, num_buckets: int = NUM_BUCKETS,
-               min_doc_freq: int = MIN_DOC_FREQ, content_col: str = "content") -> DataFrame:
-    """Score other rows with a trained classifier.
+               refit_idf: bool = True, min_doc_freq: int = MIN_DOC_FREQ,
+               content_col: str = "content", num_buckets: int = NUM_BUCKETS) -> DataFrame:
+    """Score other rows (text or hashed term counts) with a trained classifier.
 
     With ``refit_idf`` the IDF weights are fitted again on ``rows`` themselves;
-    otherwise the classifier's own feature pipeline is reused.
+    otherwise the classifier's own IDF weights are reused.
     """
-    features = fit_features(rows, content_col, num_buckets, min_doc_freq) if refit_idf else trained.features
-    featurized = features.transform(rows.withColumn("split", F.lit(split))).drop("tokens", "raw_features")
+    if "raw_features" not in rows.columns:
+        rows = hash_rows(rows, content_col, num_buckets)
+    idf = _fit_idf(rows, min_doc_freq) if refit_idf else trained.features
+    featurized = idf.transform(rows.withColumn("split", F.lit(split))).drop("raw_features")
     return _scored(trained.model, featurized)
 
 

@@ -47,24 +47,21 @@ def idf_weights(df: DataFrame, content_col: str = "content", num_buckets: int =
                 min_doc_freq: int = MIN_DOC_FREQ) -> DataFrame:
     """Document frequency and IDF weight of every bucket 0..num_buckets-1.
 
-    Each row contributes its distinct buckets plus one null entry, so a single
-    aggregation gives both the document frequencies and m, the row count.
-    Each task shuffles at most num_buckets + 1 rows.
+    Rows are hashed by ``HashingTF`` (binary, so a bucket counts once per
+    row) and MLlib's ``Summarizer`` counts, per bucket, the rows holding it.
+    Each task combines its rows into one vector of num_buckets counts, so the
+    shuffle is one small vector per task and nothing leaves the JVM.
     """
-    h = with_hashed_counts(df.select(content_col), content_col, num_buckets)
-    entries = F.concat(F.array(F.lit(None).cast("int")), F.col("tf.buckets"))
-    df_counts = (h.select(F.explode(entries).alias("bucket"))
-                 .groupBy("bucket").agg(F.count("*").alias("doc_freq")))
-    # Both tables below hold at most num_buckets + 1 rows, so a global window is cheap.
-    m = F.max(F.when(F.col("bucket").isNull(), F.col("doc_freq"))).over(Window.partitionBy())
-    with_m = df_counts.withColumn("m", m).where(F.col("bucket").isNotNull())
-    all_buckets = df.sparkSession.range(num_buckets).select(F.col("id").cast("int").alias("bucket"))
-    full = (all_buckets.join(with_m, "bucket", "left")
-            .withColumn("doc_freq", F.coalesce("doc_freq", F.lit(0)).cast("long"))
-            .withColumn("m", F.max("m").over(Window.partitionBy())))
-    weight = F.when(F.col("doc_freq") >= min_doc_freq,
-                    F.log((F.col("m") + 1.0) / (F.col("doc_freq") + 1.0))).otherwise(F.lit(0.0))
-    return full.select("bucket", "doc_freq", weight.alias("weight"))
+    tokens = df.select(tokenize(content_col).alias("tokens"))
+    binary = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_buckets, binary=True)
+    summary = (binary.transform(tokens)
+               .agg(Summarizer.metrics("numNonZeros", "count").summary(F.col("tf")).alias("s")))
+    per_bucket = summary.select(F.col("s.count").alias("m"),
+                                F.posexplode(vector_to_array("s.numNonZeros")).alias("bucket", "df"))
+    weight = F.when(F.col("df") >= min_doc_freq,
+                    F.log((F.col("m") + 1.0) / (F.col("df") + 1.0))).otherwise(F.lit(0.0))
+    return per_bucket.select(F.col("bucket").cast("int"), F.col("df").cast("long").alias("doc_freq"),
+                             weight.alias("weight"))
 
 
 def tfidf_rows(df: DataFrame, id_cols, weights: DataFrame, content_col: str = "content",

@@ -26,23 +26,38 @@ from inkwell.operators.cohorts import HELD_OUT, TEST, TRAIN, stance_cohorts, top
 from inkwell.operators.features import token_buckets
 from inkwell.operators.tokens import top_k_per_group
 from inkwell.plans import common
-from inkwell.sources.manifest import STANCE_CAMPS, require_unique_outlets
+from inkwell.operators.classify import hashed_checkpoint
+from inkwell.sources.manifest import (
+    NEUTRAL_CAMP,
+    STANCE_CAMPS,
+    manifest_for_join,
+    require_holdout_ready,
+    require_unique_outlets,
+)
 
 _COLUMNS = ["url", "content"]
 
 
-def _cohorts(spark: SparkSession, tables_dir: str):
-    arts = common.articles(spark, tables_dir, _COLUMNS)
+def _cohorts(spark: SparkSession, tables_dir: str, camps=STANCE_CAMPS):
+    """Hashed rows of the manifest outlets of ``camps``, and the stance cohorts built from them.
+
+    Text is tokenised and hashed once and checkpointed; every fit and score
+    below reads the checkpointed term counts.
+    """
     m = common.manifest(spark, tables_dir)
     require_unique_outlets(m)
-    main, held = stance_cohorts(arts, m)
-    return arts, m, main, held
+    listed = manifest_for_join(m.where(F.col("camp").isin(*camps)).select("outlet"))
+    arts = common.articles(spark, tables_dir, _COLUMNS).join(listed, "outlet")
+    hashed = hashed_checkpoint(arts)
+    require_holdout_ready(m)
+    main, held = stance_cohorts(hashed, m, check=False)
+    return hashed, m, main, held
 
 
 def _stance(spark, tables_dir, idf_scope="cohort", max_iter=CONVERGED_MAX_ITER, tol=CONVERGED_TOL):
-    arts, m, main, held = _cohorts(spark, tables_dir)
+    hashed, m, main, held = _cohorts(spark, tables_dir)
     trained = train_classifier(main, idf_scope=idf_scope, max_iter=max_iter, tol=tol)
-    return trained, held, arts, m
+    return trained, held, hashed, m
 
 
 def _held_scored(trained, held, idf_scope="cohort"):
@@ -51,8 +66,10 @@ def _held_scored(trained, held, idf_scope="cohort"):
 
 def _report_rows(spark, tables_dir, idf_scope="cohort", max_iter=CONVERGED_MAX_ITER, tol=CONVERGED_TOL):
     """Scored rows of every task and split, as (task, split, outlet, camp, label, prediction)."""
-    stance, held, arts, m = _stance(spark, tables_dir, idf_scope, max_iter, tol)
-    topic = train_classifier(topic_cohort(arts, m, check=False), idf_scope=idf_scope, max_iter=max_iter, tol=tol)
+    hashed, m, main, held = _cohorts(spark, tables_dir, (*STANCE_CAMPS, NEUTRAL_CAMP))
+    stance = train_classifier(main, idf_scope=idf_scope, max_iter=max_iter, tol=tol)
+    topic = train_classifier(topic_cohort(hashed, m, check=False), idf_scope=idf_scope,
+                             max_iter=max_iter, tol=tol)
     cols = ["split", "outlet", "camp", "label", "prediction"]
     return union_corpora([
         stance.scored.select(F.lit("stance").alias("task"), *cols),
@@ -95,10 +112,8 @@ def stance_classification(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def topic_classification(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training and test accuracy of the topic classifier."""
-    arts = common.articles(spark, tables_dir, _COLUMNS)
-    m = common.manifest(spark, tables_dir)
-    require_unique_outlets(m)
-    return _task_accuracy(train_classifier(topic_cohort(arts, m)))
+    hashed, m, _, _ = _cohorts(spark, tables_dir, (*STANCE_CAMPS, NEUTRAL_CAMP))
+    return _task_accuracy(train_classifier(topic_cohort(hashed, m, check=False)))
 
 
 def unseen_outlet_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -167,11 +182,9 @@ def leave_one_outlet_out(spark: SparkSession, tables_dir: str) -> DataFrame:
     over the other outlets' rows, with IDF fitted on them and reused for the
     left-out rows.
     """
-    arts = common.articles(spark, tables_dir, _COLUMNS)
-    m = common.manifest(spark, tables_dir)
-    require_unique_outlets(m)
+    hashed, m, _, _ = _cohorts(spark, tables_dir)
     stance_m = m.where(F.col("camp").isin(*STANCE_CAMPS))
-    labelled = (arts.join(F.broadcast(stance_m.select("outlet", "camp")), "outlet")
+    labelled = (hashed.join(manifest_for_join(stance_m.select("outlet", "camp")), "outlet")
                 .withColumn("label", F.when(F.col("camp") == STANCE_CAMPS[1], 1.0).otherwise(0.0)))
     outlets = [r.outlet for r in labelled.select("outlet").distinct().collect()]
     parts = []
@@ -186,7 +199,7 @@ def leave_one_outlet_out(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_features(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The k most positive and k most negative buckets, with the training tokens in them."""
-    arts, m, main, _ = _cohorts(spark, tables_dir)
+    hashed, m, main, _ = _cohorts(spark, tables_dir)
     trained = train_classifier(main)
     coef = classify.coefficients(trained.model, spark).where(F.col("bucket").isNotNull())
     top_b = top_k_per_group(coef.withColumn("_g", F.lit(1)), ["_g"],
@@ -195,7 +208,8 @@ def top_features(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame
                             [F.asc("coefficient"), F.asc("bucket")], k).where(F.col("coefficient") < 0)
     chosen = (top_b.select("bucket", "coefficient", F.lit("b").alias("direction"))
               .unionByName(top_a.select("bucket", "coefficient", F.lit("a").alias("direction"))))
-    train_rows = main.where(split_side("url", 100, 0.7, TRAIN, TEST) == TRAIN)
+    text_main, _ = stance_cohorts(common.articles(spark, tables_dir, _COLUMNS), m, check=False)
+    train_rows = text_main.where(split_side("url", 100, 0.7, TRAIN, TEST) == TRAIN)
     train_tokens = (train_rows
                     .select(F.explode(F.array_distinct(tokenize("content"))).alias("token")).distinct())
     tokens = (token_buckets(train_tokens).join(F.broadcast(chosen.select("bucket")), "bucket")

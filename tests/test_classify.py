@@ -42,7 +42,7 @@ def test_converged_model_matches_brute_force(spark, sf0001):
     main, _ = stance_cohorts(arts, common.manifest(spark, sf0001))
     trained = classify.train_classifier(main, max_iter=1000, tol=1e-12)
     feats = trained.features.transform(
-        main.withColumn("split", split_side("url", 100, 0.7, TRAIN, TEST)))
+        classify.hash_rows(main).withColumn("split", split_side("url", 100, 0.7, TRAIN, TEST)))
     rows = feats.select("split", "label", vector_to_array("features").alias("x")).collect()
     train = [r for r in rows if r.split == TRAIN]
     x = np.array([r.x for r in train])
