@@ -74,6 +74,40 @@ def latest_article_versions(articles: DataFrame) -> DataFrame:
     """
     versions = (articles.where(F.col("url").isNotNull())
                 .groupBy(*ARTICLE_COLUMNS).agg(F.count("*").alias("n")))
+    return _latest_from_versions(versions)
+
+
+def _versions_path(root: str) -> str:
+    return f"{root.rstrip('/')}/versions"
+
+
+def _current_path(root: str) -> str:
+    return f"{root.rstrip('/')}/current"
+
+
+def merge_article_versions(articles: DataFrame, table_root: str, batch_id: int) -> DataFrame:
+    """Merge a batch of article rows into the stored current-articles table.
+
+    The batch's distinct rows (with their repeat counts) are written to their
+    own partition of ``<root>/versions`` by dynamic overwrite, so merging the
+    same batch again replaces it instead of adding to it.  ``<root>/current``
+    (one row per url, see :func:`latest_article_versions`) is then rebuilt
+    from all stored batches.
+    """
+    spark = articles.sparkSession
+    distinct = (articles.where(F.col("url").isNotNull())
+                .groupBy(*ARTICLE_COLUMNS).agg(F.count("*").alias("n"))
+                .withColumn("batch", F.lit(batch_id)))
+    (distinct.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch").parquet(_versions_path(table_root)))
+    stored = spark.read.parquet(_versions_path(table_root))
+    current = _latest_from_versions(
+        stored.groupBy(*ARTICLE_COLUMNS).agg(F.sum("n").alias("n")))
+    current.write.mode("overwrite").parquet(_current_path(table_root))
+    return spark.read.parquet(_current_path(table_root))
+
+
+def _latest_from_versions(versions: DataFrame) -> DataFrame:
     latest = F.max_by(F.struct(*[F.col(c) for c in ARTICLE_COLUMNS]),
                       F.struct(F.col("scraped_at"), F.col("content"), F.col("title"),
                                F.col("timestamp"), F.col("source_file")))

@@ -25,8 +25,9 @@ from inkwell.operators.classify import (
 from inkwell.operators.cohorts import HELD_OUT, TEST, TRAIN, stance_cohorts, topic_cohort, union_corpora
 from inkwell.operators.features import token_buckets
 from inkwell.operators.tokens import top_k_per_group
-from inkwell.plans import common
 from inkwell.operators.classify import hashed_checkpoint
+from inkwell.plans import common
+from inkwell.session import fresh_dir
 from inkwell.sources.manifest import (
     NEUTRAL_CAMP,
     STANCE_CAMPS,
@@ -78,9 +79,22 @@ def _report_rows(spark, tables_dir, idf_scope="cohort", max_iter=CONVERGED_MAX_I
     ])
 
 
-def classification_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Five accuracies: stance and topic on training and test rows, stance on held-out outlets."""
-    return accuracy_by(_report_rows(spark, tables_dir), "task", "split").select("task", "split", "accuracy")
+REPORT_SCHEMA = "task string, split string, accuracy double"
+
+
+def _write_and_read(spark: SparkSession, report: DataFrame, folder: str | None, name: str) -> DataFrame:
+    target = folder or fresh_dir(spark, name)
+    report.write.mode("overwrite").json(target)
+    return spark.read.schema(REPORT_SCHEMA).json(target)
+
+
+def classification_report(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Five accuracies: stance and topic on training and test rows, stance on held-out outlets.
+
+    The report is written as JSON lines, replacing any earlier one, and read back.
+    """
+    report = accuracy_by(_report_rows(spark, tables_dir), "task", "split").select("task", "split", "accuracy")
+    return _write_and_read(spark, report, folder, "classification-report")
 
 
 def classification_report_train_idf(spark: SparkSession, tables_dir: str) -> DataFrame:

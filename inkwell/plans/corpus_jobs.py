@@ -71,24 +71,34 @@ def distinctive_tokens(spark: SparkSession, tables_dir: str, k: int = 15) -> Dat
     return tokens.distinctive_tokens(common.articles(spark, tables_dir, ["content"]), k)
 
 
-def validate_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rule violations of article rows, one row per row and rule."""
-    return quality.validate_articles(common.articles(spark, tables_dir))
-
-
-def quarantine_articles(spark: SparkSession, tables_dir: str, clean_path: str, quarantine_path: str) -> None:
-    """Write passing rows to a clean Parquet table and failing rows to a quarantine folder."""
-    clean, bad = quality.split_clean(common.articles(spark, tables_dir).drop("outlet"))
+def validate_articles(spark: SparkSession, tables_dir: str, clean_path: str | None = None,
+                      quarantine_path: str | None = None) -> DataFrame:
+    """Rule violations of article rows, one row per row and rule.
+
+    Passing rows are written to a clean Parquet table and failing rows, with
+    the rules they break, to a quarantine folder; the violations are read
+    back from the quarantine.
+    """
+    root = fresh_dir(spark, "validated-articles")
+    clean_path = clean_path or f"{root}/clean"
+    quarantine_path = quarantine_path or f"{root}/quarantine"
+    clean, bad = quality.split_clean(read_table(spark, tables_dir, "articles").select(*common.ARTICLE_FIELDS))
     clean.write.mode("overwrite").parquet(clean_path)
     bad.write.mode("overwrite").parquet(quarantine_path)
+    return (spark.read.parquet(quarantine_path)
+            .select(F.explode("failed").alias("rule"), "source_file", "url", "timestamp", "scraped_at"))
 
 
 def duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.duplicate_report(common.articles(spark, tables_dir))
 
 
-def latest_article_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.latest_article_versions(common.articles(spark, tables_dir).drop("outlet"))
+def latest_article_versions(spark: SparkSession, tables_dir: str, table_root: str | None = None,
+                            batch_id: int = 1) -> DataFrame:
+    """One current row per url, merged into a stored current-articles table."""
+    root = table_root or fresh_dir(spark, "current-articles")
+    arts = read_table(spark, tables_dir, "articles").select(*common.ARTICLE_FIELDS)
+    return quality.merge_article_versions(arts, root, batch_id)
 
 
 def corpus_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

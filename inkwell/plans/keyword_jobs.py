@@ -61,18 +61,23 @@ def _manifest_articles(spark: SparkSession, tables_dir: str, columns=("content",
     return load_corpus(common.articles(spark, tables_dir, list(columns)), m, check=False)
 
 
-def keyword_report(spark: SparkSession, tables_dir: str, list_name: str = DEFAULT_LIST) -> DataFrame:
-    """The keyword report over the manifest's outlets."""
+def keyword_report(spark: SparkSession, tables_dir: str, list_name: str = DEFAULT_LIST,
+                   folder: str | None = None) -> DataFrame:
+    """The keyword report over the manifest's outlets, written as JSON lines and read back.
+
+    The manifest outlets' articles are read in one scan; an outlet listed
+    twice stops the job.  The report replaces whatever ``folder`` held.
+    """
     words = common.keywords(spark, tables_dir, list_name)
-    return kw.keyword_report(_manifest_articles(spark, tables_dir), words)
+    target = folder or fresh_dir(spark, "keyword-report")
+    store.write_report(kw.keyword_report(_manifest_articles(spark, tables_dir), words), target)
+    return store.read_report(spark, target)
 
 
 def write_report(spark: SparkSession, tables_dir: str, folder: str | None = None,
                  list_name: str = DEFAULT_LIST) -> DataFrame:
     """Write the keyword report as JSON lines (replacing the folder) and read it back."""
-    target = folder or fresh_dir(spark, "keyword-report")
-    store.write_report(keyword_report(spark, tables_dir, list_name), target)
-    return store.read_report(spark, target)
+    return keyword_report(spark, tables_dir, list_name, folder)
 
 
 def keyword_rates_by_camp(spark: SparkSession, tables_dir: str, list_name: str = DEFAULT_LIST) -> DataFrame:
