@@ -127,8 +127,7 @@ def corpus_profile(articles: DataFrame, manifest: DataFrame) -> DataFrame:
                   F.min(F.when(ts_ok, F.col("timestamp"))).alias("_first"),
                   F.max(F.when(ts_ok, F.col("timestamp"))).alias("_last")))
     camps = manifest.groupBy("outlet").agg(F.min("camp").alias("camp"))
-    outlets = stats.select("outlet").unionByName(camps.select("outlet")).distinct()
-    return (outlets.join(camps, "outlet", "left").join(stats, "outlet", "left")
+    return (stats.join(camps, "outlet", "full_outer")
             .select("outlet", "camp",
                     F.coalesce("articles", F.lit(0)).cast("long").alias("articles"),
                     F.coalesce("blank_content", F.lit(0)).cast("long").alias("blank_content"),

@@ -30,6 +30,23 @@ def token_counts(articles: DataFrame, group_cols=("outlet",), content_col: str =
             .groupBy(*group_cols, "token").agg(F.count("*").alias("occurrences")))
 
 
+def token_counts_and_totals(articles: DataFrame, group_cols=("outlet",),
+                            content_col: str = "content") -> DataFrame:
+    """Token occurrences per group, plus one row with a null token holding the group total.
+
+    Both come from one scan and one aggregation; consumers split them by
+    filtering on the token, and Spark reuses the shared exchange.
+    """
+    tokens = tokenize(content_col)
+    total = F.array(F.struct(F.lit(None).cast("string").alias("token"), F.size(tokens).cast("long").alias("c")))
+    each = F.transform(tokens, lambda t: F.struct(t.alias("token"), F.lit(1).cast("long").alias("c")))
+    # is_total is an aggregate, so filters on it stay above the aggregation and
+    # both consumers share one scan and one exchange.
+    return (articles.select(*group_cols, F.inline(F.concat(total, each)))
+            .groupBy(*group_cols, "token")
+            .agg(F.sum("c").alias("occurrences"), F.max(F.col("token").isNull()).alias("is_total")))
+
+
 def token_totals(articles: DataFrame, group_cols=("outlet",), content_col: str = "content") -> DataFrame:
     """All tokens of each group and its article rows; groups without tokens are dropped."""
     return (articles.groupBy(*group_cols)
@@ -68,8 +85,9 @@ def top_k_per_group(df: DataFrame, group_cols, order_cols, k: int, rank_col: str
 
 def top_tokens(articles: DataFrame, k: int = 20) -> DataFrame:
     """Each outlet's k most frequent tokens with their share of its tokens."""
-    counts = token_counts(articles)
-    totals = counts.groupBy("outlet").agg(F.sum("occurrences").alias("_total"))
+    both = token_counts_and_totals(articles)
+    counts = both.where(~F.col("is_total")).drop("is_total")
+    totals = both.where(F.col("is_total")).select("outlet", F.col("occurrences").alias("_total"))
     top = top_k_per_group(counts, ["outlet"], [F.desc("occurrences"), F.asc("token")], k)
     return (top.join(totals, "outlet")
             .select("outlet", F.col("rank").cast("int"), "token", "occurrences",
@@ -136,12 +154,11 @@ def distinctive_tokens(articles: DataFrame, k: int = 15, min_count: int = 5) ->
     score = ln((a+.5)/(n-a+.5)) - ln((b+.5)/(r-b+.5)) for a token's count a in
     the outlet (n tokens) and b in all others (r tokens).
     """
-    counts = token_counts(articles)
+    both = token_counts_and_totals(articles)
+    counts = both.where(~F.col("is_total")).drop("is_total")
     per_token = Window.partitionBy("token")
-    # One row per outlet: its total and the total of all outlets.  Joins on
-    # these small aggregates are turned into broadcasts by adaptive execution
-    # once their real size is known.
-    totals = (counts.groupBy("outlet").agg(F.sum("occurrences").alias("n"))
+    # One row per outlet: its total and the total of all outlets (a small global window).
+    totals = (both.where(F.col("is_total")).select("outlet", F.col("occurrences").alias("n"))
               .withColumn("grand", F.sum("n").over(Window.partitionBy())))
     scored = (counts.withColumn("token_all", F.sum("occurrences").over(per_token))
               .where(F.col("occurrences") >= min_count)
