@@ -94,7 +94,7 @@ def top_tokens(articles: DataFrame, k: int = 20) -> DataFrame:
                     (F.col("occurrences") / F.col("_total")).alias("share")))
 
 
-def approx_top_tokens(articles: DataFrame, min_share: float = 0.01, max_items: int = 50000) -> DataFrame:
+def approx_top_tokens(articles: DataFrame, min_share: float = 0.01, max_items: int = 10000) -> DataFrame:
     """Tokens holding at least ``min_share`` of an outlet's tokens, in one pass.
 
     Uses Spark's frequent-items sketch (``approx_top_k``), merged across tasks.

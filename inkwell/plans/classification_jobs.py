@@ -7,6 +7,8 @@ Topic: neutral outlets (0) against the same stance outlets (1).
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ from inkwell.operators.features import token_buckets
 from inkwell.operators.tokens import top_k_per_group
 from inkwell.operators.classify import hashed_checkpoint
 from inkwell.plans import common
-from inkwell.session import fresh_dir
+from inkwell.session import fresh_dir, reliable_checkpoint
 from inkwell.sources.manifest import (
     NEUTRAL_CAMP,
     STANCE_CAMPS,
@@ -189,26 +191,29 @@ def accuracy_by_outlet(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("outlet", "camp", "held_out", "rows", "accuracy"))
 
 
-def leave_one_outlet_out(spark: SparkSession, tables_dir: str) -> DataFrame:
+def leave_one_outlet_out(spark: SparkSession, tables_dir: str, parallelism: int = 4) -> DataFrame:
     """Accuracy on each stance outlet of a classifier trained on all the others.
 
-    One fit per outlet, as in cross-validation; each fit is a distributed job
-    over the other outlets' rows, with IDF fitted on them and reused for the
-    left-out rows.
+    One fit per outlet, as in cross-validation.  The cohort is hashed once;
+    each fit reads the checkpointed term counts, fits IDF on the other
+    outlets' rows and reuses it for the left-out rows.  Up to ``parallelism``
+    fits run at once as concurrent Spark jobs.
     """
     hashed, m, _, _ = _cohorts(spark, tables_dir)
     stance_m = m.where(F.col("camp").isin(*STANCE_CAMPS))
     labelled = (hashed.join(manifest_for_join(stance_m.select("outlet", "camp")), "outlet")
                 .withColumn("label", F.when(F.col("camp") == STANCE_CAMPS[1], 1.0).otherwise(0.0)))
-    outlets = [r.outlet for r in labelled.select("outlet").distinct().collect()]
-    parts = []
-    for o in sorted(outlets):
+    outlets = sorted(r.outlet for r in labelled.select("outlet").distinct().collect())
+
+    def fit_without(outlet: str) -> DataFrame:
         # Every row of the other outlets trains: a share of 1.0 puts all rows on the train side.
-        train = labelled.where(F.col("outlet") != o)
-        trained = train_classifier(train, share=1.0)
-        scored = score_rows(trained, labelled.where(F.col("outlet") == o), "left_out", refit_idf=False)
-        parts.append(scored.select("outlet", "camp", "label", "prediction"))
-    return (accuracy_by(union_corpora(parts), "outlet", "camp").select("outlet", "camp", "rows", "accuracy"))
+        trained = train_classifier(labelled.where(F.col("outlet") != outlet), share=1.0)
+        scored = score_rows(trained, labelled.where(F.col("outlet") == outlet), "left_out", refit_idf=False)
+        return accuracy_by(scored, "outlet", "camp").select("outlet", "camp", "rows", "accuracy")
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        parts = list(pool.map(lambda o: reliable_checkpoint(fit_without(o)), outlets))
+    return union_corpora(parts)
 
 
 def top_features(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:

@@ -109,3 +109,12 @@ def test_confusion_counts_agree_with_report(spark, sf001):
         total = sum(r.rows for r in cells)
         correct = sum(r.rows for r in cells if r.label == r.prediction)
         assert abs(correct / total - acc) < 0.03
+
+
+def test_leave_one_outlet_out_covers_each_stance_outlet(spark, sf001):
+    got = {r.outlet: (r.camp, r.rows, r.accuracy) for r in jobs.leave_one_outlet_out(spark, sf001).collect()}
+    arts = common.articles(spark, sf001, [])
+    m = common.manifest(spark, sf001).where(F.col("camp").isin("a", "b"))
+    expected = {r.outlet: (r.camp, r["count"]) for r in arts.join(m, "outlet").groupBy("outlet", "camp").count().collect()}
+    assert {k: v[:2] for k, v in got.items()} == expected
+    assert all(0.0 <= v[2] <= 1.0 for v in got.values())
