@@ -105,7 +105,7 @@ def classification_report_train_idf(spark: SparkSession, tables_dir: str) -> Dat
     return accuracy_by(rows, "task", "split").select("task", "split", "accuracy")
 
 
-def reference_iteration_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+def twenty_iteration_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The report as a 20-iteration optimiser leaves it (not converged)."""
     rows = _report_rows(spark, tables_dir, max_iter=QUICK_MAX_ITER, tol=QUICK_TOL)
     return accuracy_by(rows, "task", "split").select("task", "split", "accuracy")

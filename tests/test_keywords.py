@@ -10,6 +10,7 @@ KEYWORDS = ["we", "they", "could", "but", "although"]
 
 
 def _fixture(spark):
+    # Article texts made up for the test.
     rows = [
         ("alpha", "We could win, but they won't."),
         ("alpha", "WE think we could."),

@@ -15,6 +15,7 @@ def _rows(spark, rows):
 
 T0 = dt.datetime(2020, 1, 1, 12, 0)
 T1 = dt.datetime(2020, 1, 2, 12, 0)
+# Articles made up for the test.
 ROWS = [
     ("a.json", "t", "u1", 1577880000000, "old", T0),
     ("a.json", "t", "u1", 1577880000000, "old", T0),            # exact copy

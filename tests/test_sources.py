@@ -16,6 +16,7 @@ from inkwell.sources.manifest import (
     validate_manifest,
 )
 
+# Feed lines made up for the test, including deliberately broken ones.
 FEED_LINES = [
     ('{"title": "a", "url": "u1", "timestamp": 12, "content": "x"}', None),
     ('{"content": "y", "timestamp": 5, "author": "z"}', None),          # other order, extra field
