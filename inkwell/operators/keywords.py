@@ -178,3 +178,46 @@ def keyword_significance(camp_counts: DataFrame, camp_a: str = "a", camp_b: str
                      (xb * 1000.0 / nb).alias("rate_b"),
                      z.alias("z"))
             .withColumn("p_value", _two_sided_normal_p("z")))
+
+
+def keyword_rate_dispersion(articles: DataFrame, keywords, content_col: str = "content") -> DataFrame:
+    """Per outlet and keyword: the spread of per-article rates next to the pooled rate.
+
+    Over the outlet's articles that have tokens, each article's rate is
+    occurrences x 1000 / its tokens (0 when it lacks the keyword).
+    mean_rate and stddev_rate (population) describe those rates;
+    pooled_rate is the outlet-level rate, unrounded.  A mean far from the
+    pooled rate, or a large spread, shows a few articles driving the rate.
+
+    One pass: each article emits one entry per distinct keyword it uses (with
+    its rate) plus one entry carrying its token count, and a single grouped
+    aggregation of sums and squared sums gives every statistic.
+    """
+    tokens = tokenize(content_col)
+    per_article = articles.select("outlet", F.size(tokens).cast("long").alias("_n"),
+                                  _hits(tokens, keywords).alias("_hits")).where(F.col("_n") > 0)
+    counted = F.transform(
+        F.array_distinct("_hits"),
+        lambda k: F.struct(k.alias("token"),
+                           F.size(F.filter("_hits", lambda x: x == k)).cast("long").alias("occ"),
+                           F.lit(0).cast("long").alias("n")))
+    article_entry = F.array(F.struct(F.lit(None).cast("string").alias("token"),
+                                     F.lit(0).cast("long").alias("occ"), F.col("_n").alias("n")))
+    entries = (per_article.select("outlet", "_n", F.inline(F.concat(article_entry, counted)))
+               .withColumn("rate", F.col("occ") * 1000.0 / F.col("_n")))
+    agg = (entries.groupBy("outlet", "token")
+           .agg(F.count("*").alias("articles_with"), F.sum("occ").alias("occurrences"),
+                F.sum("n").alias("tokens"), F.sum("rate").alias("s1"),
+                F.sum(F.col("rate") * F.col("rate")).alias("s2")))
+    # At most keywords + 1 rows per outlet reach this window.
+    w = Window.partitionBy("outlet")
+    outlet_row = F.col("token").isNull()
+    with_totals = (agg.withColumn("articles", F.max(F.when(outlet_row, F.col("articles_with"))).over(w))
+                   .withColumn("total_tokens", F.max(F.when(outlet_row, F.col("tokens"))).over(w))
+                   .where(~outlet_row))
+    mean = F.col("s1") / F.col("articles")
+    var = F.greatest(F.col("s2") / F.col("articles") - mean * mean, F.lit(0.0))
+    return with_totals.select(
+        "outlet", "token", "articles", "articles_with", "occurrences",
+        mean.alias("mean_rate"), F.sqrt(var).alias("stddev_rate"),
+        (F.col("occurrences") * 1000.0 / F.col("total_tokens")).alias("pooled_rate"))

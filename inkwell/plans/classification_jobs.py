@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkwell.functions.split import split_side
+from inkwell.functions.timeparts import epoch_ms_in_range
 from inkwell.functions.text import tokenize
 from inkwell.operators import classify
 from inkwell.operators.classify import (
@@ -26,6 +27,7 @@ from inkwell.operators.classify import (
 )
 from inkwell.operators.cohorts import HELD_OUT, TEST, TRAIN, stance_cohorts, topic_cohort, union_corpora
 from inkwell.operators.features import token_buckets
+from inkwell.operators.quality import publication_month
 from inkwell.operators.tokens import top_k_per_group
 from inkwell.operators.classify import hashed_checkpoint
 from inkwell.plans import common
@@ -41,7 +43,7 @@ from inkwell.sources.manifest import (
 _COLUMNS = ["url", "content"]
 
 
-def _cohorts(spark: SparkSession, tables_dir: str, camps=STANCE_CAMPS):
+def _cohorts(spark: SparkSession, tables_dir: str, camps=STANCE_CAMPS, extra_columns=()):
     """Hashed rows of the manifest outlets of ``camps``, and the stance cohorts built from them.
 
     Text is tokenised and hashed once and checkpointed; every fit and score
@@ -50,7 +52,7 @@ def _cohorts(spark: SparkSession, tables_dir: str, camps=STANCE_CAMPS):
     m = common.manifest(spark, tables_dir)
     require_unique_outlets(m)
     listed = manifest_for_join(m.where(F.col("camp").isin(*camps)).select("outlet"))
-    arts = common.articles(spark, tables_dir, _COLUMNS).join(listed, "outlet")
+    arts = common.articles(spark, tables_dir, [*_COLUMNS, *extra_columns]).join(listed, "outlet")
     hashed = hashed_checkpoint(arts)
     require_holdout_ready(m)
     main, held = stance_cohorts(hashed, m, check=False)
@@ -216,6 +218,23 @@ def leave_one_outlet_out(spark: SparkSession, tables_dir: str, parallelism: int
     return union_corpora(parts)
 
 
+def outlet_stance_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean stance probability per stance outlet and publication month.
+
+    The converged stance classifier scores every row of the stance outlets:
+    its own cohort rows with the cohort's features, and the held-out outlets'
+    rows with IDF refitted on them.  A camp-b outlet whose mean drifts toward
+    camp a over the months changes its wording, whatever its stance.
+    """
+    hashed, m, main, held = _cohorts(spark, tables_dir, extra_columns=["timestamp"])
+    trained = train_classifier(main)
+    cols = ["outlet", "camp", "timestamp", "probability"]
+    scored = union_corpora([trained.scored.select(*cols), _held_scored(trained, held).select(*cols)])
+    return (scored.where(epoch_ms_in_range("timestamp"))
+            .groupBy("outlet", "camp", publication_month().alias("month"))
+            .agg(F.count("*").alias("articles"), F.avg("probability").alias("mean_probability")))
+
+
 def top_features(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The k most positive and k most negative buckets, with the training tokens in them."""
     hashed, m, main, _ = _cohorts(spark, tables_dir)

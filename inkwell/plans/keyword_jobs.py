@@ -111,6 +111,12 @@ def keyword_significance(spark: SparkSession, tables_dir: str, list_name: str =
     return kw.keyword_significance(counts)
 
 
+def keyword_rate_dispersion(spark: SparkSession, tables_dir: str, list_name: str = DEFAULT_LIST) -> DataFrame:
+    """Mean and spread of per-article keyword rates per outlet, next to the pooled rate."""
+    words = common.keywords(spark, tables_dir, list_name)
+    return kw.keyword_rate_dispersion(common.articles(spark, tables_dir, ["content"]), words)
+
+
 def current_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Articles as they stand after the feed upload replaced the files it names."""
     arts = read_table(spark, tables_dir, "articles").select("source_file", "content")
@@ -293,3 +299,17 @@ r AS (SELECT c.outlet, c.token, tot.total_tokens, {rate_sql('c.occurrences', 'to
 SELECT outlet AS name, max(total_tokens) AS total_tokens,
        map_from_entries(list(struct_pack(k := token, v := rate) ORDER BY token)) AS tokens
 FROM r GROUP BY outlet"""
+
+KEYWORD_RATE_DISPERSION_SQL = f"""WITH {_T}, {_KW},
+a AS (SELECT row_number() OVER () AS rid, outlet, tokens, len(tokens) AS n FROM tagged WHERE len(tokens) > 0),
+per_outlet AS (SELECT outlet, count(*) AS articles, sum(n) AS total_tokens FROM a GROUP BY outlet),
+hits AS (SELECT rid, token, count(*) AS occ FROM (SELECT rid, unnest(tokens) AS token FROM a)
+         WHERE token IN (SELECT keyword FROM kw) GROUP BY rid, token),
+r AS (SELECT a.outlet, h.token, h.occ, h.occ * 1000.0 / a.n AS rate FROM hits h JOIN a USING (rid)),
+g AS (SELECT outlet, token, count(*) AS articles_with, sum(occ) AS occurrences, sum(rate) AS s1,
+             sum(rate * rate) AS s2 FROM r GROUP BY outlet, token)
+SELECT g.outlet, g.token, p.articles, g.articles_with, g.occurrences::BIGINT AS occurrences,
+       g.s1 / p.articles AS mean_rate,
+       sqrt(greatest(g.s2 / p.articles - (g.s1 / p.articles) * (g.s1 / p.articles), 0.0)) AS stddev_rate,
+       g.occurrences * 1000.0 / p.total_tokens AS pooled_rate
+FROM g JOIN per_outlet p USING (outlet)"""

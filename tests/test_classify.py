@@ -118,3 +118,16 @@ def test_leave_one_outlet_out_covers_each_stance_outlet(spark, sf001):
     expected = {r.outlet: (r.camp, r["count"]) for r in arts.join(m, "outlet").groupBy("outlet", "camp").count().collect()}
     assert {k: v[:2] for k, v in got.items()} == expected
     assert all(0.0 <= v[2] <= 1.0 for v in got.values())
+
+
+def test_outlet_stance_scores_cover_stance_rows(spark, sf001):
+    rows = jobs.outlet_stance_scores(spark, sf001).collect()
+    assert rows and all(0.0 <= r.mean_probability <= 1.0 for r in rows)
+    arts = common.articles(spark, sf001, ["timestamp"]).where(
+        F.col("timestamp").between(946684800000, 1893456000000))
+    m = common.manifest(spark, sf001).where(F.col("camp").isin("a", "b"))
+    assert sum(r.articles for r in rows) == arts.join(m, "outlet").count()
+    by_camp = {}
+    for r in rows:
+        by_camp.setdefault(r.camp, []).append(r.mean_probability)
+    assert sum(by_camp["b"]) / len(by_camp["b"]) > sum(by_camp["a"]) / len(by_camp["a"])
