@@ -9,7 +9,9 @@ from inkwell.plans import common
 
 @pytest.fixture(scope="module")
 def arts(spark, data_root):
-    return common.articles(spark, f"{data_root}/sf0.01", ["content"]).cache()
+    df = common.articles(spark, f"{data_root}/sf0.01", ["content"]).cache()
+    yield df
+    df.unpersist()
 
 
 def test_approx_top_tokens_bounds(arts):
