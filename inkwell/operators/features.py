@@ -92,7 +92,7 @@ def weight_vector(weights: DataFrame, num_buckets: int = NUM_BUCKETS) -> list[fl
 
 def apply_weights(df: DataFrame, weights: list[float]) -> DataFrame:
     """Replace ``tf`` by aligned ``buckets`` / ``values`` arrays of non-zero TF-IDF."""
-    wlit = F.array(*[F.lit(float(w)) for w in weights])
+    wlit = F.lit([float(w) for w in weights])  # one array literal of num_buckets doubles
     pairs = F.arrays_zip(F.col("tf.buckets").alias("b"), F.col("tf.counts").alias("c"))
     scored = F.transform(pairs, lambda p: F.struct(p["b"].alias("b"),
                                                    (p["c"] * F.element_at(wlit, p["b"] + 1)).alias("v")))

@@ -161,3 +161,15 @@ def test_report_round_trip(spark, tmp_path):
     assert [(r.name, r.total_tokens, r.tokens) for r in back] == [("naïve.news", 10, {"we": 1.5, "café": 2.0})]
     text = "".join(p.read_text(encoding="utf-8") for p in (tmp_path / "report").glob("part-*"))
     assert "café" in text and "\\u" not in text
+
+
+def test_rebalance_gives_n_even_partitions(spark, sf001):
+    from inkwell.plans import corpus_jobs
+    arts = spark.read.parquet(f"{sf001}/articles.parquet")
+    out = corpus_jobs.rebalance_corpus(spark, sf001, 5)
+    sizes = out.rdd.glom().map(len).collect()
+    assert len(sizes) == 5
+    assert max(sizes) <= 2 * (sum(sizes) / 5)
+    assert out.exceptAll(arts).count() == 0 and arts.exceptAll(out).count() == 0
+    default = corpus_jobs.rebalance_corpus(spark, sf001)
+    assert default.rdd.getNumPartitions() == arts.select("source_file").distinct().count()
