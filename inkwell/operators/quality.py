@@ -46,13 +46,19 @@ def split_clean(articles: DataFrame):
     return clean, quarantined
 
 
+def row_key():
+    """A 32-byte SHA-256 key of all article columns; equal rows (nulls included) share it."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in ARTICLE_COLUMNS])), 256))
+
+
 def duplicate_report(articles: DataFrame) -> DataFrame:
     """Per outlet: rows, distinct rows, exact copies, urls and multi-version urls.
 
-    Two aggregation levels: rows are first grouped by their full content
-    (copies collapse), then per (outlet, url), then per outlet.
+    Rows are first grouped by a SHA-256 key of all six columns (copies
+    collapse), so only (outlet, url, key, count) is shuffled, never the text;
+    then per (outlet, url), then per outlet.
     """
-    distinct_rows = (articles.groupBy("outlet", *ARTICLE_COLUMNS)
+    distinct_rows = (articles.groupBy("outlet", "url", row_key().alias("_key"))
                      .agg(F.count("*").alias("n")))
     per_url = (distinct_rows.groupBy("outlet", "url")
                .agg(F.count("*").alias("versions"), F.sum("n").alias("rows")))
