@@ -70,9 +70,10 @@ def token_bucket_sql(tok: str, num_buckets: int = 10000) -> str:
     return f"CAST((({signed} % {num_buckets}) + {num_buckets}) % {num_buckets} AS INTEGER)"
 
 
-# Per article row (rid), its tokens, their buckets and the IDF weight of every bucket.
-HASHED_CTES = f"""
-rows_ AS (SELECT row_number() OVER () AS rid, * FROM tagged),
+def hashed_ctes(source: str = "tagged") -> str:
+    """Per row (rid) of ``source``: its tokens, their buckets, and the IDF weight of every bucket."""
+    return f"""
+rows_ AS (SELECT row_number() OVER () AS rid, * FROM {source}),
 occ AS (SELECT rid, unnest(tokens) AS token FROM rows_),
 vocab AS (SELECT token, {token_bucket_sql('token')} AS bucket FROM (SELECT DISTINCT token FROM occ)),
 tf AS (SELECT rid, bucket, count(*)::DOUBLE AS count FROM occ JOIN vocab USING (token) GROUP BY rid, bucket),
@@ -82,3 +83,14 @@ weights AS (
          CASE WHEN coalesce(d.df, 0) >= 5
               THEN ln(((SELECT count(*) FROM rows_) + 1) / (coalesce(d.df, 0) + 1)) ELSE 0.0 END AS weight
   FROM range(10000) b LEFT JOIN dfreq d ON d.bucket = b.range)"""
+
+
+HASHED_CTES = hashed_ctes("tagged")
+
+# The stance cohort: camp a (label 0) and camp b (label 1) rows, without each camp's highest-position outlet.
+STANCE_COHORT_CTE = """
+held AS (SELECT outlet, camp,
+                camp IN ('a', 'b') AND position = max(position) OVER (PARTITION BY camp) AS held_out
+         FROM outlets WHERE camp IN ('a', 'b')),
+cohort AS (SELECT t.*, CASE WHEN h.camp = 'b' THEN 1.0 ELSE 0.0 END AS label
+           FROM tagged t JOIN held h USING (outlet) WHERE NOT h.held_out)"""
