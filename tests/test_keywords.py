@@ -101,3 +101,35 @@ def test_plan_scans_once_without_python(spark, sf001):
     plan = kw.keyword_rates(common.articles(spark, sf001, ["content"]), words)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan parquet") == 1
     assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
+
+
+def test_significance_matches_brute_force(spark, sf001):
+    import math
+
+    from tests.compare import duck
+
+    con = duck(sf001)
+    counts = con.sql(r"""
+        WITH t AS (
+          SELECT o.camp, unnest(CASE WHEN a.content IS NULL THEN []::VARCHAR[]
+                 ELSE regexp_extract_all(lower(a.content), '[a-z0-9_]+') END) AS token
+          FROM articles a JOIN outlets o
+            ON regexp_replace(regexp_extract(a.source_file, '([^/]*)$', 1), '\.[^.]*$', '') = o.outlet
+          WHERE o.camp IN ('a', 'b'))
+        SELECT camp, token, count(*) FROM t GROUP BY ALL""").fetchall()
+    totals, hits = {}, {}
+    words = set(common.keywords(spark, sf001, "hedging"))
+    for camp, token, n in counts:
+        totals[camp] = totals.get(camp, 0) + n
+        if token in words:
+            hits[(camp, token)] = n
+    got = {r.token: r for r in keyword_jobs.keyword_significance(spark, sf001).collect()}
+    assert set(got) == {t for _, t in hits}
+    for token, r in got.items():
+        xa, xb = hits.get(("a", token), 0), hits.get(("b", token), 0)
+        na, nb = totals["a"], totals["b"]
+        p = (xa + xb) / (na + nb)
+        z = (xb / nb - xa / na) / math.sqrt(p * (1 - p) * (1 / na + 1 / nb))
+        assert math.isclose(r.z, z, rel_tol=1e-9, abs_tol=1e-12)
+        assert math.isclose(r.p_value, math.erfc(abs(z) / math.sqrt(2)), rel_tol=1e-9, abs_tol=1e-15)
+        assert math.isclose(r.rate_a, xa * 1000 / na, rel_tol=1e-12)
