@@ -91,36 +91,43 @@ def _current_path(root: str) -> str:
     return f"{root.rstrip('/')}/current"
 
 
-def merge_article_versions(articles: DataFrame, table_root: str, batch_id: int) -> DataFrame:
+def merge_article_versions(articles: DataFrame, table_root: str, batch_id: int,
+                           url_buckets: int = 64) -> DataFrame:
     """Merge a batch of article rows into the stored current-articles table.
 
-    The batch's distinct rows (with their repeat counts) are written to their
-    own partition of ``<root>/versions`` by dynamic overwrite, so merging the
-    same batch again replaces it instead of adding to it.  ``<root>/current``
-    (one row per url, see :func:`latest_article_versions`) is then rebuilt
-    from all stored batches.
+    Urls are spread over ``url_buckets`` hash buckets.  The batch's distinct
+    rows (with their repeat counts) are written under ``<root>/versions``,
+    partitioned by bucket and batch, by dynamic overwrite, so merging the
+    same batch again replaces it instead of adding to it.  Only the buckets
+    the batch touches are then rebuilt in ``<root>/current`` (one row per url,
+    see :func:`latest_article_versions`); the join on the bucket column lets
+    Spark prune the stored versions to those buckets.
     """
     spark = articles.sparkSession
+    bucket = F.pmod(F.xxhash64("url"), F.lit(url_buckets)).cast("int")
     distinct = (articles.where(F.col("url").isNotNull())
-                .groupBy(*ARTICLE_COLUMNS).agg(F.count("*").alias("n"))
+                .groupBy(bucket.alias("url_bucket"), *ARTICLE_COLUMNS).agg(F.count("*").alias("n"))
                 .withColumn("batch", F.lit(batch_id)))
     (distinct.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch").parquet(_versions_path(table_root)))
+     .partitionBy("url_bucket", "batch").parquet(_versions_path(table_root)))
     stored = spark.read.parquet(_versions_path(table_root))
-    current = _latest_from_versions(
-        stored.groupBy(*ARTICLE_COLUMNS).agg(F.sum("n").alias("n")))
-    current.write.mode("overwrite").parquet(_current_path(table_root))
-    return spark.read.parquet(_current_path(table_root))
+    touched = stored.where(F.col("batch") == batch_id).select("url_bucket").distinct()
+    affected = stored.join(F.broadcast(touched), "url_bucket", "left_semi")
+    rebuilt = _latest_from_versions(
+        affected.groupBy("url_bucket", *ARTICLE_COLUMNS).agg(F.sum("n").alias("n")), ["url_bucket"])
+    (rebuilt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("url_bucket").parquet(_current_path(table_root)))
+    return spark.read.parquet(_current_path(table_root)).drop("url_bucket")
 
 
-def _latest_from_versions(versions: DataFrame) -> DataFrame:
+def _latest_from_versions(versions: DataFrame, keep=()) -> DataFrame:
     latest = F.max_by(F.struct(*[F.col(c) for c in ARTICLE_COLUMNS]),
                       F.struct(F.col("scraped_at"), F.col("content"), F.col("title"),
                                F.col("timestamp"), F.col("source_file")))
-    return (versions.groupBy("url")
+    return (versions.groupBy(*keep, "url")
             .agg(latest.alias("_row"), F.count("*").alias("versions"), F.sum("n").cast("long").alias("copies"))
             .select("url", *[F.col(f"_row.{c}").alias(c) for c in ARTICLE_COLUMNS if c != "url"],
-                    "versions", "copies"))
+                    "versions", "copies", *keep))
 
 
 def corpus_profile(articles: DataFrame, manifest: DataFrame) -> DataFrame:

@@ -57,3 +57,27 @@ def test_duplicate_report(spark):
     df = _rows(spark, ROWS).withColumn("outlet", F.lit("o"))
     r = quality.duplicate_report(df).first()
     assert (r.rows, r.distinct_rows, r.copies, r.urls, r.multi_version_urls, r.null_urls) == (5, 4, 1, 2, 1, 1)
+
+
+def test_merge_rewrites_only_touched_buckets(spark, tmp_path, sf001):
+    import os
+
+    root = str(tmp_path / "current")
+    arts = spark.read.parquet(f"{sf001}/articles.parquet").select(*quality.ARTICLE_COLUMNS)
+    quality.merge_article_versions(arts, root, 1, url_buckets=16)
+
+    def stamps():
+        out = {}
+        for d, _, files in os.walk(f"{root}/current"):
+            for f in files:
+                if f.endswith(".parquet"):
+                    out[os.path.join(d, f)] = os.stat(os.path.join(d, f)).st_mtime_ns
+        return out
+
+    before = stamps()
+    one = arts.where(F.col("url").isNotNull()).limit(1)
+    after_rows = quality.merge_article_versions(one, root, 2, url_buckets=16)
+    after = stamps()
+    kept = set(before) & set(after)
+    assert len({os.path.dirname(p) for p in kept}) == len({os.path.dirname(p) for p in before}) - 1
+    assert after_rows.count() == quality.latest_article_versions(arts).count()
