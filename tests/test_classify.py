@@ -131,3 +131,12 @@ def test_outlet_stance_scores_cover_stance_rows(spark, sf001):
     for r in rows:
         by_camp.setdefault(r.camp, []).append(r.mean_probability)
     assert sum(by_camp["b"]) / len(by_camp["b"]) > sum(by_camp["a"]) / len(by_camp["a"])
+
+
+def test_scoring_reads_checkpoint_not_text(spark, sf0001):
+    arts = common.articles(spark, sf0001, ["url", "content"])
+    main, _ = stance_cohorts(arts, common.manifest(spark, sf0001))
+    trained = classify.train_classifier(main)
+    plan = trained.scored._jdf.queryExecution().executedPlan().toString()
+    assert "FileScan" not in plan
+    assert "content" not in trained.scored.columns
