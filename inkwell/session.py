@@ -49,14 +49,15 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin repartition only when the input has fewer splits than cores.
+    """Round-robin repartition only when the input has under half as many splits as cores.
 
     Large inputs arrive in many splits and are left alone (no shuffle); a
-    single big file would otherwise be tokenised by one task.
+    single big file would otherwise be tokenised by one task.  Below a
+    two-fold gain in parallel tasks, a shuffle of the text does not pay.
     """
     spark = df.sparkSession
     target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    if 2 * df.rdd.getNumPartitions() <= target:
         return df.repartition(target)
     return df
 

@@ -2,7 +2,6 @@
 
 import pytest
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import functions as F
 
 from inkwell.functions.hashing import bucket_of, hashed_counts, token_bucket
 from inkwell.functions.rates import rate_per_thousand

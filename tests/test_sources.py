@@ -3,7 +3,6 @@
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from inkwell.sources import store
 from inkwell.sources.articles import load_json_files
