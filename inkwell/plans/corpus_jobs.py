@@ -95,10 +95,15 @@ def duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_article_versions(spark: SparkSession, tables_dir: str, table_root: str | None = None,
                             batch_id: int = 1) -> DataFrame:
-    """One current row per url, merged into a stored current-articles table."""
+    """One current row per url, merged into a stored current-articles table.
+
+    The table has as many url buckets as the session has shuffle partitions,
+    so bucket files grow with the cluster rather than with a fixed count.
+    """
     root = table_root or fresh_dir(spark, "current-articles")
     arts = read_table(spark, tables_dir, "articles").select(*common.ARTICLE_FIELDS)
-    return quality.merge_article_versions(arts, root, batch_id)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return quality.merge_article_versions(arts, root, batch_id, url_buckets=buckets)
 
 
 def corpus_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
