@@ -18,16 +18,15 @@ def work_root(spark: SparkSession) -> str:
     local-mode session without the setting gets a fresh temporary folder.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
+    root = sc.getCheckpointDir()
     if not root:
-        root = spark.conf.get(_CHECKPOINT_KEY, None)
+        root = sc.getConf().get(_CHECKPOINT_KEY, None)
     if not root:
         if not sc.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; point it at shared storage "
                 "(for example an HDFS or object-store folder) before running jobs")
         root = tempfile.mkdtemp(prefix="inkwell-")
-        spark.conf.set(_CHECKPOINT_KEY, root)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return str(root).rstrip("/")
