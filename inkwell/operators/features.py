@@ -23,8 +23,11 @@ from pyspark.sql import functions as F
 
 from inkwell.functions.hashing import NUM_BUCKETS, hashed_counts, token_bucket
 from inkwell.functions.text import TOKEN_PATTERN, tokenize
+from inkwell.session import reliable_checkpoint
 
 MIN_DOC_FREQ = 5
+# Outlet vectors hold num_buckets doubles each; pairing is bounded by this many outlets.
+MAX_SIMILARITY_OUTLETS = 2000
 
 
 def with_hashed_counts(df: DataFrame, content_col: str = "content", num_buckets: int = NUM_BUCKETS,
@@ -149,10 +152,15 @@ def outlet_similarity(articles: DataFrame, content_col: str = "content",
               .select("outlet", vector_to_array("_sum").alias("vec")))
     dense = summed.withColumn("norm", F.sqrt(F.aggregate("vec", F.lit(0.0), lambda acc, x: acc + x * x)))
     dense = dense.where(F.col("norm") > 0)
+    dense = reliable_checkpoint(dense)
+    n = dense.limit(MAX_SIMILARITY_OUTLETS + 1).count()
+    if n > MAX_SIMILARITY_OUTLETS:
+        raise ValueError(f"outlet_similarity pairs at most {MAX_SIMILARITY_OUTLETS} outlets, found more")
     a = dense.select(F.col("outlet").alias("outlet_a"), F.col("vec").alias("va"), F.col("norm").alias("na"))
     b = dense.select(F.col("outlet").alias("outlet_b"), F.col("vec").alias("vb"), F.col("norm").alias("nb"))
     dot = F.aggregate(F.zip_with("va", "vb", lambda x, y: x * y), F.lit(0.0), lambda acc, x: acc + x)
-    return (a.join(b, F.col("outlet_a") < F.col("outlet_b"))
+    # The checked side (at most MAX_SIMILARITY_OUTLETS vectors) is broadcast to the pairing join.
+    return (a.join(F.broadcast(b), F.col("outlet_a") < F.col("outlet_b"))
             .select("outlet_a", "outlet_b", (dot / (F.col("na") * F.col("nb"))).alias("similarity")))
 
 
