@@ -22,6 +22,7 @@ from inkwell.operators.classify import (
     QUICK_MAX_ITER,
     QUICK_TOL,
     accuracy_by,
+    hashed_checkpoint,
     score_rows,
     train_classifier,
 )
@@ -29,7 +30,6 @@ from inkwell.operators.cohorts import HELD_OUT, TEST, TRAIN, stance_cohorts, top
 from inkwell.operators.features import token_buckets
 from inkwell.operators.quality import publication_month
 from inkwell.operators.tokens import top_k_per_group
-from inkwell.operators.classify import hashed_checkpoint
 from inkwell.plans import common
 from inkwell.session import fresh_dir, reliable_checkpoint
 from inkwell.sources.manifest import (
@@ -50,11 +50,12 @@ def _cohorts(spark: SparkSession, tables_dir: str, camps=STANCE_CAMPS, extra_col
     below reads the checkpointed term counts.
     """
     m = common.manifest(spark, tables_dir)
+    # Manifest checks come first: they are cheap, and the hashing pass is not.
     require_unique_outlets(m)
+    require_holdout_ready(m)
     listed = manifest_for_join(m.where(F.col("camp").isin(*camps)).select("outlet"))
     arts = common.articles(spark, tables_dir, [*_COLUMNS, *extra_columns]).join(listed, "outlet")
     hashed = hashed_checkpoint(arts)
-    require_holdout_ready(m)
     main, held = stance_cohorts(hashed, m, check=False)
     return hashed, m, main, held
 
