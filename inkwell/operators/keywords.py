@@ -221,3 +221,39 @@ def keyword_rate_dispersion(articles: DataFrame, keywords, content_col: str = "c
         "outlet", "token", "articles", "articles_with", "occurrences",
         mean.alias("mean_rate"), F.sqrt(var).alias("stddev_rate"),
         (F.col("occurrences") * 1000.0 / F.col("total_tokens")).alias("pooled_rate"))
+
+
+def keyword_rate_trend(articles: DataFrame, keywords, group_col: str = "camp",
+                       month_col: str = "month") -> DataFrame:
+    """Least-squares trend of each keyword's monthly rate within each group.
+
+    For every group (e.g. camp) the months with tokens form the x axis
+    (months since year 0); a keyword's rate per 1,000 tokens in a month is y,
+    0 in months without it.  slope is in rate per month; r2 is the share of
+    variance the line explains (null when the rate never varies).
+
+    No grid of months x keywords is built: n, sum x and sum x^2 come from the
+    group's monthly totals, and only months where the keyword occurs add to
+    sum y, sum xy and sum y^2.
+    """
+    entries = keyword_entry_counts(articles, keywords, [group_col, month_col])
+    x = (F.year(month_col) * 12 + F.month(month_col) - 1).cast("double")
+    w = Window.partitionBy(group_col, month_col)
+    monthly = (entries.withColumn("_x", x)
+               .withColumn("_total", F.max(F.when(F.col("token").isNull(), F.col("occurrences"))).over(w))
+               .where(F.col("_total") > 0))
+    months = (monthly.where(F.col("token").isNull()).groupBy(group_col)
+              .agg(F.count("*").alias("n"), F.sum("_x").alias("sx"), F.sum(F.col("_x") * F.col("_x")).alias("sxx")))
+    rate = F.col("occurrences") * 1000.0 / F.col("_total")
+    hits = (monthly.where(F.col("token").isNotNull()).withColumn("_y", rate)
+            .groupBy(group_col, "token")
+            .agg(F.count("*").alias("months_with"), F.sum("_y").alias("sy"),
+                 F.sum(F.col("_x") * F.col("_y")).alias("sxy"), F.sum(F.col("_y") * F.col("_y")).alias("syy")))
+    j = hits.join(months, group_col)
+    n = F.col("n").cast("double")
+    vx = n * F.col("sxx") - F.col("sx") * F.col("sx")
+    vy = n * F.col("syy") - F.col("sy") * F.col("sy")
+    cov = n * F.col("sxy") - F.col("sx") * F.col("sy")
+    return j.select(group_col, "token", F.col("n").alias("months"), "months_with",
+                    F.when(vx > 0, cov / vx).alias("slope"),
+                    F.when((vx > 0) & (vy > 0), cov * cov / (vx * vy)).alias("r2"))

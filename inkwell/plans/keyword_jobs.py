@@ -117,6 +117,15 @@ def keyword_rate_dispersion(spark: SparkSession, tables_dir: str, list_name: str
     return kw.keyword_rate_dispersion(common.articles(spark, tables_dir, ["content"]), words)
 
 
+def keyword_rate_trend(spark: SparkSession, tables_dir: str, list_name: str = DEFAULT_LIST) -> DataFrame:
+    """Trend of each keyword's monthly rate per camp (manifest outlets, valid publication times)."""
+    words = common.keywords(spark, tables_dir, list_name)
+    arts = (_manifest_articles(spark, tables_dir, ["timestamp", "content"])
+            .where(epoch_ms_in_range("timestamp"))
+            .withColumn("month", publication_month()))
+    return kw.keyword_rate_trend(arts, words)
+
+
 def current_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Articles as they stand after the feed upload replaced the files it names."""
     arts = read_table(spark, tables_dir, "articles").select("source_file", "content")
@@ -313,3 +322,20 @@ SELECT g.outlet, g.token, p.articles, g.articles_with, g.occurrences::BIGINT AS
        sqrt(greatest(g.s2 / p.articles - (g.s1 / p.articles) * (g.s1 / p.articles), 0.0)) AS stddev_rate,
        g.occurrences * 1000.0 / p.total_tokens AS pooled_rate
 FROM g JOIN per_outlet p USING (outlet)"""
+
+KEYWORD_RATE_TREND_SQL = f"""WITH {_T}, {_KW},
+t AS (SELECT o.camp, CAST(date_trunc('month', make_timestamp(x.timestamp * 1000)) AS DATE) AS month,
+             unnest(x.tokens) AS token
+      FROM tagged x JOIN outlets o USING (outlet)
+      WHERE x.timestamp BETWEEN 946684800000 AND 1893456000000),
+tot AS (SELECT camp, month, count(*) AS total FROM t GROUP BY camp, month),
+c AS (SELECT camp, month, token, count(*) AS occ FROM t WHERE token IN (SELECT keyword FROM kw) GROUP BY ALL),
+used AS (SELECT DISTINCT camp, token FROM c),
+grid AS (SELECT u.camp, u.token, tot.month, tot.total FROM used u JOIN tot USING (camp)),
+pts AS (SELECT g.camp, g.token, (year(g.month) * 12 + month(g.month) - 1)::DOUBLE AS x,
+               coalesce(c.occ, 0) * 1000.0 / g.total AS y, c.occ IS NOT NULL AS hit
+        FROM grid g LEFT JOIN c USING (camp, token, month))
+SELECT camp, token, count(*) AS months, count(*) FILTER (WHERE hit) AS months_with,
+       regr_slope(y, x) AS slope,
+       CASE WHEN var_pop(y) > 0 AND var_pop(x) > 0 THEN regr_r2(y, x) END AS r2
+FROM pts GROUP BY camp, token"""
