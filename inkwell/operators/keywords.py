@@ -155,15 +155,18 @@ def _two_sided_normal_p(z: pd.Series) -> pd.Series:
 def keyword_significance(camp_counts: DataFrame, camp_a: str = "a", camp_b: str = "b") -> DataFrame:
     """Two-proportion z-test per keyword between two camps' pooled rates.
 
-    ``camp_counts`` holds camp, token, occurrences and total_tokens (as from
-    :func:`keyword_counts_with_totals` grouped by camp).  The table has one
-    row per keyword, so the normal tail is computed in a small pandas UDF.
+    ``camp_counts`` is :func:`keyword_entry_counts` grouped by camp: keyword
+    occurrences plus one null-token row per camp holding its token total, so
+    a camp without any keyword still has its total.  The table has one row
+    per keyword, so the normal tail is computed in a small pandas UDF.
     """
-    # camp_counts holds at most camps x keywords rows, so one global window is small.
+    # camp_counts holds at most camps x (keywords + 1) rows, so one global window is small.
     everything = Window.partitionBy()
+    total = F.col("token").isNull()
     j = (camp_counts.where(F.col("camp").isin(camp_a, camp_b))
-         .withColumn("n_a", F.max(F.when(F.col("camp") == camp_a, F.col("total_tokens"))).over(everything))
-         .withColumn("n_b", F.max(F.when(F.col("camp") == camp_b, F.col("total_tokens"))).over(everything))
+         .withColumn("n_a", F.max(F.when(total & (F.col("camp") == camp_a), F.col("occurrences"))).over(everything))
+         .withColumn("n_b", F.max(F.when(total & (F.col("camp") == camp_b), F.col("occurrences"))).over(everything))
+         .where(~total)
          .groupBy("token")
          .agg(F.sum(F.when(F.col("camp") == camp_a, F.col("occurrences")).otherwise(0)).alias("x_a"),
               F.sum(F.when(F.col("camp") == camp_b, F.col("occurrences")).otherwise(0)).alias("x_b"),
@@ -174,8 +177,8 @@ def keyword_significance(camp_counts: DataFrame, camp_a: str = "a", camp_b: str
     se = F.sqrt(p * (F.lit(1.0) - p) * (F.lit(1.0) / na + F.lit(1.0) / nb))
     z = F.when(se > 0, (xb / nb - xa / na) / se)
     return (j.select("token",
-                     (xa * 1000.0 / na).alias("rate_a"),
-                     (xb * 1000.0 / nb).alias("rate_b"),
+                     F.when(na > 0, xa * 1000.0 / na).alias("rate_a"),
+                     F.when(nb > 0, xb * 1000.0 / nb).alias("rate_b"),
                      z.alias("z"))
             .withColumn("p_value", _two_sided_normal_p("z")))
 

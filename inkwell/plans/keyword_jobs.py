@@ -107,8 +107,7 @@ def keyword_significance(spark: SparkSession, tables_dir: str, list_name: str =
     """z-test per keyword between camps a and b (held-out outlets included)."""
     words = common.keywords(spark, tables_dir, list_name)
     arts = _manifest_articles(spark, tables_dir).where(F.col("camp").isin("a", "b"))
-    counts = kw.keyword_counts_with_totals(arts, words, ["camp"])
-    return kw.keyword_significance(counts)
+    return kw.keyword_significance(kw.keyword_entry_counts(arts, words, ["camp"]))
 
 
 def keyword_rate_dispersion(spark: SparkSession, tables_dir: str, list_name: str = DEFAULT_LIST) -> DataFrame:

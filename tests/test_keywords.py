@@ -133,3 +133,13 @@ def test_significance_matches_brute_force(spark, sf001):
         assert math.isclose(r.z, z, rel_tol=1e-9, abs_tol=1e-12)
         assert math.isclose(r.p_value, math.erfc(abs(z) / math.sqrt(2)), rel_tol=1e-9, abs_tol=1e-15)
         assert math.isclose(r.rate_a, xa * 1000 / na, rel_tol=1e-12)
+
+
+def test_significance_when_one_camp_lacks_keywords(spark):
+    # Article texts made up for the test.
+    rows = [("a", "nothing here at all"), ("a", "still nothing"), ("b", "we could win"), ("b", "we lose")]
+    df = spark.createDataFrame(rows, "camp string, content string")
+    got = {r.token: r for r in kw.keyword_significance(kw.keyword_entry_counts(df, KEYWORDS, ["camp"])).collect()}
+    assert set(got) == {"we", "could"}
+    assert got["we"].rate_a == 0.0 and got["we"].rate_b == 2 * 1000 / 5  # camp b has 5 tokens
+    assert got["we"].z is not None and 0.0 <= got["we"].p_value <= 1.0
