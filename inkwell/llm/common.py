@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,3 +31,28 @@ def in_fold(id_col: str, folds: int, fold: int) -> Column:
 def text_bytes(text_col: str) -> Column:
     """The text as UTF-8 bytes, null as no bytes."""
     return F.coalesce(F.col(text_col), F.lit("")).cast("binary")
+
+
+SIEVE_BITS = 1 << 26
+
+
+def sieve(ids: DataFrame, id_col: str) -> Callable[[str], Column]:
+    """A test that is true for all ids in ``ids``, and false for most others.
+
+    Rows that fail it can skip a join with ``ids``, so their texts need no
+    shuffle.  The ids become a bitmap of fixed size (8 MB), whatever their
+    number; with more ids the test only spares fewer rows.
+    """
+    place = F.pmod(F.xxhash64(F.col(id_col)), F.lit(SIEVE_BITS))
+    words = (ids.select(F.shiftright(place, 6).alias("word"), place.bitwiseAND(63).cast("int").alias("bit"))
+             .groupBy("word").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toPandas())
+    table = np.zeros(SIEVE_BITS // 64, np.int64)
+    table[words["word"]] = words["bits"]
+    shared = ids.sparkSession.sparkContext.broadcast(table)
+
+    @F.pandas_udf("boolean")
+    def perhaps(places: pd.Series) -> pd.Series:
+        p = places.to_numpy()
+        return pd.Series((shared.value[p >> 6] >> (p & 63)) & 1 == 1)
+
+    return lambda column: perhaps(F.pmod(F.xxhash64(F.col(column)), F.lit(SIEVE_BITS)))

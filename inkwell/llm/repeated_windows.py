@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inkwell.llm.common import saved, text_bytes
+from inkwell.llm.common import saved, sieve, text_bytes
 
 ANCHOR_WORDS = 10
 _BASE = 0x9E3779B97F4A7C15
@@ -151,12 +151,19 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", id_col: str = "doc_i
                         F.col(id_col).alias("own_id"))
     named = saved(texts.select("id", "text").mapInPandas(_anchor_rows(window), "anchor bigint, id bigint"), "anchors")
     repeated = named.groupBy("anchor").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    wanted = named.join(repeated.select("anchor"), "anchor").groupBy("id").agg(F.collect_list("anchor").alias("anchors"))
-    runs = saved(texts.select("id", "version", "text").join(wanted, "id").mapInPandas(
+    wanted = saved(named.join(repeated.select("anchor"), "anchor").groupBy("id").agg(F.collect_list("anchor").alias("anchors")),
+                   "repeated-anchors")
+    perhaps = sieve(wanted, "id")
+    runs = saved(texts.select("id", "version", "text").where(perhaps("id")).join(wanted, "id").mapInPandas(
         _window_rows(window), "hash bigint, id bigint, spot bigint"), "repeated-runs")
     first = runs.groupBy("hash").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     late = runs.join(first.select("hash", "first"), "hash").where("id > first")
-    starts = late.groupBy("id", F.shiftright("spot", 32).alias("version")).agg(F.collect_list("spot").alias("starts"))
+    starts = saved(late.groupBy("id", F.shiftright("spot", 32).alias("version")).agg(F.collect_list("spot").alias("starts")),
+                   "removed-runs")
+    perhaps = sieve(starts, "id")
+    columns = ["own_id", "text", "starts"]
+    changed = texts.where(perhaps("id")).join(starts, ["id", "version"], "left").select(columns)
+    same = texts.where(~perhaps("id")).withColumn("starts", F.lit(None).cast("array<bigint>")).select(columns)
     id_type = docs.schema[id_col].dataType.simpleString()
-    return texts.join(starts, ["id", "version"], "left").select("own_id", "text", "starts").mapInPandas(
+    return changed.union(same).mapInPandas(
         _cut(window, id_col), f"`{id_col}` {id_type}, n_words bigint, removed array<struct<start:bigint,end:bigint>>, kept_text string")
