@@ -27,8 +27,10 @@ def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     def listed(spans):
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("bigint").alias(f"n_{k}")
-              for k in secret_scan.BASE_KINDS]
+    def count(kind):
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    counts = [count(kind) for kind in secret_scan.BASE_KINDS]
     return found.select("doc_id", *counts, _digest(listed(base)).alias("base_sha256"), listed("secrets").alias("spans"),
                         F.size(F.filter("secrets", lambda s: s["live"])).cast("bigint").alias("n_live"))
 

@@ -24,7 +24,7 @@ from inkwell.llm.common import saved
 WORD = re.compile(r"[^\W\d_]+")
 STEMS = range(3, 9)
 # Log-likelihood gain an entry needs, far beyond what chance gives among millions of entries.
-LEAST_GAIN = 18
+LEAST_GAIN = 10
 PATTERNS = {"shouting": re.compile(r"\b[A-Z]{4,} [A-Z]{4,}\b"), "exclaiming": re.compile(r"!{3,}")}
 
 

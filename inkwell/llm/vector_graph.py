@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from inkwell.llm.common import saved
 
-SHARD_ROWS = 8192
+SHARD_ROWS = 4096
 QUERY_ROWS = 8192
 DEGREE, BUILD_BEAM, BATCH = 24, 48, 256
 # How much closer a kept neighbour must be to make another one needless, in the two passes.
@@ -102,7 +102,34 @@ def build(vectors: np.ndarray, seed: int = 0) -> tuple[np.ndarray, int]:
                     both = prune(vectors, other, both, relaxation)
                 edges[other] = n
                 edges[other, :len(both)] = both
-    return edges, start
+    return connect(vectors, edges, start), start
+
+
+def connect(vectors: np.ndarray, edges: np.ndarray, start: int) -> np.ndarray:
+    """Add a column of edges that makes every row reachable; pruning can leave far-off rows without a way in."""
+    n = len(vectors)
+    edges = np.concatenate([edges, np.full((n, 1), n)], 1)
+    reached = np.zeros(n + 1, bool)
+    reached[n] = True
+
+    def reach(row: int) -> None:
+        reached[row], new = True, np.array([row])
+        while len(new):
+            new = np.unique(edges[new])
+            new = new[~reached[new]]
+            reached[new] = True
+
+    reach(start)
+    lost = np.flatnonzero(~reached)
+    for batch in np.array_split(lost, math.ceil(len(lost) / BATCH)) if len(lost) else []:
+        near, _ = beam_search(vectors, edges, start, vectors[batch], BUILD_BEAM)
+        for row, at in zip(batch.tolist(), near[:, 0].tolist()):
+            if not reached[row]:
+                while edges[at, -1] < n:
+                    at = edges[at, -1]
+                edges[at, -1] = row
+                reach(row)
+    return edges
 
 
 def usable(vector_col: str) -> Column:
