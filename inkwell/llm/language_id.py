@@ -79,9 +79,11 @@ def training_rows(labelled: DataFrame, text_col: str, lang_col: str, id_col: str
     order = Window.partitionBy("lang").orderBy("place")
     limits = (labelled.select(F.col(lang_col).alias("lang"), place.alias("place"))
               .withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language)
-              .groupBy("lang").agg(F.max("place").alias("limit")))
-    return (labelled.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang"), place.alias("place"))
-            .join(limits, "lang").where("place <= limit").select("text", "lang"))
+              .groupBy("lang").agg(F.max("place").alias("limit")).collect())
+    # One number for each language.
+    limit = F.create_map(*[F.lit(v) for row in limits for v in row]) if limits else F.lit(None).cast("map<string,bigint>")
+    return labelled.where(place <= F.element_at(limit, F.col(lang_col))).select(
+        F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
 
 
 def train(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id",

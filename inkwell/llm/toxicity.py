@@ -140,7 +140,7 @@ class Model:
 
 
 def train(docs: DataFrame, labels: DataFrame, text_col: str = "text", id_col: str = "doc_id", label_col: str = "toxic",
-          lexicon_size: int = 200, max_rows: int = 30_000) -> Model:
+          lexicon_size: int = 200, max_rows: int = 12_000) -> Model:
     """Fit on at most about ``max_rows`` labelled rows, those whose hashed ids are smallest.
 
     Labels other than 0 and 1 are ignored.  Without both labels the model has
@@ -154,7 +154,7 @@ def train(docs: DataFrame, labels: DataFrame, text_col: str = "text", id_col: st
     rows = saved(rows.select("text", "toxic"), "toxicity-sample")
     lexicon = mine_lexicon(rows, lexicon_size)
 
-    @F.pandas_udf("array<double>")
+    @F.pandas_udf("array<float>")
     def described(texts: pd.Series) -> pd.Series:
         votes = Votes(lexicon)
         return texts.map(lambda t: describe(t, votes))
