@@ -17,5 +17,6 @@ def epoch_ms_in_range(ms: str | Column) -> Column:
 
 
 def epoch_ms_to_timestamp(ms: str | Column) -> Column:
+    """The timestamp; null for values outside the years 1 to 9999, which no date can show."""
     c = F.col(ms) if isinstance(ms, str) else ms
-    return F.timestamp_millis(c)
+    return F.when(c.between(-62135596800000, 253402300799999), F.timestamp_millis(c))

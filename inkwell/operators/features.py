@@ -26,8 +26,6 @@ from inkwell.functions.text import TOKEN_PATTERN, tokenize
 from inkwell.session import reliable_checkpoint
 
 MIN_DOC_FREQ = 5
-# Outlet vectors hold num_buckets doubles each; pairing is bounded by this many outlets.
-MAX_SIMILARITY_OUTLETS = 2000
 
 
 def with_hashed_counts(df: DataFrame, content_col: str = "content", num_buckets: int = NUM_BUCKETS,
@@ -143,8 +141,9 @@ def outlet_similarity(articles: DataFrame, content_col: str = "content",
 
     Vectors are summed per outlet by MLlib's ``Summarizer`` (a map-side
     combined aggregation of sparse vectors), giving one vector of
-    num_buckets doubles per outlet.  The result has one row per pair of
-    outlets, so pairing the outlet vectors is the output itself.
+    num_buckets doubles per outlet.  Outlets then meet in the buckets that
+    both use.  All of them also meet in one more bucket with weight 0, since
+    the result has a row for every pair.
     """
     model = fit_features(articles, content_col, num_buckets, min_doc_freq)
     summed = (model.transform(articles.select("outlet", content_col))
@@ -153,15 +152,13 @@ def outlet_similarity(articles: DataFrame, content_col: str = "content",
     dense = summed.withColumn("norm", F.sqrt(F.aggregate("vec", F.lit(0.0), lambda acc, x: acc + x * x)))
     dense = dense.where(F.col("norm") > 0)
     dense = reliable_checkpoint(dense)
-    n = dense.limit(MAX_SIMILARITY_OUTLETS + 1).count()
-    if n > MAX_SIMILARITY_OUTLETS:
-        raise ValueError(f"outlet_similarity pairs at most {MAX_SIMILARITY_OUTLETS} outlets, found more")
-    a = dense.select(F.col("outlet").alias("outlet_a"), F.col("vec").alias("va"), F.col("norm").alias("na"))
-    b = dense.select(F.col("outlet").alias("outlet_b"), F.col("vec").alias("vb"), F.col("norm").alias("nb"))
-    dot = F.aggregate(F.zip_with("va", "vb", lambda x, y: x * y), F.lit(0.0), lambda acc, x: acc + x)
-    # The checked side (at most MAX_SIMILARITY_OUTLETS vectors) is broadcast to the pairing join.
-    return (a.join(F.broadcast(b), F.col("outlet_a") < F.col("outlet_b"))
-            .select("outlet_a", "outlet_b", (dot / (F.col("na") * F.col("nb"))).alias("similarity")))
+    parts = dense.select("outlet", "norm", F.posexplode(F.concat("vec", F.array(F.lit(0.0)))).alias("bucket", "value"))
+    parts = parts.where((F.col("value") != 0) | (F.col("bucket") == num_buckets)).select(
+        "outlet", "bucket", (F.col("value") / F.col("norm")).alias("value"))
+    a = parts.select(F.col("outlet").alias("outlet_a"), "bucket", F.col("value").alias("va"))
+    b = parts.select(F.col("outlet").alias("outlet_b"), "bucket", F.col("value").alias("vb"))
+    return (a.join(b, "bucket").where("outlet_a < outlet_b").groupBy("outlet_a", "outlet_b")
+            .agg(F.sum(F.col("va") * F.col("vb")).alias("similarity")))
 
 
 def tokenizer_stage(content_col: str = "content", tokens_col: str = "tokens") -> SQLTransformer:

@@ -6,6 +6,7 @@ scraped_at) tagged with ``outlet`` where needed.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +23,7 @@ def rules():
         ("null_timestamp", F.col("timestamp").isNull()),
         ("timestamp_range", F.col("timestamp").isNotNull() & ~epoch_ms_in_range("timestamp")),
         ("scraped_before_published",
-         F.col("timestamp").isNotNull() & (F.col("scraped_at") < epoch_ms_to_timestamp("timestamp"))),
+         F.col("timestamp").isNotNull() & (F.unix_micros("scraped_at") < F.col("timestamp").cast("decimal(38,0)") * 1000)),
     )
 
 
@@ -48,7 +49,9 @@ def split_clean(articles: DataFrame):
 
 def row_key():
     """A 32-byte SHA-256 key of all article columns; equal rows (nulls included) share it."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in ARTICLE_COLUMNS])), 256))
+    # JSON would cut the scrape time to milliseconds.
+    columns = [F.unix_micros(c).alias(c) if c == "scraped_at" else F.col(c) for c in ARTICLE_COLUMNS]
+    return F.unhex(F.sha2(F.to_json(F.struct(*columns)), 256))
 
 
 def duplicate_report(articles: DataFrame) -> DataFrame:
@@ -91,33 +94,59 @@ def _current_path(root: str) -> str:
     return f"{root.rstrip('/')}/current"
 
 
+def _bucket_count(spark, table_root: str, wanted: int) -> int:
+    """The table's number of url buckets: fixed when the table is created, and stored with it."""
+    path = f"{table_root.rstrip('/')}/layout"
+    try:
+        return spark.read.schema("url_buckets int").parquet(path).first().url_buckets
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+    spark.range(1).select(F.lit(wanted).alias("url_buckets")).write.parquet(path)
+    return wanted
+
+
+def _batch_buckets(spark, path: str, batch_id: int) -> list[int]:
+    """The url buckets that a stored batch has rows in; none if it was never stored."""
+    try:
+        rows = spark.read.parquet(path).where(F.col("batch") == batch_id).select("url_bucket").distinct().collect()
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+    return [r.url_bucket for r in rows]
+
+
 def merge_article_versions(articles: DataFrame, table_root: str, batch_id: int,
                            url_buckets: int = 64) -> DataFrame:
     """Merge a batch of article rows into the stored current-articles table.
 
-    Urls are spread over ``url_buckets`` hash buckets.  The batch's distinct
-    rows (with their repeat counts) are written under ``<root>/versions``,
-    partitioned by bucket and batch, by dynamic overwrite, so merging the
-    same batch again replaces it instead of adding to it.  Only the buckets
-    the batch touches are then rebuilt in ``<root>/current`` (one row per url,
-    see :func:`latest_article_versions`); the join on the bucket column lets
-    Spark prune the stored versions to those buckets.
+    Urls are spread over hash buckets; ``url_buckets`` counts only when the
+    table is created.  The batch's distinct rows (with their repeat counts)
+    replace its folder under ``<root>/versions``, so a corrected batch leaves
+    nothing of the earlier one.  Then every bucket that the batch touches, or
+    touched before, is rebuilt in ``<root>/current`` (one row per url, see
+    :func:`latest_article_versions`).  Rows are gathered by bucket before they
+    are written, so a bucket has few files.
     """
     spark = articles.sparkSession
-    bucket = F.pmod(F.xxhash64("url"), F.lit(url_buckets)).cast("int")
+    n = _bucket_count(spark, table_root, url_buckets)
+    bucket = F.pmod(F.xxhash64("url"), F.lit(n)).cast("int")
+    before = _batch_buckets(spark, _versions_path(table_root), batch_id)
     distinct = (articles.where(F.col("url").isNotNull())
-                .groupBy(bucket.alias("url_bucket"), *ARTICLE_COLUMNS).agg(F.count("*").alias("n"))
-                .withColumn("batch", F.lit(batch_id)))
-    (distinct.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("url_bucket", "batch").parquet(_versions_path(table_root)))
-    stored = spark.read.parquet(_versions_path(table_root))
-    touched = stored.where(F.col("batch") == batch_id).select("url_bucket").distinct()
-    affected = stored.join(F.broadcast(touched), "url_bucket", "left_semi")
+                .groupBy(bucket.alias("url_bucket"), *ARTICLE_COLUMNS).agg(F.count("*").alias("n")))
+    (distinct.hint("rebalance", F.col("url_bucket")).write.mode("overwrite")
+     .partitionBy("url_bucket").parquet(f"{_versions_path(table_root)}/batch={batch_id}"))
+    touched = sorted({*before, *_batch_buckets(spark, _versions_path(table_root), batch_id)})
+    stored = spark.read.parquet(_versions_path(table_root)).where(F.col("url_bucket").isin(touched))
     rebuilt = _latest_from_versions(
-        affected.groupBy("url_bucket", *ARTICLE_COLUMNS).agg(F.sum("n").alias("n")), ["url_bucket"])
-    (rebuilt.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        stored.groupBy("url_bucket", *ARTICLE_COLUMNS).agg(F.sum("n").alias("n")), ["url_bucket"])
+    # A row without url makes sure that a bucket left without rows is overwritten too.
+    marks = spark.range(1).select(F.explode(F.array(*[F.lit(b) for b in touched]).cast("array<int>")).alias("url_bucket"))
+    (rebuilt.unionByName(marks, allowMissingColumns=True).hint("rebalance", F.col("url_bucket"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("url_bucket").parquet(_current_path(table_root)))
-    return spark.read.parquet(_current_path(table_root)).drop("url_bucket")
+    return spark.read.parquet(_current_path(table_root)).where(F.col("url").isNotNull()).drop("url_bucket")
 
 
 def _latest_from_versions(versions: DataFrame, keep=()) -> DataFrame:

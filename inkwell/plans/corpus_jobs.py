@@ -97,8 +97,7 @@ def latest_article_versions(spark: SparkSession, tables_dir: str, table_root: st
                             batch_id: int = 1) -> DataFrame:
     """One current row per url, merged into a stored current-articles table.
 
-    The table has as many url buckets as the session has shuffle partitions,
-    so bucket files grow with the cluster rather than with a fixed count.
+    A new table gets as many url buckets as the session has shuffle partitions.
     """
     root = table_root or fresh_dir(spark, "current-articles")
     arts = read_table(spark, tables_dir, "articles").select(*common.ARTICLE_FIELDS)

@@ -31,12 +31,9 @@ def load_json_files(spark: SparkSession, folder: str, mode: str = "FAILFAST") ->
     """
     reader = spark.read.schema(ARTICLE_SCHEMA).option("mode", mode)
     df = reader.json(folder)
+    # Spark gives the name URL-encoded, except for plus signs.
+    file_name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
     return df.select(
-        outlet_from_file(F.col("_metadata.file_name")).alias("outlet"),
+        outlet_from_file(file_name).alias("outlet"),
         "title", "url", "timestamp", "content",
     )
-
-
-def tag_articles(articles: DataFrame) -> DataFrame:
-    """Articles with their outlet, from the ``source_file`` column."""
-    return articles.withColumn("outlet", outlet_from_file("source_file"))

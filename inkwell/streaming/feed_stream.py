@@ -25,14 +25,15 @@ FEED_SCHEMA = "source_file string, line string, received_at timestamp"
 STREAM_COLUMNS = ("outlet", "source_file", "received_at", "title", "url", "timestamp", "content")
 
 
-def read_feed_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream of raw feed lines, one landed file per micro-batch by default."""
-    return (spark.readStream.schema(FEED_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(landing_dir))
+def read_feed_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream of raw feed lines; a micro-batch takes all new files, or at most ``files_per_batch``."""
+    reader = spark.readStream.schema(FEED_SCHEMA)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing_dir)
 
 
-def parsed_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
+def parsed_stream(spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """The feed stream with parsed article fields, ``reason`` (null when good) and outlet."""
     return (parse_feed_lines(read_feed_stream(spark, landing_dir, files_per_batch))
             .withColumn("outlet", outlet_from_file("source_file")))
@@ -55,7 +56,7 @@ def _finish(queries, continuous: bool):
 
 def streaming_ingest(spark: SparkSession, landing_dir: str, store_dir: str, quarantine_dir: str,
                      checkpoint_dir: str, continuous: bool = False, trigger_interval: str = "1 minute",
-                     files_per_batch: int = 1):
+                     files_per_batch: int | None = None):
     """Append good feed lines to an outlet-partitioned Parquet table; bad lines to quarantine.
 
     Two file-sink queries share the source; each commits a batch exactly once
@@ -89,7 +90,7 @@ def _overwrite_table(path: str):
 
 def keyword_counts_stream(spark: SparkSession, landing_dir: str, keywords, result_dir: str,
                           checkpoint_dir: str, continuous: bool = False,
-                          trigger_interval: str = "1 minute", files_per_batch: int = 1):
+                          trigger_interval: str = "1 minute", files_per_batch: int | None = None):
     """Running keyword counts and token totals per outlet, rewritten as a table each batch.
 
     The state holds one row per outlet and keyword plus one total row per
@@ -114,7 +115,7 @@ def keyword_counts_table(spark: SparkSession, result_dir: str) -> DataFrame:
 
 def daily_articles_stream(spark: SparkSession, landing_dir: str, result_dir: str, checkpoint_dir: str,
                           continuous: bool = False, trigger_interval: str = "1 minute",
-                          files_per_batch: int = 1):
+                          files_per_batch: int | None = None):
     """Good lines per outlet and UTC publication day, late lines included."""
     good = (parsed_stream(spark, landing_dir, files_per_batch)
             .where(F.col("reason").isNull() & F.col("timestamp").isNotNull()))
@@ -129,7 +130,7 @@ def daily_articles_stream(spark: SparkSession, landing_dir: str, result_dir: str
 def watermarked_daily_articles_stream(spark: SparkSession, landing_dir: str, result_dir: str,
                                       checkpoint_dir: str, delay: str = "7 days",
                                       continuous: bool = False, trigger_interval: str = "1 minute",
-                                      files_per_batch: int = 1):
+                                      files_per_batch: int | None = None):
     """Daily counts per outlet on publication time, dropping lines later than the watermark.
 
     The watermark trails the latest publication time seen by ``delay``; a
