@@ -1,8 +1,8 @@
 """Cohorts for classification: labels by camp, held-out outlets, stable splits.
 
 A cohort is a table of articles with ``outlet``, ``camp`` and a double
-``label``.  The manifest is tiny, so it is joined by broadcast after its size
-is checked.
+``label``.  The manifest joins without hints: Spark broadcasts it as long as its
+measured size allows.
 """
 
 from __future__ import annotations
@@ -17,7 +17,6 @@ from inkwell.sources.manifest import (
     NEUTRAL_CAMP,
     STANCE_CAMPS,
     holdout_outlets,
-    manifest_for_join,
     require_unique_outlets,
 )
 
@@ -31,14 +30,14 @@ def load_corpus(articles: DataFrame, manifest: DataFrame, check: bool = True) ->
     """
     if check:
         require_unique_outlets(manifest)
-    m = manifest_for_join(manifest.select("outlet", "camp", "position"))
+    m = manifest.select("outlet", "camp", "position")
     return articles.join(m, "outlet", "inner")
 
 
 def label_by_camp(articles: DataFrame, manifest: DataFrame, negative: str = "a",
                   positive: str = "b") -> DataFrame:
     """Articles of two camps with label 0.0 (negative camp) or 1.0 (positive camp)."""
-    m = manifest_for_join(manifest.where(F.col("camp").isin(negative, positive)).select("outlet", "camp"))
+    m = manifest.where(F.col("camp").isin(negative, positive)).select("outlet", "camp")
     return (articles.join(m, "outlet", "inner")
             .withColumn("label", F.when(F.col("camp") == positive, 1.0).otherwise(0.0)))
 
@@ -75,7 +74,7 @@ def stance_cohorts(articles: DataFrame, manifest: DataFrame, negative: str = "a"
     if check:
         require_unique_outlets(manifest)
     tagged = tagged_manifest(manifest.where(F.col("camp").isin(negative, positive)), check=check)
-    m = manifest_for_join(tagged.select("outlet", "camp", "held_out"))
+    m = tagged.select("outlet", "camp", "held_out")
     labelled = (articles.join(m, "outlet", "inner")
                 .withColumn("label", F.when(F.col("camp") == positive, 1.0).otherwise(0.0)))
     main = labelled.where(~F.col("held_out")).drop("held_out")
@@ -89,7 +88,7 @@ def topic_cohort(articles: DataFrame, manifest: DataFrame, neutral: str = NEUTRA
     if check:
         require_unique_outlets(manifest)
     tagged = tagged_manifest(manifest.where(F.col("camp").isin(neutral, *camps)), check=check)
-    m = manifest_for_join(tagged.where(~F.col("held_out")).select("outlet", "camp"))
+    m = tagged.where(~F.col("held_out")).select("outlet", "camp")
     return (articles.join(m, "outlet", "inner")
             .withColumn("label", F.when(F.col("camp") == neutral, 0.0).otherwise(1.0)))
 
@@ -97,13 +96,19 @@ def topic_cohort(articles: DataFrame, manifest: DataFrame, neutral: str = NEUTRA
 def cohort_sizes(articles: DataFrame, manifest: DataFrame, key: str = "url", seed: int = 100,
                  share: float = 0.7) -> DataFrame:
     """Rows and outlets of every task, split and label, computed before any fit."""
-    main, held = stance_cohorts(articles, manifest)
-    topic = topic_cohort(articles, manifest)
+    require_unique_outlets(manifest)
+    tagged = tagged_manifest(manifest.where(F.col("camp").isin(NEUTRAL_CAMP, *STANCE_CAMPS)))
+    rows = articles.join(tagged.select("outlet", "camp", "held_out"), "outlet")
+    neutral = F.col("camp") == NEUTRAL_CAMP
+    stance_label = F.when(F.col("camp") == STANCE_CAMPS[1], 1.0).otherwise(0.0)
+
+    def use(task, split, label):
+        return F.struct(F.lit(task).alias("task"), split.alias("split"), label.alias("label"))
+
     side = split_side(key, seed, share, TRAIN, TEST)
-    parts = [
-        main.select(F.lit("stance").alias("task"), side.alias("split"), "label", "outlet"),
-        held.select(F.lit("stance").alias("task"), F.lit(HELD_OUT).alias("split"), "label", "outlet"),
-        topic.select(F.lit("topic").alias("task"), side.alias("split"), "label", "outlet"),
-    ]
-    return (union_corpora(parts).groupBy("task", "split", "label")
+    # An article of a stance outlet serves both tasks, unless its outlet is held out.
+    uses = (F.when(neutral, F.array(use("topic", side, F.lit(0.0))))
+            .when(F.col("held_out"), F.array(use("stance", F.lit(HELD_OUT), stance_label)))
+            .otherwise(F.array(use("stance", side, stance_label), use("topic", side, F.lit(1.0)))))
+    return (rows.select("outlet", F.inline(uses)).groupBy("task", "split", "label")
             .agg(F.count("*").alias("rows"), F.count_distinct("outlet").alias("outlets")))

@@ -196,9 +196,9 @@ def keyword_rate_dispersion(articles: DataFrame, keywords, content_col: str = "c
     its rate) plus one entry carrying its token count, and a single grouped
     aggregation of sums and squared sums gives every statistic.
     """
-    tokens = tokenize(content_col)
-    per_article = articles.select("outlet", F.size(tokens).cast("long").alias("_n"),
-                                  _hits(tokens, keywords).alias("_hits")).where(F.col("_n") > 0)
+    per_article = articles.select("outlet", tokenize(content_col).alias("_t"))
+    per_article = per_article.select("outlet", F.size("_t").cast("long").alias("_n"),
+                                     _hits(F.col("_t"), keywords).alias("_hits"))
     counted = F.transform(
         F.array_distinct("_hits"),
         lambda k: F.struct(k.alias("token"),
@@ -206,7 +206,8 @@ def keyword_rate_dispersion(articles: DataFrame, keywords, content_col: str = "c
                            F.lit(0).cast("long").alias("n")))
     article_entry = F.array(F.struct(F.lit(None).cast("string").alias("token"),
                                      F.lit(0).cast("long").alias("occ"), F.col("_n").alias("n")))
-    entries = (per_article.select("outlet", "_n", F.inline(F.concat(article_entry, counted)))
+    # Articles without tokens give no entries; a filter would tokenize them a second time.
+    entries = (per_article.select("outlet", "_n", F.inline(F.when(F.col("_n") > 0, F.concat(article_entry, counted))))
                .withColumn("rate", F.col("occ") * 1000.0 / F.col("_n")))
     agg = (entries.groupBy("outlet", "token")
            .agg(F.count("*").alias("articles_with"), F.sum("occ").alias("occurrences"),

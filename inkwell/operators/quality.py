@@ -39,12 +39,15 @@ def validate_articles(articles: DataFrame) -> DataFrame:
             .select(F.explode("failed").alias("rule"), "source_file", "url", "timestamp", "scraped_at"))
 
 
-def split_clean(articles: DataFrame):
-    """(clean rows, quarantined rows with their ``failed`` rules) from one tagging pass."""
-    tagged = rule_failures(articles)
-    clean = tagged.where(F.size("failed") == 0).drop("failed")
-    quarantined = tagged.where(F.size("failed") > 0)
-    return clean, quarantined
+def write_validated(articles: DataFrame, folder: str) -> DataFrame:
+    """Write rows to ``outcome=clean`` or ``outcome=quarantine`` in ``folder``, in one pass over them.
+
+    Returns the written rows with ``failed`` and ``outcome``.
+    """
+    outcome = F.when(F.size("failed") == 0, "clean").otherwise("quarantine")
+    tagged = rule_failures(articles).withColumn("outcome", outcome)
+    tagged.write.mode("overwrite").partitionBy("outcome").parquet(folder)
+    return articles.sparkSession.read.schema(tagged.schema).parquet(folder)
 
 
 def row_key():

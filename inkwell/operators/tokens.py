@@ -37,12 +37,12 @@ def token_counts_and_totals(articles: DataFrame, group_cols=("outlet",),
     Both come from one scan and one aggregation; consumers split them by
     filtering on the token, and Spark reuses the shared exchange.
     """
-    tokens = tokenize(content_col)
-    total = F.array(F.struct(F.lit(None).cast("string").alias("token"), F.size(tokens).cast("long").alias("c")))
-    each = F.transform(tokens, lambda t: F.struct(t.alias("token"), F.lit(1).cast("long").alias("c")))
+    rows = articles.select(*group_cols, tokenize(content_col).alias("_t"))
+    total = F.array(F.struct(F.lit(None).cast("string").alias("token"), F.size("_t").cast("long").alias("c")))
+    each = F.transform("_t", lambda t: F.struct(t.alias("token"), F.lit(1).cast("long").alias("c")))
     # is_total is an aggregate, so filters on it stay above the aggregation and
     # both consumers share one scan and one exchange.
-    return (articles.select(*group_cols, F.inline(F.concat(total, each)))
+    return (rows.select(*group_cols, F.inline(F.concat(total, each)))
             .groupBy(*group_cols, "token")
             .agg(F.sum("c").alias("occurrences"), F.max(F.col("token").isNull()).alias("is_total")))
 

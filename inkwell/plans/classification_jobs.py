@@ -35,7 +35,6 @@ from inkwell.session import fresh_dir, reliable_checkpoint
 from inkwell.sources.manifest import (
     NEUTRAL_CAMP,
     STANCE_CAMPS,
-    manifest_for_join,
     require_holdout_ready,
     require_unique_outlets,
 )
@@ -53,7 +52,7 @@ def _cohorts(spark: SparkSession, tables_dir: str, camps=STANCE_CAMPS, extra_col
     # Manifest checks come first: they are cheap, and the hashing pass is not.
     require_unique_outlets(m)
     require_holdout_ready(m)
-    listed = manifest_for_join(m.where(F.col("camp").isin(*camps)).select("outlet"))
+    listed = m.where(F.col("camp").isin(*camps)).select("outlet")
     arts = common.articles(spark, tables_dir, [*_COLUMNS, *extra_columns]).join(listed, "outlet")
     hashed = hashed_checkpoint(arts)
     main, held = stance_cohorts(hashed, m, check=False)
@@ -204,7 +203,7 @@ def leave_one_outlet_out(spark: SparkSession, tables_dir: str, parallelism: int
     """
     hashed, m, _, _ = _cohorts(spark, tables_dir)
     stance_m = m.where(F.col("camp").isin(*STANCE_CAMPS))
-    labelled = (hashed.join(manifest_for_join(stance_m.select("outlet", "camp")), "outlet")
+    labelled = (hashed.join(stance_m.select("outlet", "camp"), "outlet")
                 .withColumn("label", F.when(F.col("camp") == STANCE_CAMPS[1], 1.0).otherwise(0.0)))
     outlets = sorted(r.outlet for r in labelled.select("outlet").distinct().collect())
 

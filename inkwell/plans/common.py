@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from inkwell.functions.text import outlet_from_file
-from inkwell.session import spread
 from inkwell.sources.manifest import keyword_list
 from inkwell.sources.tables import read_table
 
@@ -13,10 +12,10 @@ ARTICLE_FIELDS = ("source_file", "title", "url", "timestamp", "content", "scrape
 
 
 def articles(spark: SparkSession, tables_dir: str, columns=ARTICLE_FIELDS) -> DataFrame:
-    """Article rows with ``outlet``, limited to ``columns`` before any shuffle."""
+    """Article rows with ``outlet``, limited to ``columns``."""
     cols = list(dict.fromkeys(["source_file", *columns]))
     df = read_table(spark, tables_dir, "articles").select(*cols)
-    return spread(df).withColumn("outlet", outlet_from_file("source_file"))
+    return df.withColumn("outlet", outlet_from_file("source_file"))
 
 
 def manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -24,7 +23,7 @@ def manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread(read_table(spark, tables_dir, "feed_lines"))
+    return read_table(spark, tables_dir, "feed_lines")
 
 
 def keywords(spark: SparkSession, tables_dir: str, list_name: str) -> list[str]:

@@ -71,21 +71,16 @@ def distinctive_tokens(spark: SparkSession, tables_dir: str, k: int = 15) -> Dat
     return tokens.distinctive_tokens(common.articles(spark, tables_dir, ["content"]), k)
 
 
-def validate_articles(spark: SparkSession, tables_dir: str, clean_path: str | None = None,
-                      quarantine_path: str | None = None) -> DataFrame:
+def validate_articles(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Rule violations of article rows, one row per row and rule.
 
-    Passing rows are written to a clean Parquet table and failing rows, with
-    the rules they break, to a quarantine folder; the violations are read
-    back from the quarantine.
+    Passing rows are written to the clean part of ``folder`` and failing rows,
+    with the rules they break, to its quarantine part; the violations are read
+    back from there.
     """
-    root = fresh_dir(spark, "validated-articles")
-    clean_path = clean_path or f"{root}/clean"
-    quarantine_path = quarantine_path or f"{root}/quarantine"
-    clean, bad = quality.split_clean(read_table(spark, tables_dir, "articles").select(*common.ARTICLE_FIELDS))
-    clean.write.mode("overwrite").parquet(clean_path)
-    bad.write.mode("overwrite").parquet(quarantine_path)
-    return (spark.read.parquet(quarantine_path)
+    rows = read_table(spark, tables_dir, "articles").select(*common.ARTICLE_FIELDS)
+    written = quality.write_validated(rows, folder or fresh_dir(spark, "validated-articles"))
+    return (written.where(F.col("outcome") == "quarantine")
             .select(F.explode("failed").alias("rule"), "source_file", "url", "timestamp", "scraped_at"))
 
 
@@ -162,7 +157,7 @@ def union_corpora(spark: SparkSession, tables_dir: str) -> DataFrame:
     order = [["outlet", "url", "content", "label"], ["label", "content", "url", "outlet"],
              ["content", "outlet", "label", "url"]]
     for (camp, label), cols in zip((("a", 0), ("b", 1), ("neutral", 2)), order):
-        part = arts.join(manifests.manifest_for_join(m.where(F.col("camp") == camp).select("outlet")), "outlet")
+        part = arts.join(m.where(F.col("camp") == camp).select("outlet"), "outlet")
         frames.append(part.withColumn("label", F.lit(label)).select(*cols))
     return cohorts.union_corpora(frames)
 

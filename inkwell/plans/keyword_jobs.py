@@ -15,7 +15,7 @@ from inkwell.plans import common
 from inkwell.plans.corpus_jobs import FEED_PARSED_CTE
 from inkwell.plans.reference_sql import TAGGED_ARTICLES_CTE as _T
 from inkwell.plans.reference_sql import keyword_cte, rate_sql
-from inkwell.session import fresh_dir, spread
+from inkwell.session import fresh_dir
 from inkwell.sources import store
 from inkwell.sources.feed import good_feed_articles
 from inkwell.sources.manifest import require_unique_outlets
@@ -125,16 +125,6 @@ def keyword_rate_trend(spark: SparkSession, tables_dir: str, list_name: str = DE
     return kw.keyword_rate_trend(arts, words)
 
 
-def current_corpus(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Articles as they stand after the feed upload replaced the files it names."""
-    arts = read_table(spark, tables_dir, "articles").select("source_file", "content")
-    feed = common.feed_lines(spark, tables_dir)
-    replaced = feed.select("source_file").distinct()
-    kept = arts.join(replaced, "source_file", "left_anti")
-    new = good_feed_articles(feed).select("source_file", "content")
-    return kept.unionByName(new).withColumn("outlet", outlet_from_file("source_file"))
-
-
 def _file_counts(rows: DataFrame, words, files: DataFrame | None = None) -> DataFrame:
     """Keyword counts per source file, with a null-token row holding the file's total.
 
@@ -161,26 +151,39 @@ def _rates_from_file_counts(counts: DataFrame) -> DataFrame:
             .withColumn("rate", kw.rate_per_thousand("occurrences", "total_tokens")))
 
 
+def _store_counts(counts: DataFrame, counts_path: str) -> None:
+    (counts.hint("rebalance", F.col("source_file")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("source_file").parquet(counts_path))
+
+
+def build_keyword_counts(articles: DataFrame, words, counts_path: str) -> None:
+    """Count keywords per source file and store the counts, partitioned by file."""
+    _store_counts(_file_counts(articles.select("source_file", "content"), words), counts_path)
+
+
+def apply_upload(feed: DataFrame, words, counts_path: str) -> None:
+    """Recount the files that an upload of feed lines names; the counts of all others stay untouched."""
+    new = good_feed_articles(feed).select("source_file", "content")
+    _store_counts(_file_counts(new, words, feed.select("source_file").distinct()), counts_path)
+
+
+def stored_keyword_rates(spark: SparkSession, counts_path: str) -> DataFrame:
+    """Keyword rates per outlet, rolled up from the stored counts."""
+    return _rates_from_file_counts(
+        spark.read.schema("token string, occurrences bigint, source_file string").parquet(counts_path))
+
+
 def current_keyword_rates(spark: SparkSession, tables_dir: str, list_name: str = DEFAULT_LIST,
                           counts_path: str | None = None) -> DataFrame:
-    """Keyword rates kept current incrementally.
+    """Keyword rates after the feed upload: stored counts of all articles, with the upload applied to them.
 
-    Counts are stored per source file (partitioned by file).  The feed upload
-    recounts only the files it names and overwrites just their partitions;
-    rates are then rolled up from the stored counts.
+    Later uploads need only :func:`apply_upload` and :func:`stored_keyword_rates`.
     """
     words = common.keywords(spark, tables_dir, list_name)
     target = counts_path or fresh_dir(spark, "keyword-counts")
-    arts = read_table(spark, tables_dir, "articles").select("source_file", "content")
-    (_file_counts(spread(arts), words)
-     .write.mode("overwrite").partitionBy("source_file").parquet(target))
-    feed = common.feed_lines(spark, tables_dir)
-    files = feed.select("source_file").distinct()
-    new = good_feed_articles(feed).select("source_file", "content")
-    (_file_counts(new, words, files)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("source_file").parquet(target))
-    return _rates_from_file_counts(spark.read.parquet(target))
+    build_keyword_counts(read_table(spark, tables_dir, "articles"), words, target)
+    apply_upload(common.feed_lines(spark, tables_dir), words, target)
+    return stored_keyword_rates(spark, target)
 
 
 def current_keyword_report(spark: SparkSession, tables_dir: str, list_name: str = DEFAULT_LIST,

@@ -1,4 +1,4 @@
-"""Session-level helpers: shared work folder, checkpoints and partition sizing."""
+"""Session-level helpers: shared work folder and checkpoints."""
 
 from __future__ import annotations
 
@@ -6,7 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -45,26 +44,3 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """
     work_root(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin repartition only when the input has under half as many splits as cores.
-
-    Large inputs arrive in many splits and are left alone (no shuffle); a
-    single big file would otherwise be tokenised by one task.  Below a
-    two-fold gain in parallel tasks, a shuffle of the text does not pay.
-    """
-    spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if 2 * df.rdd.getNumPartitions() <= target:
-        return df.repartition(target)
-    return df
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Broadcast hint for a side whose row count is checked to be small.
-
-    Larger sides are returned unchanged and joined by shuffle.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

@@ -10,16 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from inkwell.session import bounded_broadcast
-
 STANCE_CAMPS = ("a", "b")
 NEUTRAL_CAMP = "neutral"
 
-# Upper bound on a keyword list held as a literal set inside the plan.
-MAX_KEYWORDS = 100_000
-# Upper bound on manifest rows joined by broadcast.
-MAX_MANIFEST_ROWS = 100_000
-
 
 class ManifestError(ValueError):
     """The manifest cannot drive an analysis."""
@@ -27,7 +20,7 @@ class ManifestError(ValueError):
 
 def duplicate_outlets(manifest: DataFrame) -> list[str]:
     rows = (manifest.groupBy("outlet").count().where(F.col("count") > 1)
-            .select("outlet").limit(1000).collect())
+            .select("outlet").collect())
     return sorted(r.outlet for r in rows)
 
 
@@ -73,11 +66,6 @@ def require_holdout_ready(manifest: DataFrame, camps=STANCE_CAMPS) -> None:
             "top position shared within camp(s): " + ", ".join(sorted(r.camp for r in tops)))
 
 
-def manifest_for_join(manifest: DataFrame) -> DataFrame:
-    """The manifest with a broadcast hint when its size is within bounds."""
-    return bounded_broadcast(manifest, MAX_MANIFEST_ROWS)
-
-
 def validate_manifest(manifest: DataFrame, articles: DataFrame) -> DataFrame:
     """Findings about the manifest and the uploaded files, one row each.
 
@@ -114,8 +102,7 @@ def validate_manifest(manifest: DataFrame, articles: DataFrame) -> DataFrame:
 
 def require_valid_manifest(findings: DataFrame) -> None:
     """Stop when the findings hold a duplicate outlet or a too-small stance camp."""
-    fatal = (findings.where(F.col("check").isin("duplicate_outlet", "small_stance_camp"))
-             .limit(100).collect())
+    fatal = findings.where(F.col("check").isin("duplicate_outlet", "small_stance_camp")).collect()
     if fatal:
         msg = ", ".join(f"{r.check}({r.outlet or r.detail})" for r in fatal)
         raise ManifestError(f"manifest cannot drive an analysis: {msg}")
@@ -124,11 +111,9 @@ def require_valid_manifest(findings: DataFrame) -> None:
 def keyword_list(keyword_lists: DataFrame, list_name: str) -> list[str]:
     """Distinct entries of one keyword list, as typed (no trimming or lower-casing).
 
-    The list is a user parameter; its size is checked before it is used as a
-    literal set in query plans.
+    People type these lists, so one travels with the query plan as a literal
+    set, whatever its length; each token is then looked up where it is read.
     """
     rows = (keyword_lists.where(F.col("list_name") == F.lit(list_name))
-            .select("keyword").distinct().limit(MAX_KEYWORDS + 1).collect())
-    if len(rows) > MAX_KEYWORDS:
-        raise ValueError(f"keyword list {list_name!r} holds more than {MAX_KEYWORDS} entries")
+            .select("keyword").distinct().collect())
     return sorted(r.keyword for r in rows if r.keyword is not None)

@@ -131,20 +131,33 @@ def watermarked_daily_articles_stream(spark: SparkSession, landing_dir: str, res
                                       checkpoint_dir: str, delay: str = "7 days",
                                       continuous: bool = False, trigger_interval: str = "1 minute",
                                       files_per_batch: int | None = None):
-    """Daily counts per outlet on publication time, dropping lines later than the watermark.
+    """Daily counts per outlet that leave out lines landing more than ``delay`` after newer ones.
 
-    The watermark trails the latest publication time seen by ``delay``; a
-    line whose publication day closed before it is dropped, and a day's count
-    is written once (append mode) when the watermark passes the day, so state
-    for old days is released.
+    Lateness is judged by when a line was received, not by its publication
+    time, which outlets make up: old articles count, and one dated far in the
+    future changes no other day.  Each batch writes the counts it changed, so
+    the latest days are there at once; state of closed days is released.
+    Read the result with :func:`watermarked_daily_articles`.
     """
     good = (parsed_stream(spark, landing_dir, files_per_batch)
             .where(F.col("reason").isNull() & F.col("timestamp").isNotNull())
-            .withColumn("published", epoch_ms_to_timestamp("timestamp"))
-            .withWatermark("published", delay))
-    daily = (good.groupBy("outlet", F.window("published", "1 day").alias("w"))
-             .agg(F.count("*").alias("articles"), F.max("received_at").alias("last_received"))
-             .select("outlet", F.to_date(F.col("w.start")).alias("day"), "articles", "last_received"))
-    writer = (daily.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint_dir).option("path", result_dir))
+            .withWatermark("received_at", delay))
+    daily = (good.groupBy("outlet", F.to_date(epoch_ms_to_timestamp("timestamp")).alias("day"),
+                          F.window("received_at", "1 day").alias("received"))
+             .agg(F.count("*").alias("articles"), F.max("received_at").alias("last_received")))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # A batch that runs again after a stop replaces its own folder.
+        batch.write.mode("overwrite").parquet(f"{result_dir}/batch={batch_id}")
+
+    writer = (daily.writeStream.outputMode("update")
+              .option("checkpointLocation", checkpoint_dir).foreachBatch(write))
     return _finish([_run(writer, continuous, trigger_interval)], continuous)
+
+
+def watermarked_daily_articles(spark: SparkSession, result_dir: str) -> DataFrame:
+    """(outlet, day, articles, last_received) from the counts that the batches wrote."""
+    # Counts of one day of arrivals only grow, so the largest is the newest.
+    newest = (spark.read.parquet(result_dir).groupBy("outlet", "day", "received")
+              .agg(F.max("articles").alias("articles"), F.max("last_received").alias("last_received")))
+    return newest.groupBy("outlet", "day").agg(F.sum("articles").alias("articles"), F.max("last_received").alias("last_received"))

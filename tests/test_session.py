@@ -1,15 +1,6 @@
-"""Partition sizing and the shared work folder."""
+"""The shared work folder."""
 
-from inkwell.session import fresh_dir, spread, work_root
-
-
-def test_spread_only_small_inputs(spark):
-    one = spark.range(100).coalesce(1)
-    assert spread(one, 8).rdd.getNumPartitions() == 8
-    many = spark.range(100).repartition(6)
-    same = spread(many, 8)
-    assert same.rdd.getNumPartitions() == 6
-    assert "RoundRobin" not in same._jdf.queryExecution().optimizedPlan().toString().split("Repartition")[0]
+from inkwell.session import fresh_dir, work_root
 
 
 def test_work_dirs_are_fresh_and_under_checkpoint_dir(spark):
