@@ -13,6 +13,9 @@ matches (``regexp_extract_all``) give them as running sums of lengths.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,9 +29,15 @@ OPAQUE = r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{24,}"
 # Kind, pattern, group that holds the secret value, least length of that value.
 PATTERNS = (("assign", ASSIGN, 1, 8), ("access", ACCESS, 0, 16), ("hex", HEX, 0, 32), ("opaque", OPAQUE, 0, 24))
 BASE_KINDS = ("assign", "access", "hex")
+# Each match holds one of these, in any case; finding them is cheaper than the pattern.
+SIGNS = {"assign": ("password", "passwd", "secret", "token", "apikey", "api_key"), "access": ("akia",)}
 _ORDER = {kind: i for i, (kind, *_rest) in enumerate(PATTERNS)}
 
 
+def _has_any(text: Column, signs: tuple[str, ...]) -> Column:
+    return reduce(or_, [F.lower(text).contains(sign) for sign in signs])
+
+
 def _mixed(value: Column) -> Column:
     """Whether a value has a digit and letters of both cases, as generated keys do."""
     return value.rlike("[0-9]") & value.rlike("[A-Z]") & value.rlike("[a-z]")
@@ -44,9 +53,11 @@ def _hits(text: Column, kind: str, pattern: str, group: int) -> Column:
         F.length(x["whole"]).alias("length"), F.when(_mixed(x["value"]) | F.lit(kind != "opaque"), F.length(x["value"]))
         .otherwise(0).alias("value_length"),
         F.sha2(x["value"], 256).alias("value_hash")))
-    none = F.filter(found, lambda x: F.lit(False))
+    # Most texts have no match; they need no more than the test for one.
+    none = F.array().cast("array<struct<kind:int,nth:int,gap:int,length:int,value_length:int,value_hash:string>>")
+    likely = text.rlike(pattern) if kind not in SIGNS else _has_any(text, SIGNS[kind]) & text.rlike(pattern)
     # The last gap follows the last match and has no match of its own.
-    return F.when(text.rlike(pattern), F.filter(found, lambda x: x["length"].isNotNull())).otherwise(none)
+    return F.when(likely, F.filter(found, lambda x: x["length"].isNotNull())).otherwise(none)
 
 
 def find_secrets(docs: DataFrame, text_col: str = "text", owner_col: str = "source", repository_col: str = "doc_id",
