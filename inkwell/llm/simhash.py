@@ -202,8 +202,11 @@ def near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_
 def one_of_each(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", **options) -> DataFrame:
     """``docs`` with one document of each near-duplicate component: the one with the smallest id.
 
-    Rows that share that id count as one document, and one of them stays.
+    Rows with the same id and text count as one document.  Different texts
+    under one id stay apart, so that no component loses its only document.
     """
-    found = near_duplicates(docs, text_col, id_col, **options)
-    keep = found.where(F.col(id_col).eqNullSafe(F.col("component_id"))).select(F.col(id_col).alias("_keep")).distinct()
-    return (docs.join(keep, F.col(id_col).eqNullSafe(F.col("_keep")), "left_semi").dropDuplicates([id_col]))
+    # One key for the join and for dropping repeats, so texts are shuffled once.
+    key = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
+    keyed = docs.withColumn("_key", key)
+    keep = near_duplicates(keyed, text_col, "_key", **options).where(F.col("_key") == F.col("component_id")).select("_key")
+    return keyed.join(keep, "_key", "left_semi").dropDuplicates(["_key"]).select(*docs.columns)
