@@ -1,35 +1,36 @@
 """Hierarchical Pitman-Yor language model, for the perplexity of texts.
 
-Each context is a restaurant in the Chinese-restaurant process.  Its customers
-are the words seen after the context, and all customers at a table share a
-word.  Each table sends one customer to the parent restaurant, which all
-contexts share: that of words without context.  Its own parent is the uniform
-choice among the known words and one unknown word.  Gibbs sampling seats the
-customers, and the predictive probabilities of several samples are averaged.
-
-The ``CONTEXTS`` most frequent words are contexts and dishes of their own; all
-others share one class there, within which the parent decides.  So the number
-of context restaurants is fixed, while the parent restaurant knows every word
-of the corpus and is sampled as a distributed table.
+Each word is a context, and each context is a restaurant in the Chinese-
+restaurant process.  Its customers are the words seen after the context, and
+all customers at a table share a word.  Each table sends one customer to the
+parent restaurant, which all contexts share: that of words without context.
+Its own parent is the uniform choice among the known words and one unknown
+word.  Every Gibbs sweep seats the parent's customers and then those of all
+contexts, whose tables are the parent's customers in the next sweep.
+
+All restaurants are distributed tables.  A word seen once after a context
+always has one table there, so the sweeps read only the repeated pairs.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from inkwell.llm.common import saved, text_bytes
 
-CONTEXTS = 511
 STRENGTH = 1.0
 CONTEXT_DISCOUNT = 0.7
 END = b"\n"
 BURN_IN, SAMPLES = 5, 10
+# Texts scored at once.
+CHUNK = 2000
 
 
 def tokens(text: bytes) -> list[bytes]:
@@ -65,102 +66,141 @@ def seat(customers: np.ndarray, new_table: np.ndarray, discount: float, rng: np.
     return tables
 
 
-def restaurant(customers: np.ndarray, parent: np.ndarray, discount: float, rng: np.random.Generator) -> np.ndarray:
-    """Predictive probability of each dish, averaged over Gibbs samples, given the parent's probabilities."""
-    tables, total = np.minimum(customers, 1).astype(float), customers.sum()
-    average = np.zeros(len(customers))
-    for sweep in range(BURN_IN + SAMPLES):
-        # All customers of a dish are seated again, with the tables of the other dishes as they are.
-        tables = seat(customers, (STRENGTH + discount * (tables.sum() - tables)) * parent, discount, rng)
-        if sweep >= BURN_IN:
-            average += (customers - discount * tables + (STRENGTH + discount * tables.sum()) * parent) / (total + STRENGTH)
-    return average / SAMPLES
+def numbered(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, list[int]]:
+    """Keys of the distinct words; then each token's word and the word before, as places among them; then text lengths.
+
+    A text starts after an end, which is also what the text before it ends with.
+    """
+    seen, found = {END: 0}, []
+    for text in texts:
+        words = tokens(text)
+        found.append(np.fromiter((seen.setdefault(w, len(seen)) for w in words), np.int64, len(words)))
+    own = np.concatenate([np.zeros(0, np.int64), *found])
+    return np.fromiter(map(word_key, seen), np.int64, len(seen)), own, np.append(0, own)[:-1], [len(t) for t in found]
+
 
+def pair_key(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """One number for a word and the one before; :func:`pair_column` gives the same."""
+    turned = context.view(np.uint64)
+    return ((turned << np.uint64(17)) | (turned >> np.uint64(47))).view(np.int64) ^ word
 
-def word_counts(texts: DataFrame) -> DataFrame:
-    """(word, n) of every distinct token, by its key."""
+
+def pair_column() -> Column:
+    turned = F.shiftleft("context", 17).bitwiseOR(F.shiftrightunsigned("context", 47))
+    return turned.bitwiseXOR(F.col("word"))
+
+
+def pair_counts(texts: DataFrame) -> DataFrame:
+    """(context, word, n) of every pair of neighbours in ``texts``; n counts those that are not held out."""
 
     def count(batches):
         for batch in batches:
-            seen: Counter = Counter()
-            for text in batch["text"]:
-                seen.update(tokens(text))
-            yield pd.DataFrame({"word": np.fromiter(map(word_key, seen), np.int64, len(seen)), "n": list(seen.values())})
-
-    return texts.mapInPandas(count, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
+            for held_out, part in batch.groupby("held_out"):
+                keys, own, before, _ = numbered(part["text"])
+                pairs, n = np.unique(before * len(keys) + own, return_counts=True)
+                yield pd.DataFrame({"context": keys[pairs // len(keys)], "word": keys[pairs % len(keys)],
+                                    "n": 0 if held_out else n})
 
+    return texts.mapInPandas(count, "context bigint, word bigint, n bigint").groupBy("context", "word").agg(F.sum("n").alias("n"))
 
-def word_probabilities(counts: DataFrame, seed: int) -> tuple[DataFrame, int, int, float]:
-    """(word, n, p) of every word without context; then all tokens, distinct words and the unknown word's p."""
-    total, distinct, once, twice = counts.agg(
-        F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
-    # The usual estimate of the discount from the words seen once and twice.
-    discount = min(max(once / max(once + 2 * twice, 1), 0.1), 0.9)
-    weight = (STRENGTH + discount * distinct) / (distinct + 1)
 
-    def tables(batches):
+def _seat_parent(discount: float, weight: float, seed: list[int]):
+    def seated(batches):
         for batch in batches:
-            n = batch["n"].to_numpy()
-            rng = np.random.default_rng([seed, int(batch["word"].iloc[0]) & 0xFFFFFFFF] if len(batch) else seed)
-            mean = sum(seat(n, np.full(len(n), weight), discount, rng) for _ in range(SAMPLES)) / SAMPLES
-            yield batch.assign(tables=mean)
+            n = batch["customers"].to_numpy()
+            rng = np.random.default_rng([*seed, *(batch["word"].head(1) & 0xFFFFFFFF)])
+            yield batch.assign(tables=seat(n, np.full(len(n), weight), discount, rng))
 
-    seated = saved(counts.mapInPandas(tables, "word bigint, n bigint, tables double"), "word-tables")
-    opened = seated.agg(F.coalesce(F.sum("tables"), F.lit(0.0))).first()[0]
-    unknown = (STRENGTH + discount * opened) / (distinct + 1)
-    p = (F.col("n") - discount * F.col("tables") + unknown) / (total + STRENGTH)
-    return seated.select("word", "n", p.alias("p")), total, distinct, unknown / (total + STRENGTH)
+    return seated
 
 
-def context_gains(texts: DataFrame, classes: dict[int, int], parent: np.ndarray, seed: int) -> np.ndarray:
-    """log10 of how much likelier each word class (column) is after each context class (row) than without context."""
-    size = len(parent)
+def _seat_contexts(seed: list[int], samples: int):
+    """Mean number of tables of each pair over ``samples`` seatings."""
 
-    def count(batches):
-        number, total = Classes(classes), np.zeros(size * size, np.int64)
+    def seated(batches):
         for batch in batches:
-            for text in batch["text"]:
-                found, n = np.unique(number.pairs(tokens(text), size), return_counts=True)
-                total[found] += n
-        found = np.flatnonzero(total)
-        yield pd.DataFrame({"context": found // size, "dish": found % size, "n": total[found]})
+            n = batch["n"].to_numpy()
+            new_table = ((STRENGTH + CONTEXT_DISCOUNT * (batch["once"] + batch["opened"])) * batch["p"]).to_numpy()
+            rng = np.random.default_rng([*seed, *(batch["context"].head(1) & 0xFFFFFFFF), *(batch["word"].head(1) & 0xFFFFFFFF)])
+            tables = sum(seat(n, new_table, CONTEXT_DISCOUNT, rng) for _ in range(samples)) / samples
+            yield batch[["context", "word", "n"]].assign(tables=tables)
 
-    counts = texts.mapInPandas(count, "context int, dish int, n bigint").groupBy("context", "dish").agg(F.sum("n").alias("n"))
+    return seated
 
-    def sample(group: pd.DataFrame) -> pd.DataFrame:
-        customers = np.zeros(size)
-        customers[group["dish"]] = group["n"]
-        context = int(group["context"].iloc[0])
-        p = restaurant(customers, parent, CONTEXT_DISCOUNT, np.random.default_rng([seed, context]))
-        return pd.DataFrame({"context": context, "gain": [np.log10(p / parent)]})
 
-    gains = np.zeros((size, size))
-    for row in counts.groupBy("context").applyInPandas(sample, "context int, gain array<double>").toPandas().itertuples():
-        gains[row.context] = row.gain
-    return gains
+def _table_sums(seed: list[int]):
+    """Tables of each context and of each word, summed by batch."""
 
+    def sums(batches):
+        for batch in _seat_contexts(seed, 1)(batches):
+            for column in ("context", "word"):
+                keys, at = np.unique(batch[column], return_inverse=True)
+                yield pd.DataFrame({"of": column, "key": keys, "opened": np.bincount(at, batch["tables"], len(keys))})
 
-class Classes(dict):
-    """Class of each word: its rank among the most frequent ones, or 0."""
+    return sums
 
-    def __init__(self, ranks: dict[int, int]):
-        super().__init__()
-        self.ranks = ranks
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
-            self.clear()
-        self[word] = rank = self.ranks.get(word_key(word), 0)
-        return rank
+def learn(pairs: DataFrame, seed: int) -> tuple[DataFrame, int, int]:
+    """(context, word, n, word_n, p) of all ``pairs``; then the number of training tokens and of distinct words.
 
-    def pairs(self, words: list[bytes], size: int) -> np.ndarray:
-        """Each word's class together with that of the word before; a text starts after an end."""
-        own = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
-        return np.concatenate([[self[END]], own[:-1]]) * size + own
+    ``p`` is the probability of the word after the context, and ``word_n`` how often training texts have the word.
+    """
+    trained = pairs.where("n > 0")
+    once = F.count_if(F.col("n") == 1).alias("once")
+    words = saved(trained.groupBy("word").agg(F.sum("n").alias("word_n"), once, F.count("*").alias("customers")), "words")
+    contexts = saved(trained.groupBy("context").agg(F.sum("n").alias("seen"), once, F.count("*").alias("opened")), "contexts")
+    total, distinct, lone, single, double = words.agg(
+        F.coalesce(F.sum("word_n"), F.lit(0)), F.count("*"), F.count_if(F.col("word_n") == 1),
+        F.count_if(F.col("customers") == 1), F.count_if(F.col("customers") == 2)).first()
+    # The usual estimate of the discount from the words with one and two customers.
+    discount = min(max(single / max(single + 2 * double, 1), 0.1), 0.9)
+    repeated = saved(pairs.where("n > 1").join(contexts.select("context", "once"), "context"), "repeated-pairs")
+    opened = contexts.select(F.lit("context").alias("of"), F.col("context").alias("key"), (F.col("opened") - F.col("once")).alias("opened"))
+    # Words seen once always have one customer at one table, so they need no row here.
+    parent = words.where("word_n > 1").select("word", "once", F.col("customers").cast("double").alias("customers"),
+                                              F.lit(0.0).alias("sum"))
+    tables, lone_sum, unknown_sum = float(distinct), 0.0, 0.0
+    for sweep in range(BURN_IN + SAMPLES):
+        weight = (STRENGTH + discount * tables) / (distinct + 1)
+        parent = saved(parent.mapInPandas(_seat_parent(discount, weight, [seed, sweep, 0]),
+                                          "word bigint, once bigint, customers double, sum double, tables double"), "parent")
+        customers, tables = (x + lone for x in parent.agg(*[F.coalesce(F.sum(c), F.lit(0.0)) for c in ("customers", "tables")]).first())
+        unknown = (STRENGTH + discount * tables) / (distinct + 1)
+        p = (F.col("customers") - discount * F.col("tables") + unknown) / (customers + STRENGTH)
+        if sweep >= BURN_IN:
+            lone_sum += (1 - discount + unknown) / (customers + STRENGTH)
+            unknown_sum += unknown / (customers + STRENGTH)
+        parent = parent.withColumn("p", p).withColumn("sum", F.col("sum") + (F.col("p") if sweep >= BURN_IN else 0.0))
+        if sweep < BURN_IN + SAMPLES - 1:
+            opened = saved(_with_chances(repeated, parent.select("word", "p"), opened).mapInPandas(
+                _table_sums([seed, sweep, 1]), "of string, key bigint, opened double").groupBy("of", "key").agg(
+                F.sum("opened").alias("opened")), "opened-tables")
+            sent = opened.where("of = 'word'").select(F.col("key").alias("word"), "opened")
+            parent = parent.join(sent, "word", "left").select(
+                "word", "once", (F.col("once") + F.coalesce("opened", F.lit(0.0))).alias("customers"), "sum")
+    parent = parent.select("word", (F.col("sum") / SAMPLES).alias("p"))
+    seated = saved(_with_chances(repeated, parent, opened).mapInPandas(
+        _seat_contexts([seed, BURN_IN + SAMPLES], SAMPLES), "context bigint, word bigint, n bigint, tables double"), "seated-pairs")
+    contexts = contexts.drop("opened").join(seated.groupBy("context").agg(F.sum("tables").alias("opened")), "context", "left").select(
+        "context", (F.col("seen") + STRENGTH).alias("size"),
+        (STRENGTH + CONTEXT_DISCOUNT * (F.col("once") + F.coalesce("opened", F.lit(0.0)))).alias("passed"))
+    words = words.join(parent, "word", "left").select("word", "word_n", F.coalesce("p", F.lit(lone_sum / SAMPLES)).alias("p"))
+    every = pairs.where("n < 2").withColumn("tables", F.col("n").cast("double")).union(seated)
+    own = F.col("n") - CONTEXT_DISCOUNT * F.col("tables")
+    fallback = F.coalesce("p", F.lit(unknown_sum / SAMPLES))
+    # A context without customers passes everything on to the parent.
+    after = (own + F.coalesce("passed", F.lit(1.0)) * fallback) / F.coalesce("size", F.lit(1.0))
+    return every.join(words, "word", "left").join(contexts, "context", "left").select(
+        "context", "word", "n", F.coalesce("word_n", F.lit(0)).alias("word_n"), after.alias("p")), total, distinct
+
+
+def _with_chances(repeated: DataFrame, parent: DataFrame, opened: DataFrame) -> DataFrame:
+    """The repeated pairs with the parent's ``p`` of the word and the context's ``opened`` tables of repeated pairs."""
+    return repeated.join(parent, "word").join(opened.where("of = 'context'").select(F.col("key").alias("context"), "opened"), "context")
 
 
 def score(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", held_out_col: str = "held_out",
-          frequent_words: int = 100_000, seed: int = 0) -> DataFrame:
+          frequent_pairs: int = 1_000_000, seed: int = 0) -> DataFrame:
     """Score every text, learning from the rows whose ``held_out_col`` is not true.
 
     Returns id, held_out, n_tokens, n_known (tokens seen in training),
@@ -169,65 +209,52 @@ def score(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", held_
     ``10 ** (-score / n_tokens)``.  ``base_score`` is that of plain word
     frequencies with 0.1 added to each count.
 
-    The ``frequent_words`` most frequent words go to every task; all other
-    words meet their probabilities in a join.  Null texts count as empty,
+    The ``frequent_pairs`` most frequent pairs of neighbours go to every task;
+    all others meet their probabilities in a join.  Null texts count as empty,
     which is just an end.  Repeated rows are scored, and learned from, each.
     Without training rows, every word is the unknown word.
     """
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
                        F.coalesce(F.col(held_out_col), F.lit(False)).alias("held_out"), text_bytes(text_col).alias("text"))
-    training = rows.where("NOT held_out").select("text")
-    words, n_all, distinct, unknown = word_probabilities(saved(word_counts(training), "word-counts"), seed)
-    head = words.orderBy(F.desc("n"), "word").limit(frequent_words).toPandas()
-    classes = {int(word): i + 1 for i, word in enumerate(head["word"][:CONTEXTS])}
-    parent = np.concatenate([[0.0], head["p"][:CONTEXTS]])
-    parent[0] = max(1 - parent.sum(), 1e-9)
-    gains = context_gains(training, classes, parent, seed)
+    learned, n_all, distinct = learn(saved(pair_counts(rows.select("held_out", "text")), "pair-counts"), seed)
     share = float(n_all + 0.1 * (distinct + 1))
-    head = head.sort_values("word")
-    known = docs.sparkSession.sparkContext.broadcast(
-        (head["word"].to_numpy(), np.log10((head["n"].to_numpy() + 0.1) / share), np.log10(head["p"].to_numpy()), gains))
+    chances = saved(learned.select(pair_column().alias("pair"), "n", (F.col("word_n") > 0).cast("int").alias("pair_known"),
+                                   F.log10((F.col("word_n") + 0.1) / share).alias("pair_base"), F.log10("p").alias("pair_score")), "pairs")
+    head = chances.orderBy(F.desc("n"), "pair").limit(frequent_pairs).drop("n").toPandas().sort_values("pair")
+    shared = docs.sparkSession.sparkContext.broadcast((head["pair"].to_numpy(), head.drop(columns="pair").to_numpy(float)))
+    fields = {"row": pa.int64(), "id": None, "held_out": pa.bool_(), "pair": pa.int64(), "n": pa.int64(),
+              "known": pa.float64(), "base": pa.float64(), "score": pa.float64()}
 
     def parts(batches):
-        keys, base, model, gain = known.value
-        number, end = Classes(classes), len(keys)
-        for batch in batches:
-            seen: dict[bytes, int] = {}
-            own, after = [], []
-            for text in batch["text"]:
-                words = tokens(text)
-                after.append(gain.ravel()[number.pairs(words, len(gain))].sum())
-                own.append(_numbers(words, seen))
-            word = np.fromiter(map(word_key, seen), np.int64, len(seen))
-            at = np.searchsorted(keys, word)
-            at[at < end] = np.where(keys[at[at < end]] == word[at < end], at[at < end], end)
-            common = at < end
-            b, m = np.append(base, 0.0)[at], np.append(model, 0.0)[at]
-            lengths = [len(t) for t in own]
-            yield pd.DataFrame({"row": batch["row"], "id": batch["id"], "held_out": batch["held_out"], "word": None, "n": lengths,
-                                "known": [int(common[t].sum()) for t in own], "base": [b[t].sum() for t in own],
-                                "score": [m[t].sum() + g for t, g in zip(own, after)]})
-            if len(own):
-                rare = np.concatenate(own)
-                left = ~common[rare]
-                yield pd.DataFrame({"row": np.repeat(batch["row"].to_numpy(), lengths)[left], "id": None, "held_out": None,
-                                    "word": word[rare[left]], "n": None, "known": None, "base": None, "score": None})
+        frequent, values = shared.value
+        for whole in batches:
+            for batch in (whole.slice(at, CHUNK) for at in range(0, len(whole), CHUNK)):
+                keys, own, before, lengths = numbered(batch["text"].to_pylist())
+                pairs, token_pair = np.unique(before * len(keys) + own, return_inverse=True)
+                pairs = pair_key(keys[pairs // len(keys)], keys[pairs % len(keys)])
+                at = np.minimum(np.searchsorted(frequent, pairs), max(len(frequent) - 1, 0))
+                common = frequent[at] == pairs
+                found = np.where(common[:, None], values[at], 0.0)[token_pair]
+                sums = np.add.reduceat(found, [0, *accumulate(lengths[:-1])])
+                texts = {"row": batch["row"], "id": batch["id"], "held_out": batch["held_out"], "pair": batch["row"],
+                         "n": lengths, "known": sums[:, 0], "base": sums[:, 1], "score": sums[:, 2]}
+                left = ~common[token_pair]
+                others = {"row": np.repeat(batch["row"].to_numpy(), lengths)[left], "pair": pairs[token_pair[left]]}
+                for columns, size in ((texts, len(batch)), (others, int(left.sum()))):
+                    types = {**fields, "id": batch.schema.field("id").type}
+                    yield pa.RecordBatch.from_arrays(
+                        [columns[c] if isinstance(columns.get(c), pa.Array) else pa.array(columns[c], t) if c in columns
+                         else pa.nulls(size, t) for c, t in types.items()], names=list(types))
 
     id_type = docs.schema[id_col].dataType.simpleString()
-    scored = saved(rows.mapInPandas(parts, f"row bigint, id {id_type}, held_out boolean, word bigint, n bigint, "
-                                           "known bigint, base double, score double"), "scored-texts")
-    n, p = F.coalesce("n", F.lit(0)), F.coalesce("p", F.lit(float(unknown)))
-    rare = (scored.where("word IS NOT NULL").select("row", "word").join(words, "word", "left").groupBy("row").agg(
-        F.sum(F.log10((n + 0.1) / share)).alias("rare_base"), F.sum(F.log10(p)).alias("rare_score"),
-        F.count_if(n > 0).alias("rare_known")))
-    zero = F.lit(0.0)
-    return scored.where("word IS NULL").join(rare, "row", "left").select(
-        F.col("id").alias(id_col), "held_out", F.col("n").alias("n_tokens"),
-        (F.col("known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"), F.lit(n_all).cast("bigint").alias("train_tokens"),
-        (F.col("base") + F.coalesce("rare_base", zero)).alias("base_score"),
-        (F.col("score") + F.coalesce("rare_score", zero)).alias("score"))
-
-
-def _numbers(words: list[bytes], seen: dict[bytes, int]) -> np.ndarray:
-    """The words as places in ``seen``, which new words are added to."""
-    return np.fromiter((seen.setdefault(w, len(seen)) for w in words), np.int64, len(words))
+    scored = rows.mapInArrow(parts, f"row bigint, id {id_type}, held_out boolean, pair bigint, n bigint, "
+                                    "known double, base double, score double")
+
+    def total(name: str) -> Column:
+        # A text's own row has the sums of its frequent pairs; each other row is one more pair.
+        return F.sum(F.when(F.col("n").isNull(), F.col(f"pair_{name}")).otherwise(F.col(name)))
+
+    return scored.join(chances.drop("n"), "pair", "left").groupBy("row").agg(
+        F.first("id", ignorenulls=True).alias(id_col), F.max("held_out").alias("held_out"), F.sum("n").alias("n_tokens"),
+        total("known").cast("bigint").alias("n_known"), F.lit(n_all).cast("bigint").alias("train_tokens"),
+        total("base").alias("base_score"), total("score").alias("score")).drop("row")

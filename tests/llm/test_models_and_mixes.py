@@ -54,11 +54,27 @@ def test_language_model_beats_word_frequencies(spark, sf001):
         assert r.base_score == pytest.approx(base)
 
 
-def test_restaurant_predictions_add_up():
-    rng = np.random.default_rng(0)
-    parent = rng.dirichlet(np.ones(50))
-    customers = rng.integers(0, 3000, 50).astype(float) * (rng.random(50) < 0.5)
-    assert language_model.restaurant(customers, parent, 0.5, rng).sum() == pytest.approx(1)
+def _pairs(spark, counts):
+    rows = [(language_model.word_key(u.encode()), language_model.word_key(w.encode()), n) for (u, w), n in counts.items()]
+    return spark.createDataFrame(rows, "context bigint, word bigint, n bigint")
+
+
+def test_predictions_after_each_context_add_up(spark):
+    rng = random.Random(0)
+    names = [f"w{i}" for i in range(12)]
+    counts = {(u, w): rng.choice([0, 0, 1, 2, 5, 3000]) for u in names for w in names} | {(u, "unknown"): 0 for u in names}
+    found = language_model.learn(_pairs(spark, counts), 0)[0].groupBy("context").agg(F.sum("p").alias("p")).collect()
+    assert [r.p for r in found] == pytest.approx([1.0] * len(names))
+
+
+def test_rare_words_are_contexts(spark):
+    # 600 words are more frequent than "rare" and "pair", which only occur together.
+    common = " ".join(f"c{i}" for i in range(600))
+    rows = [(i, common, False) for i in range(9)] + [(i, "rare pair", False) for i in range(10, 15)]
+    rows += [(20, "rare pair", True), (21, "pair rare", True)]
+    found = {r.doc_id: r.score for r in language_model.score(
+        spark.createDataFrame(rows, "doc_id bigint, text string, held_out boolean"), frequent_pairs=100).collect()}
+    assert found[20] > found[21] + 3
 
 
 def test_language_model_without_training_rows(spark):
