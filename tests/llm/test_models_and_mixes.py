@@ -77,6 +77,14 @@ def test_rare_words_are_contexts(spark):
     assert found[20] > found[21] + 3
 
 
+def test_word_of_one_context_is_rare_elsewhere(spark):
+    # "francisco" and "often" are equally frequent, but "francisco" only follows "san".
+    counts = {("san", "francisco"): 200} | {(f"u{i}", "often"): 10 for i in range(20)} | {("new", "francisco"): 0, ("new", "often"): 0}
+    key = {w: language_model.word_key(w.encode()) for w in ("new", "francisco", "often")}
+    found = {r.word: r.p for r in language_model.learn(_pairs(spark, counts), 0)[0].where(F.col("context") == key["new"]).collect()}
+    assert found[key["often"]] > 3 * found[key["francisco"]]
+
+
 def test_language_model_without_training_rows(spark):
     docs = spark.createDataFrame([(1, None, True), (2, "a b", True)], "doc_id bigint, text string, held_out boolean")
     found = {r.doc_id: r for r in language_model.score(docs).collect()}
