@@ -69,15 +69,21 @@ def describe(text: str | None, votes: Votes) -> np.ndarray:
 def mine_lexicon(labelled: DataFrame, size: int) -> list[str]:
     """Entries with the strongest lean towards toxic texts (log-likelihood ratio), without repeats of one another."""
 
+    def table(seen: dict[int, Counter]) -> pd.DataFrame:
+        rows = [(e, seen[1][e], seen[0][e]) for e in seen[1]]
+        return pd.DataFrame([*rows, *((e, 0, n) for e, n in seen[0].items() if e not in seen[1])],
+                            columns=["entry", "toxic", "clean"])
+
     def count(batches):
         seen = {0: Counter(), 1: Counter()}
         for batch in batches:
             for text, toxic in zip(batch["text"], batch["toxic"]):
                 seen[toxic].update({e for w in set(WORD.findall(text.lower())) for e in entries(w)})
                 seen[toxic][""] += 1
-        rows = [(e, seen[1][e], seen[0][e]) for e in seen[1]]
-        yield pd.DataFrame([*rows, *((e, 0, n) for e, n in seen[0].items() if e not in seen[1])],
-                           columns=["entry", "toxic", "clean"])
+                if len(seen[0]) + len(seen[1]) > 1_000_000:
+                    yield table(seen)
+                    seen = {0: Counter(), 1: Counter()}
+        yield table(seen)
 
     counts = labelled.mapInPandas(count, "entry string, toxic bigint, clean bigint").groupBy("entry").agg(
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
@@ -141,7 +147,7 @@ class Model:
 
 def train(docs: DataFrame, labels: DataFrame, text_col: str = "text", id_col: str = "doc_id", label_col: str = "toxic",
           lexicon_size: int = 200, max_rows: int = 12_000) -> Model:
-    """Fit on at most about ``max_rows`` labelled rows, those whose hashed ids are smallest.
+    """Mine the lexicon from all labelled rows, and fit on at most about ``max_rows``, those whose hashed ids are smallest.
 
     Labels other than 0 and 1 are ignored.  Without both labels the model has
     no voters and gives every text the share of toxic labels.
@@ -149,10 +155,9 @@ def train(docs: DataFrame, labels: DataFrame, text_col: str = "text", id_col: st
     own = labels.where(F.col(label_col).isin(0, 1)).groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).cast("int").alias("toxic"))
     n = own.count()
     place = F.pmod(F.xxhash64("id"), F.lit(1_000_000))
-    own = own.where(place < int(1_000_000 * min(1.0, max_rows / max(n, 1))))
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).join(own, "id")
-    rows = saved(rows.select("text", "toxic"), "toxicity-sample")
-    lexicon = mine_lexicon(rows, lexicon_size)
+    lexicon = mine_lexicon(rows.select("text", "toxic"), lexicon_size)
+    rows = rows.where(place < int(1_000_000 * min(1.0, max_rows / max(n, 1))))
 
     @F.pandas_udf("array<float>")
     def described(texts: pd.Series) -> pd.Series:

@@ -54,6 +54,14 @@ def test_language_model_beats_word_frequencies(spark, sf001):
         assert r.base_score == pytest.approx(base)
 
 
+def test_lexicon_counts_all_labelled_texts(spark):
+    # Made-up texts: 10 of 20 toxic ones share a word, and only about a tenth of all rows is sampled.
+    texts = [(i, "vile thing" if i < 10 else "other thing", int(i < 20)) for i in range(400)]
+    rows = spark.createDataFrame(texts, "doc_id bigint, text string, toxic int")
+    model = toxicity.train(rows.drop("toxic"), rows.drop("text"), max_rows=40)
+    assert any(entry.startswith("vil") for entry in model.lexicon)
+
+
 def _pairs(spark, counts):
     rows = [(language_model.word_key(u.encode()), language_model.word_key(w.encode()), n) for (u, w), n in counts.items()]
     return spark.createDataFrame(rows, "context bigint, word bigint, n bigint")
