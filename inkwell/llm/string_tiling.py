@@ -147,7 +147,11 @@ def _search(items: Items, threshold: float, id_col: str, item_col: str):
     return search
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """``docs`` without the documents that contain a benchmark item; a null id is never removed."""
-    found = leaks(docs, benchmark, id_col=id_col, **options).select(F.col(id_col).alias("_leak")).distinct()
-    return docs.join(found, F.col(id_col) == F.col("_leak"), "left_anti")
+def without_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", **options) -> DataFrame:
+    """``docs`` without the documents that contain a benchmark item.
+
+    Texts are told apart by their hash, so missing or repeated ids don't matter.
+    """
+    texts = docs.select(F.xxhash64(text_col).alias("_leak"), text_col)
+    found = leaks(texts, benchmark, text_col=text_col, id_col="_leak", **options).select("_leak").distinct()
+    return docs.join(found, F.xxhash64(docs[text_col]) == found["_leak"], "left_anti")
