@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkwell.llm import language_id, language_model, mixing, repeated_windows, secret_scan, simhash, string_tiling, toxicity, vector_graph
-from inkwell.llm.common import in_fold
+from inkwell.llm import (
+    language_id, language_model, mixing, repeated_windows, secret_scan, simhash, string_tiling, tokenizer_alignment,
+    toxicity, vector_graph,
+)
+from inkwell.llm.common import in_fold, saved
 from inkwell.sources.tables import read_table
 
 # Every fourth document is kept from training, so that accuracy can be measured on it.
@@ -98,3 +101,14 @@ def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = language_id.train(docs.where(~in_fold("doc_id", FOLDS, HELD_OUT)))
     found = language_id.identify(docs.drop("lang"), model)
     return found.select("doc_id", in_fold("doc_id", FOLDS, HELD_OUT).alias("held_out"), "language.*")
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how common its links are in the corpus."""
+    vocabularies = tokenizer_alignment.read_vocabularies(tokenizer_dir)
+    aligned = tokenizer_alignment.align(read_table(spark, tables_dir, "documents"), vocabularies)
+    groups = F.when(F.col("groups") == "", "").otherwise(_digest("groups"))
+    aligned = saved(aligned.withColumn("groups", groups).withColumnRenamed("groups", "groups_sha256"), "token-links")
+    counted = tokenizer_alignment.with_pair_counts(aligned, tokenizer_alignment.count_pairs(aligned, vocabularies), vocabularies)
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", (F.col("n_a") + F.col("n_b") - F.col("n_groups")).alias("n_links"),
+                          "n_best", "count_sum", "groups_sha256")
