@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from inkwell.llm import (
-    language_id, language_model, mixing, repeated_windows, secret_scan, simhash, string_tiling, tokenizer_alignment,
+    language_id, language_model, mixing, pivot_search, repeated_windows, secret_scan, simhash, string_tiling, tokenizer_alignment,
     toxicity, vector_graph,
 )
 from inkwell.llm.common import in_fold, saved
@@ -112,3 +112,11 @@ def aligned_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | No
     counted = tokenizer_alignment.with_pair_counts(aligned, tokenizer_alignment.count_pairs(aligned, vocabularies), vocabularies)
     return counted.select("doc_id", "n_a", "n_b", "n_groups", (F.col("n_a") + F.col("n_b") - F.col("n_groups")).alias("n_links"),
                           "n_best", "count_sum", "groups_sha256")
+
+
+def highest_products(spark: SparkSession, tables_dir: str, every: int = 20, k: int = 20, scale: int = 64) -> DataFrame:
+    """The exact best matches of every twentieth vector by inner product, with components in steps of 1/64."""
+    vectors = read_table(spark, tables_dir, "embeddings").where(pivot_search.sound("embedding"))
+    whole = vectors.select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)).alias("vector"))
+    found = pivot_search.top_products(whole, whole.where(F.col("vec_id") % every == 0), k=k)
+    return found.withColumn("score", F.col("score").cast("bigint"))
