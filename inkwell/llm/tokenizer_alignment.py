@@ -15,6 +15,7 @@ token statistics between models.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
@@ -31,6 +32,12 @@ from inkwell.llm.common import saved
 
 # Characters of text aligned at once; a longer text is aligned alone.
 CHUNK_CHARS = 1 << 20
+# Different words whose alignment a task remembers.
+WORDS_HELD = 300_000
+# Words encoded at once; an encoding takes far more memory than its ids.
+WORDS_LEARNED = 10_000
+# The space between two words; other white space stays with the word after it.
+CUT = re.compile(r" (?<=\S )(?=\s*\S)")
 # At most so many pair counts go to every task (16 bytes each); rarer pairs meet theirs in a join.
 FREQUENT_PAIRS = 1_000_000
 
@@ -76,6 +83,8 @@ def read_vocabularies(folder: str | None = None, a_name: str = "byte_bpe_50k.jso
         found.a_bytes[number] = bytes(byte.get(c, 0) for c in token)
     ids, of = range(b.vocab_size()), {}
     pieces = [b.id_to_piece(i) for i in ids]
+    if any(re.search("[^▁]▁", p) for p in pieces):
+        raise ValueError(f"{b_name} has pieces that join two words")
     found.b_bytes = [bytes([int(p[3:5], 16)]) if b.is_byte(i) else p.replace("▁", " ").encode() for i, p in zip(ids, pieces)]
     # Whole pieces replace the tokens of single bytes.
     for single in (True, False):
@@ -99,28 +108,40 @@ def _lists(owner: np.ndarray, n: int, values: pa.Array) -> pa.ListArray:
 
 
 class Aligner:
+    """Aligns texts word by word; words that were aligned before are looked up.
+
+    No token joins a word to the space after it, so both sides end a token at
+    every cut, and the tokens of a text are those of its words.
+    """
+
     def __init__(self, vocabularies: Vocabularies):
         self.v = vocabularies
         self.a, self.b = vocabularies.load()
         self.a_lengths, self.b_lengths = (np.array([len(x) for x in side]) for side in (self.v.a_bytes, self.v.b_bytes))
         self.size = max(len(self.v.a_bytes), len(self.v.b_bytes))
         self.written = [f"{i}{mark}" for mark in ",|;" for i in range(self.size)]
+        self.forget()
 
-    def encode(self, texts: list[str | None]) -> tuple[list[list[int]], list[list[int]]]:
-        """Ids of each text by A and B; none where their bytes differ from a space and the text."""
-        given = [f" {t}" if t else "" for t in texts]
+    def forget(self) -> None:
+        self.number: dict[str, int] = {}
+        self.groups: list[str] = []
+        # Numbers of A-tokens, B-tokens and groups by word; then the links of all words, and where each word's start.
+        self.sizes, self.links, self.starts = np.zeros((0, 3), np.int64), np.zeros(0, np.int64), np.zeros(1, np.int64)
+
+    def encode(self, words: list[str]) -> tuple[list[list[int]], list[list[int]]]:
+        """Ids of each word, with a space before it, by A and B; none where a side has other bytes."""
+        given = [f" {w}" for w in words]
         a = [e.ids for e in self.a.encode_batch_fast(given, add_special_tokens=False)]
-        b = self.b.encode([t or "" for t in texts], num_threads=1)
-        for i, text in enumerate(given):
-            own = text.encode()
-            if not own or any(b"".join(map(side.__getitem__, ids)) != own
-                              for side, ids in ((self.v.a_bytes, a[i]), (self.v.b_bytes, b[i]))):
+        b = self.b.encode(words, num_threads=1)
+        for i, own in enumerate(map(str.encode, given)):
+            if any(b"".join(map(side.__getitem__, ids)) != own for side, ids in ((self.v.a_bytes, a[i]), (self.v.b_bytes, b[i]))):
                 a[i], b[i] = [], []
         return a, b
 
-    def align(self, texts: list[str | None]) -> dict[str, pa.Array]:
-        a_lists, b_lists = self.encode(texts)
-        n = len(texts)
+    def learn(self, words: list[str]) -> None:
+        """Align words that are not known yet."""
+        a_lists, b_lists = self.encode(words)
+        n = len(words)
         n_a, n_b = (np.array([len(x) for x in side], np.int64) for side in (a_lists, b_lists))
         a, b = (np.fromiter((i for x in side for i in x), np.int64) for side in (a_lists, b_lists))
         a_ends, b_ends = np.cumsum(self.a_lengths[a]), np.cumsum(self.b_lengths[b])
@@ -129,21 +150,14 @@ class Aligner:
         at_a, at_b = np.searchsorted(a_ends, ends), np.searchsorted(b_ends, ends)
         shared = (a_ends[at_a] == ends) & (b_ends[at_b] == ends)
         row = np.repeat(np.arange(n), n_a)[at_a]
-        pair = (row * self.size + a[at_a]) * self.size + b[at_b]
-        pairs, times = np.unique(pair, return_counts=True)
-        owner, first, second = pairs // self.size**2, pairs // self.size % self.size, pairs % self.size
-        own = self.v.same[first] == second
-        return {
-            "n_a": pa.array(n_a), "n_b": pa.array(n_b), "n_groups": pa.array(np.bincount(row[shared], minlength=n)),
-            "groups": pa.array(self.groups(a, b, a_ends, b_ends, ends[shared], n_a, n_b), pa.string()),
-            "same": _lists(owner[own], n, pa.array(first[own], pa.int32())),
-            "same_times": _lists(owner[own], n, pa.array(times[own], pa.int32())),
-            "pairs": _lists(owner[~own], n, pa.array((first * self.size + second)[~own])),
-            "pair_times": _lists(owner[~own], n, pa.array(times[~own], pa.int32())),
-        }
-
-    def groups(self, a, b, a_ends, b_ends, group_ends, n_a, n_b) -> list[str]:
-        """Each text's groups, written as ``a1,a2|b1;a3|b2,b3``."""
+        self.groups += self.write(a, b, a_ends, b_ends, ends[shared], n_a + n_b)
+        self.sizes = np.concatenate([self.sizes, np.stack([n_a, n_b, np.bincount(row[shared], minlength=n)], 1)])
+        self.starts = np.append(self.starts, len(self.links) + np.searchsorted(row, np.arange(1, n + 1)))
+        self.links = np.append(self.links, a[at_a] * self.size + b[at_b])
+        self.number.update(zip(words, range(len(self.number), len(self.number) + n)))
+
+    def write(self, a, b, a_ends, b_ends, group_ends, sizes) -> list[str]:
+        """Each word's groups, written as ``a1,a2|b1;a3|b2,b3``."""
         a_group, b_group = np.searchsorted(group_ends, a_ends), np.searchsorted(group_ends, b_ends)
         codes = np.empty(len(a) + len(b), np.int64)
         # The A-ids of a group come after all earlier groups, its B-ids after its A-ids.
@@ -151,9 +165,41 @@ class Aligner:
         codes[np.arange(len(a)) + before[a_group]] = a + self.size * (group_ends[a_group] == a_ends)
         before = np.searchsorted(a_ends, group_ends, "right")
         codes[np.arange(len(b)) + before[b_group]] = b + 2 * self.size * (group_ends[b_group] == b_ends)
-        cuts = np.append(0, np.cumsum(n_a + n_b))
+        cuts = np.append(0, np.cumsum(sizes))
         return ["".join(map(self.written.__getitem__, codes[s:e].tolist()))[:-1] for s, e in zip(cuts, cuts[1:])]
 
+    def align(self, texts: list[str | None]) -> dict[str, pa.Array]:
+        words = [CUT.split(t) if t else [] for t in texts]
+        if len(self.number) > WORDS_HELD:
+            self.forget()
+        new = list({w: None for own in words for w in own if w not in self.number})
+        for at in range(0, len(new), WORDS_LEARNED):
+            self.learn(new[at:at + WORDS_LEARNED])
+        numbers = [list(map(self.number.__getitem__, own)) for own in words]
+        # A word that doesn't come back byte by byte has no tokens, and then its text has none.
+        numbers = [own if all(map(self.groups.__getitem__, own)) else [] for own in numbers]
+        n, known = len(texts), max(len(self.number), 1)
+        row = np.repeat(np.arange(n), [len(own) for own in numbers])
+        word = np.fromiter((i for own in numbers for i in own), np.int64, len(row))
+        sizes = [np.bincount(row, self.sizes[word, side], n).astype(np.int64) for side in range(3)]
+        # Different words of each text, how often they occur, and then their links.
+        places, times = np.unique(row * known + word, return_counts=True)
+        row, word = places // known, places % known
+        lengths = self.starts[word + 1] - self.starts[word]
+        each = np.arange(lengths.sum()) - np.repeat(np.cumsum(lengths) - lengths, lengths) + np.repeat(self.starts[word], lengths)
+        pairs, at = np.unique(np.repeat(row, lengths) * self.size**2 + self.links[each], return_inverse=True)
+        times = np.bincount(at, np.repeat(times, lengths), len(pairs)).astype(np.int64)
+        owner, first, second = pairs // self.size**2, pairs // self.size % self.size, pairs % self.size
+        own = self.v.same[first] == second
+        return {
+            "n_a": pa.array(sizes[0]), "n_b": pa.array(sizes[1]), "n_groups": pa.array(sizes[2]),
+            "groups": pa.array([";".join(map(self.groups.__getitem__, own)) for own in numbers], pa.string()),
+            "same": _lists(owner[own], n, pa.array(first[own], pa.int32())),
+            "same_times": _lists(owner[own], n, pa.array(times[own], pa.int32())),
+            "pairs": _lists(owner[~own], n, pa.array((first * self.size + second)[~own])),
+            "pair_times": _lists(owner[~own], n, pa.array(times[~own], pa.int32())),
+        }
+
 
 ALIGNED = ("n_a bigint, n_b bigint, n_groups bigint, groups string, same array<int>, same_times array<int>, "
            "pairs array<bigint>, pair_times array<int>")
