@@ -28,8 +28,10 @@ from inkwell.llm.common import saved, text_bytes
 RUN = re.compile("[A-Za-zÀ-ÿ]+")
 # Words that may wait at one initial state before it is divided.
 STATE_WORDS = 5000
+# Different words that a task counts before it hands them on.
+WORDS_HELD = 100_000
 # States and remembered comparisons that a task holds before it starts afresh.
-HELD = 500_000
+STATES_HELD = 300_000
 
 
 def word_counts(docs: DataFrame, text_col: str = "text", least_length: int = 5, least_count: int = 3) -> DataFrame:
@@ -40,7 +42,7 @@ def word_counts(docs: DataFrame, text_col: str = "text", least_length: int = 5,
         for batch in batches:
             for text in batch["text"]:
                 n.update(w for w in RUN.findall(text.lower().decode()) if len(w) >= least_length)
-                if len(n) > HELD:
+                if len(n) > WORDS_HELD:
                     yield pd.DataFrame(n.items(), columns=["word", "n"])
                     n.clear()
         yield pd.DataFrame(n.items(), columns=["word", "n"])
@@ -147,7 +149,7 @@ def near_words(words: DataFrame, state_words: int = STATE_WORDS) -> DataFrame:
             last = batch["state"] == batch["state"].iloc[-1]
             left = batch[last]
             yield pairs(acceptor, batch[~last])
-            if len(acceptor.arcs) + len(acceptor.common) > HELD:
+            if len(acceptor.arcs) + len(acceptor.common) > STATES_HELD:
                 acceptor = Acceptor()
         if left is not None:
             yield pairs(acceptor, left)
