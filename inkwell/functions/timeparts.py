@@ -20,3 +20,15 @@ def epoch_ms_to_timestamp(ms: str | Column) -> Column:
     """The timestamp; null for values outside the years 1 to 9999, which no date can show."""
     c = F.col(ms) if isinstance(ms, str) else ms
     return F.when(c.between(-62135596800000, 253402300799999), F.timestamp_millis(c))
+
+
+def utc_day(ms: str | Column) -> Column:
+    """The UTC date, whatever the session's time zone; null for values outside the years 1 to 9999."""
+    c = F.col(ms) if isinstance(ms, str) else ms
+    days = F.floor(c / F.lit(86_400_000)).cast("int")
+    return F.when(c.between(-62135596800000, 253402300799999), F.date_add(F.lit("1970-01-01").cast("date"), days))
+
+
+def utc_month(ms: str | Column) -> Column:
+    """First day of the UTC month."""
+    return F.trunc(utc_day(ms), "month")

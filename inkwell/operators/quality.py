@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from inkwell.functions.text import is_blank, tokenize
-from inkwell.functions.timeparts import epoch_ms_in_range, epoch_ms_to_timestamp
+from inkwell.functions.timeparts import epoch_ms_in_range, epoch_ms_to_timestamp, utc_month
 
 ARTICLE_COLUMNS = ("source_file", "title", "url", "timestamp", "content", "scraped_at")
 
@@ -120,6 +120,10 @@ def _batch_buckets(spark, path: str, batch_id: int) -> list[int]:
     return [r.url_bucket for r in rows]
 
 
+def _note_buckets(spark, path: str, batch_id: int, buckets: list[int]) -> None:
+    spark.createDataFrame([(b,) for b in buckets], "url_bucket int").write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+
+
 def merge_article_versions(articles: DataFrame, table_root: str, batch_id: int,
                            url_buckets: int = 64) -> DataFrame:
     """Merge a batch of article rows into the stored current-articles table.
@@ -131,11 +135,16 @@ def merge_article_versions(articles: DataFrame, table_root: str, batch_id: int,
     touched before, is rebuilt in ``<root>/current`` (one row per url, see
     :func:`latest_article_versions`).  Rows are gathered by bucket before they
     are written, so a bucket has few files.
+
+    The buckets touched before are noted in ``<root>/pending`` first, so a merge
+    that was stopped at any point is completed by running it again.
     """
     spark = articles.sparkSession
     n = _bucket_count(spark, table_root, url_buckets)
     bucket = F.pmod(F.xxhash64("url"), F.lit(n)).cast("int")
-    before = _batch_buckets(spark, _versions_path(table_root), batch_id)
+    pending = f"{table_root.rstrip('/')}/pending"
+    before = sorted({*_batch_buckets(spark, _versions_path(table_root), batch_id), *_batch_buckets(spark, pending, batch_id)})
+    _note_buckets(spark, pending, batch_id, before)
     distinct = (articles.where(F.col("url").isNotNull())
                 .groupBy(bucket.alias("url_bucket"), *ARTICLE_COLUMNS).agg(F.count("*").alias("n")))
     (distinct.hint("rebalance", F.col("url_bucket")).write.mode("overwrite")
@@ -149,6 +158,7 @@ def merge_article_versions(articles: DataFrame, table_root: str, batch_id: int,
     (rebuilt.unionByName(marks, allowMissingColumns=True).hint("rebalance", F.col("url_bucket"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("url_bucket").parquet(_current_path(table_root)))
+    _note_buckets(spark, pending, batch_id, [])
     return spark.read.parquet(_current_path(table_root)).where(F.col("url").isNotNull()).drop("url_bucket")
 
 
@@ -184,7 +194,7 @@ def corpus_profile(articles: DataFrame, manifest: DataFrame) -> DataFrame:
 
 def publication_month(ts_col: str = "timestamp"):
     """First day of the UTC month of an epoch-millisecond column."""
-    return F.trunc(F.to_date(epoch_ms_to_timestamp(ts_col)), "month")
+    return utc_month(ts_col)
 
 
 def articles_per_month(articles: DataFrame) -> DataFrame:
