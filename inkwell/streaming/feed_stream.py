@@ -17,11 +17,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from inkwell.functions.text import outlet_from_file
-from inkwell.functions.timeparts import epoch_ms_to_timestamp
+from inkwell.functions.timeparts import utc_day
 from inkwell.operators.keywords import keyword_entry_counts
 from inkwell.sources.feed import parse_feed_lines
 
 FEED_SCHEMA = "source_file string, line string, received_at timestamp"
+# Declared, so that an outlet named 007 stays a string.
+STREAM_SCHEMA = ("source_file string, received_at timestamp, title string, url string, timestamp bigint, content string, "
+                 "outlet string")
 STREAM_COLUMNS = ("outlet", "source_file", "received_at", "title", "url", "timestamp", "content")
 
 
@@ -78,7 +81,7 @@ def streaming_ingest(spark: SparkSession, landing_dir: str, store_dir: str, quar
 
 def read_stream_store(spark: SparkSession, store_dir: str) -> DataFrame:
     """The rows committed by :func:`streaming_ingest` (uncommitted files are ignored)."""
-    return spark.read.parquet(store_dir).select(*STREAM_COLUMNS)
+    return spark.read.schema(STREAM_SCHEMA).parquet(store_dir).select(*STREAM_COLUMNS)
 
 
 def _overwrite_table(path: str):
@@ -119,7 +122,7 @@ def daily_articles_stream(spark: SparkSession, landing_dir: str, result_dir: str
     """Good lines per outlet and UTC publication day, late lines included."""
     good = (parsed_stream(spark, landing_dir, files_per_batch)
             .where(F.col("reason").isNull() & F.col("timestamp").isNotNull()))
-    daily = (good.groupBy("outlet", F.to_date(epoch_ms_to_timestamp("timestamp")).alias("day"))
+    daily = (good.groupBy("outlet", utc_day("timestamp").alias("day"))
              .agg(F.count("*").alias("articles"), F.max("received_at").alias("last_received")))
     writer = (daily.writeStream.outputMode("complete")
               .option("checkpointLocation", checkpoint_dir)
@@ -142,7 +145,7 @@ def watermarked_daily_articles_stream(spark: SparkSession, landing_dir: str, res
     good = (parsed_stream(spark, landing_dir, files_per_batch)
             .where(F.col("reason").isNull() & F.col("timestamp").isNotNull())
             .withWatermark("received_at", delay))
-    daily = (good.groupBy("outlet", F.to_date(epoch_ms_to_timestamp("timestamp")).alias("day"),
+    daily = (good.groupBy("outlet", utc_day("timestamp").alias("day"),
                           F.window("received_at", "1 day").alias("received"))
              .agg(F.count("*").alias("articles"), F.max("received_at").alias("last_received")))
 
