@@ -8,8 +8,12 @@ DataFrame aggregations over the scored rows.
 
 from __future__ import annotations
 
+import math
+import warnings
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import IDF, HashingTF, IDFModel
 from pyspark.ml.functions import vector_to_array
@@ -36,6 +40,10 @@ class CohortError(ValueError):
     """A cohort cannot be used to train a classifier."""
 
 
+class ConvergenceWarning(UserWarning):
+    """A fit that should reach the optimum used up its iterations before."""
+
+
 @dataclass
 class TrainedClassifier:
     """Fitted IDF weights and classifier, with the cohort's scored rows."""
@@ -53,6 +61,15 @@ def logistic_regression(max_iter: int = CONVERGED_MAX_ITER, tol: float = CONVERG
                               standardization=True, fitIntercept=True, threshold=0.5)
 
 
+def fit_model(train: DataFrame, max_iter: int = CONVERGED_MAX_ITER, tol: float = CONVERGED_TOL,
+              reg_param: float = REG_PARAM) -> LogisticRegressionModel:
+    """Fit ``features`` and ``label``; warns if a fit to the optimum stops at its iteration limit."""
+    model = logistic_regression(max_iter, tol, reg_param).fit(train)
+    if tol <= CONVERGED_TOL and model.summary.totalIterations >= max_iter:
+        warnings.warn(f"the classifier did not converge in {max_iter} iterations", ConvergenceWarning, stacklevel=2)
+    return model
+
+
 def require_both_classes(train: DataFrame) -> None:
     labels = train.select("label").distinct().limit(3).collect()
     found = sorted(r.label for r in labels)
@@ -113,7 +130,7 @@ def train_classifier(cohort: DataFrame, key: str = "url", seed: int = 100, share
     featurized = idf.transform(split).drop("raw_features")
     train = featurized.where(F.col("split") == TRAIN)
     require_both_classes(train)
-    model = logistic_regression(max_iter, tol, reg_param).fit(train)
+    model = fit_model(train, max_iter, tol, reg_param)
     return TrainedClassifier(idf, model, _scored(model, featurized))
 
 
@@ -152,3 +169,87 @@ def coefficients(model: LogisticRegressionModel, spark) -> DataFrame:
     rows = [(int(i), float(c)) for i, c in enumerate(coef) if c != 0.0]
     rows.append((None, float(model.intercept)))
     return spark.createDataFrame(rows, "bucket int, coefficient double")
+
+
+def text_classifier(trained: TrainedClassifier, num_buckets: int = NUM_BUCKETS) -> PipelineModel:
+    """The classifier with its own bucket weights, from ``tokens`` on, in a form that can be saved and loaded."""
+    hashing = HashingTF(inputCol="tokens", outputCol="raw_features", numFeatures=num_buckets)
+    return PipelineModel(stages=[hashing, trained.features, trained.model])
+
+
+def with_probability(df: DataFrame, classifier: PipelineModel, out: str, content_col: str = "content") -> DataFrame:
+    """Add the probability of label 1 by a :func:`text_classifier`; null and blank texts are scored without tokens."""
+    scored = classifier.transform(df.withColumn("tokens", tokenize(content_col)))
+    return (scored.withColumn(out, vector_to_array("probability")[1])
+            .drop("tokens", "raw_features", "features", "rawPrediction", "probability", "prediction"))
+
+
+@dataclass
+class TunedClassifier:
+    """``report`` has a row per penalty; ``features`` and ``model`` are fitted on all rows with the chosen one."""
+
+    report: DataFrame
+    penalty: float
+    features: IDFModel
+    model: LogisticRegressionModel
+
+
+def tune_penalty(rows: DataFrame, held: DataFrame, fold_col: str, penalties=(0.03, 0.1, 0.3, 1.0, 3.0),
+                 min_doc_freq: int = MIN_DOC_FREQ, parallelism: int = 4) -> TunedClassifier:
+    """Choose the penalty that does best on folds which the model hasn't seen.
+
+    ``rows`` and ``held`` hold hashed term counts and ``label``.  Every fold is
+    scored by models of all other folds; folds that leave a single class to
+    fit are skipped.  ``held`` only measures the result: it never takes part in
+    the choice.  Equal accuracies go to the greater penalty.
+    """
+
+    def right_answers(train: DataFrame, test: DataFrame) -> tuple[int, list[int], IDFModel, list[LogisticRegressionModel]]:
+        idf = _fit_idf(train, min_doc_freq)
+        features = idf.transform(train).select("features", "label").persist()
+        try:
+            models = [fit_model(features, reg_param=p) for p in penalties]
+        finally:
+            features.unpersist()
+        scored = idf.transform(test).select("features", "label")
+        for i, model in enumerate(models):
+            scored = model.transform(scored).withColumnRenamed("prediction", f"prediction_{i}").drop("rawPrediction", "probability")
+        n, *right = scored.agg(F.count("*"), *[F.count_if(F.col(f"prediction_{i}") == F.col("label")) for i in range(len(models))]).first()
+        return n, right, idf, models
+
+    # One row per fold and label: the outlets' places in a manifest.
+    sizes = rows.groupBy(fold_col, "label").count().collect()
+    folds = [f for f in sorted({r[fold_col] for r in sizes}) if len({r.label for r in sizes if r[fold_col] != f}) == 2]
+    if not folds:
+        raise CohortError("no fold leaves both labels to fit on")
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        final = pool.submit(right_answers, rows, held)
+        found = list(pool.map(lambda f: right_answers(rows.where(F.col(fold_col) != f), rows.where(F.col(fold_col) == f)), folds))
+        n_held, held_right, idf, models = final.result()
+    n = sum(size for size, *_ in found)
+    right = [sum(r[i] for _, r, *_ in found) for i in range(len(penalties))]
+    best = max(range(len(penalties)), key=lambda i: (right[i], penalties[i]))
+    report = [(float(p), len(folds), n, right[i] / n, held_right[i] / n_held if n_held else None, i == best) for i, p in enumerate(penalties)]
+    table = rows.sparkSession.createDataFrame(
+        report, "penalty double, folds int, rows bigint, accuracy double, held_out_accuracy double, chosen boolean")
+    return TunedClassifier(table, penalties[best], idf, models[best])
+
+
+def with_naive_bayes(rows: DataFrame, train: DataFrame, out: str, num_buckets: int = NUM_BUCKETS):
+    """Add the prediction (0.0 or 1.0) of a naive Bayes model of ``train``, with one added to each bucket's count.
+
+    Both hold ``tf`` (buckets and counts) and ``label``.  Ties give 0.0.
+    """
+    priors = {r.label: r["count"] for r in train.groupBy("label").count().collect()}
+    counts = {label: [0.0] * num_buckets for label in (0.0, 1.0)}
+    each = train.select("label", F.inline(F.arrays_zip(F.col("tf.buckets").alias("bucket"), F.col("tf.counts").alias("n"))))
+    for r in each.groupBy("label", "bucket").agg(F.sum("n").alias("n")).collect():
+        counts[r.label][r.bucket] = r.n
+
+    def score(label: float):
+        total = math.log(sum(counts[label]) + num_buckets)
+        chances = F.lit([math.log(n + 1) - total for n in counts[label]])
+        used = F.zip_with("tf.buckets", "tf.counts", lambda b, n: n * F.element_at(chances, b + 1))
+        return F.aggregate(used, F.lit(math.log(priors[label] / sum(priors.values()))), lambda a, x: a + x)
+
+    return rows.withColumn(out, (score(1.0) > score(0.0)).cast("double"))

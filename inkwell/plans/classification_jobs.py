@@ -27,7 +27,7 @@ from inkwell.operators.classify import (
     train_classifier,
 )
 from inkwell.operators.cohorts import HELD_OUT, TEST, TRAIN, stance_cohorts, topic_cohort, union_corpora
-from inkwell.operators.features import token_buckets
+from inkwell.operators.features import token_buckets, with_hashed_counts
 from inkwell.operators.quality import publication_month
 from inkwell.operators.tokens import top_k_per_group
 from inkwell.plans import common
@@ -42,11 +42,12 @@ from inkwell.sources.manifest import (
 _COLUMNS = ["url", "content"]
 
 
-def _cohorts(spark: SparkSession, tables_dir: str, camps=STANCE_CAMPS, extra_columns=()):
+def _cohorts(spark: SparkSession, tables_dir: str, camps=STANCE_CAMPS, extra_columns=(), counts: bool = False):
     """Hashed rows of the manifest outlets of ``camps``, and the stance cohorts built from them.
 
     Text is tokenised and hashed once and checkpointed; every fit and score
-    below reads the checkpointed term counts.
+    below reads the checkpointed term counts.  With ``counts`` they are also
+    kept as columns (``tf``).
     """
     m = common.manifest(spark, tables_dir)
     # Manifest checks come first: they are cheap, and the hashing pass is not.
@@ -54,7 +55,7 @@ def _cohorts(spark: SparkSession, tables_dir: str, camps=STANCE_CAMPS, extra_col
     require_holdout_ready(m)
     listed = m.where(F.col("camp").isin(*camps)).select("outlet")
     arts = common.articles(spark, tables_dir, [*_COLUMNS, *extra_columns]).join(listed, "outlet")
-    hashed = hashed_checkpoint(arts)
+    hashed = hashed_checkpoint(with_hashed_counts(arts) if counts else arts)
     main, held = stance_cohorts(hashed, m, check=False)
     return hashed, m, main, held
 
@@ -218,6 +219,40 @@ def leave_one_outlet_out(spark: SparkSession, tables_dir: str, parallelism: int
     return union_corpora(parts)
 
 
+def tune_penalty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy of each penalty on outlets that the stance classifier never saw, and the one chosen by it.
+
+    The outlets at one position of both camps are left out together.
+    """
+    return tuned_stance_classifier(spark, tables_dir).report
+
+
+def tuned_stance_classifier(spark: SparkSession, tables_dir: str) -> classify.TunedClassifier:
+    """The stance classifier with the penalty that :func:`tune_penalty` reports as chosen."""
+    _, m, main, held = _cohorts(spark, tables_dir)
+    return classify.tune_penalty(main.join(m.select("outlet", "position"), "outlet"), held, "position")
+
+
+def compare_classifiers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy of a majority guess, naive Bayes and the stance classifier on the same splits."""
+    _, _, main, held = _cohorts(spark, tables_dir, counts=True)
+    trained = train_classifier(main)
+    columns = ["split", "label", "tf", F.col("prediction").alias("logistic")]
+    rows = union_corpora([trained.scored.select(*columns), _held_scored(trained, held).select(*columns)])
+    train = trained.scored.where(F.col("split") == TRAIN)
+    majority = train.groupBy("label").count().orderBy(F.desc("count"), "label").first().label
+    rows = classify.with_naive_bayes(rows, train, "naive_bayes").withColumn("majority", F.lit(majority))
+    each = F.array(*[F.struct(F.lit(name).alias("model"), F.col(name).alias("prediction")) for name in ("majority", "naive_bayes", "logistic")])
+    return accuracy_by(rows.select("split", "label", F.inline(each)), "model", "split").select("model", "split", "rows", "accuracy")
+
+
+def save_classifiers(spark: SparkSession, tables_dir: str, folder: str) -> None:
+    """Train the stance and the topic classifier and save each with its own bucket weights, replacing earlier ones."""
+    hashed, m, main, _ = _cohorts(spark, tables_dir, (*STANCE_CAMPS, NEUTRAL_CAMP))
+    for task, cohort in (("stance", main), ("topic", topic_cohort(hashed, m, check=False))):
+        classify.text_classifier(train_classifier(cohort)).write().overwrite().save(f"{folder}/{task}")
+
+
 def outlet_stance_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean stance probability per stance outlet and publication month.
 

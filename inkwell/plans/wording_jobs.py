@@ -1,16 +1,22 @@
-"""Wording jobs: collocates of keywords, phrases of camps, terms of months, edits of articles."""
+"""Wording jobs: collocates of keywords, phrases of camps, terms of months, edits of articles, matched coverage."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from inkwell.operators import edits, wording
+from inkwell.functions.text import outlet_from_file
+from inkwell.functions.timeparts import epoch_ms_in_range
+from inkwell.operators import edits, matching, quality, wording
 from inkwell.operators.cohorts import load_corpus
 from inkwell.plans import common
+from inkwell.plans.corpus_jobs import LATEST_ARTICLE_VERSIONS_SQL
 from inkwell.plans.reference_sql import TAGGED_ARTICLES_CTE as _T
-from inkwell.plans.reference_sql import keyword_cte
+from inkwell.plans.reference_sql import hashed_ctes, keyword_cte
 from inkwell.sources.manifest import STANCE_CAMPS
+from inkwell.sources.tables import read_table
+
+DAY_MS = 86_400_000
 
 
 def keyword_collocates(spark: SparkSession, tables_dir: str, list_name: str = "hedging") -> DataFrame:
@@ -35,6 +41,16 @@ def article_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return edits.article_edits(common.articles(spark, tables_dir, ["url", "content", "scraped_at"]))
 
 
+def matched_coverage(spark: SparkSession, tables_dir: str, days: int = 3) -> DataFrame:
+    """Each camp a article with the most similar camp b article published at most ``days`` before or after it."""
+    current = quality.latest_article_versions(read_table(spark, tables_dir, "articles")).where(epoch_ms_in_range("timestamp"))
+    listed = common.manifest(spark, tables_dir).where(F.col("camp").isin(*STANCE_CAMPS))
+    articles = load_corpus(current.withColumn("outlet", outlet_from_file("source_file")), listed)
+    vectors = matching.tfidf_vectors(articles.select("url", "camp", F.col("timestamp").alias("time"), "content"))
+    a, b = (vectors.where(F.col("camp") == camp).select("key", "time", "vector") for camp in STANCE_CAMPS)
+    return matching.most_similar(a, b, days * DAY_MS).select(F.col("key").alias("url_a"), F.col("partner").alias("url_b"), "similarity")
+
+
 # Reference SQL (DuckDB) for the wording jobs.
 
 KEYWORD_COLLOCATES_SQL = f"""WITH {_T}, {keyword_cte('hedging')},
@@ -93,3 +109,14 @@ s AS (SELECT source_file, url, version, list(token ORDER BY token) FILTER (WHERE
 SELECT source_file, url, version::INTEGER AS version, previous_scraped_at, scraped_at,
        coalesce(added, []::VARCHAR[]) AS added, coalesce(removed, []::VARCHAR[]) AS removed
 FROM v LEFT JOIN s USING (source_file, url, version) WHERE version > 1"""
+
+MATCHED_COVERAGE_SQL = f"""WITH current AS ({LATEST_ARTICLE_VERSIONS_SQL}), {_T.replace("FROM articles", "FROM current")},
+cohort AS (SELECT * FROM tagged JOIN outlets USING (outlet)
+           WHERE camp IN ('a', 'b') AND timestamp BETWEEN 946684800000 AND 1893456000000), {hashed_ctes("cohort")},
+v AS (SELECT rid, bucket, count * weight AS value FROM tf JOIN weights USING (bucket) WHERE count * weight <> 0),
+n AS (SELECT rid, url, camp, timestamp, sqrt(sum(value * value)) AS norm FROM v JOIN rows_ USING (rid) GROUP BY ALL),
+p AS (SELECT a.url AS url_a, b.url AS url_b, sum(x.value * y.value) / (a.norm * b.norm) AS similarity
+      FROM n a JOIN n b ON a.camp = 'a' AND b.camp = 'b' AND abs(a.timestamp - b.timestamp) <= 259200000
+      JOIN v x ON x.rid = a.rid JOIN v y ON y.rid = b.rid AND y.bucket = x.bucket GROUP BY a.url, b.url, a.norm, b.norm),
+t AS (SELECT *, max(similarity) OVER (PARTITION BY url_a) AS best FROM p WHERE similarity > 0)
+SELECT url_a, min(url_b) AS url_b, arg_min(similarity, url_b) AS similarity FROM t WHERE similarity >= best - 1e-9 GROUP BY url_a"""

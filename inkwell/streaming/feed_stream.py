@@ -12,14 +12,17 @@ which suits scheduled runs; pass ``continuous=True`` to keep it running.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from inkwell.functions.text import outlet_from_file
 from inkwell.functions.timeparts import utc_day
+from inkwell.operators.classify import with_probability
 from inkwell.operators.keywords import keyword_entry_counts
 from inkwell.sources.feed import parse_feed_lines
+from inkwell.sources.manifest import STANCE_CAMPS
 
 FEED_SCHEMA = "source_file string, line string, received_at timestamp"
 # Declared, so that an outlet named 007 stays a string.
@@ -70,15 +73,51 @@ def streaming_ingest(spark: SparkSession, landing_dir: str, store_dir: str, quar
             .writeStream.format("parquet").partitionBy("outlet")
             .option("checkpointLocation", f"{checkpoint_dir}/store")
             .option("path", store_dir).outputMode("append"))
-    bad = (parsed.where(F.col("reason").isNotNull())
-           .select("source_file", "received_at", "reason", "line")
-           .writeStream.format("json")
-           .option("checkpointLocation", f"{checkpoint_dir}/quarantine")
-           .option("path", quarantine_dir).outputMode("append"))
+    bad = _quarantine(parsed, quarantine_dir, checkpoint_dir)
     return _finish([_run(good, continuous, trigger_interval), _run(bad, continuous, trigger_interval)],
                    continuous)
 
 
+def _quarantine(parsed: DataFrame, quarantine_dir: str, checkpoint_dir: str):
+    """A writer of the rejected lines and why they were rejected."""
+    return (parsed.where(F.col("reason").isNotNull())
+            .select("source_file", "received_at", "reason", "line")
+            .writeStream.format("json")
+            .option("checkpointLocation", f"{checkpoint_dir}/quarantine")
+            .option("path", quarantine_dir).outputMode("append"))
+
+
+LABELLED_SCHEMA = ("source_file string, received_at timestamp, url string, topic_probability double, stance_probability double, "
+                   "prediction string")
+
+
+def label_arriving_articles(spark: SparkSession, landing_dir: str, models_dir: str, store_dir: str, quarantine_dir: str,
+                            checkpoint_dir: str, continuous: bool = False, trigger_interval: str = "1 minute",
+                            files_per_batch: int | None = None):
+    """Label each good feed line as neutral, or as leaning to camp a or b, with classifiers that were trained before.
+
+    ``models_dir`` holds the classifiers ``topic`` and ``stance``; nothing is
+    fitted on the feed, so a line's label doesn't depend on other lines.  Bad
+    lines go to quarantine.  A restart neither loses nor repeats rows.  Read
+    the result with :func:`labelled_articles`.
+    """
+    parsed = parsed_stream(spark, landing_dir, files_per_batch)
+    scored = parsed.where(F.col("reason").isNull()).select("source_file", "received_at", "url", "content")
+    for task in ("topic", "stance"):
+        scored = with_probability(scored, PipelineModel.load(f"{models_dir}/{task}"), f"{task}_probability")
+    prediction = (F.when(F.col("topic_probability") <= 0.5, "neutral").when(F.col("stance_probability") > 0.5, STANCE_CAMPS[1])
+                  .otherwise(STANCE_CAMPS[0]))
+    good = (scored.drop("content").withColumn("prediction", prediction).writeStream.format("parquet")
+            .option("checkpointLocation", f"{checkpoint_dir}/labels").option("path", store_dir).outputMode("append"))
+    bad = _quarantine(parsed, quarantine_dir, checkpoint_dir)
+    return _finish([_run(good, continuous, trigger_interval), _run(bad, continuous, trigger_interval)], continuous)
+
+
+def labelled_articles(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The rows committed by :func:`label_arriving_articles`."""
+    return spark.read.schema(LABELLED_SCHEMA).parquet(store_dir)
+
+
 def read_stream_store(spark: SparkSession, store_dir: str) -> DataFrame:
     """The rows committed by :func:`streaming_ingest` (uncommitted files are ignored)."""
     return spark.read.schema(STREAM_SCHEMA).parquet(store_dir).select(*STREAM_COLUMNS)
