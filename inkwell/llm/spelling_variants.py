@@ -15,40 +15,29 @@ known; then only the alphabet's size bounds how many can wait.
 from __future__ import annotations
 
 import os
-import re
-from collections import Counter
+import string
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inkwell.llm.common import saved, text_bytes
+from inkwell.llm.common import saved
 
-RUN = re.compile("[A-Za-zÀ-ÿ]+")
+RUN = "[A-Za-zÀ-ÿ]+"
 # Words that may wait at one initial state before it is divided.
 STATE_WORDS = 5000
-# Different words that a task counts before it hands them on.
-WORDS_HELD = 100_000
 # States and remembered comparisons that a task holds before it starts afresh.
 STATES_HELD = 300_000
 
 
 def word_counts(docs: DataFrame, text_col: str = "text", least_length: int = 5, least_count: int = 3) -> DataFrame:
     """(word, n) of the words with enough letters and occurrences; only A-Z are lower-cased, null texts have none."""
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        n: Counter[str] = Counter()
-        for batch in batches:
-            for text in batch["text"]:
-                n.update(w for w in RUN.findall(text.lower().decode()) if len(w) >= least_length)
-                if len(n) > WORDS_HELD:
-                    yield pd.DataFrame(n.items(), columns=["word", "n"])
-                    n.clear()
-        yield pd.DataFrame(n.items(), columns=["word", "n"])
-
-    found = docs.select(text_bytes(text_col).alias("text")).mapInPandas(count, "word string, n bigint")
-    return found.groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
+    runs = docs.select(F.explode(F.regexp_extract_all(text_col, F.lit(RUN), F.lit(0))).alias("run")).where(F.length("run") >= least_length)
+    # Lower-casing each different run is far cheaper than lower-casing the texts.
+    lower = F.translate("run", string.ascii_uppercase, string.ascii_lowercase)
+    return (runs.groupBy("run").agg(F.count("*").alias("n")).groupBy(lower.alias("word")).agg(F.sum("n").alias("n"))
+            .where(F.col("n") >= least_count))
 
 
 class Acceptor:
