@@ -25,8 +25,10 @@ from pyspark.sql import functions as F
 
 from inkwell.llm.common import saved
 
-PIVOTS = 64
+PIVOTS = 32
 BLOCK_ROWS = 16_384
+# Single precision gives exact products of whole numbers if both squared lengths are below this.
+EXACT = 2**24
 
 
 def sound(vector_col: str) -> Column:
@@ -70,6 +72,7 @@ class Block:
     def __post_init__(self):
         self.square = (self.vectors**2).sum(1)
         self.farthest = float(self.table.max())
+        self.short = self.vectors.astype(np.float32) if self.square.max() < EXACT else None
 
     def best(self, own_id, query: np.ndarray, far: np.ndarray, least: float, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and products of the ``k`` best rows whose product is at least ``least``, ties to the smaller id."""
@@ -78,19 +81,22 @@ class Block:
             np.subtract(line, distance, out=step)
             np.maximum(apart, np.abs(step, out=step), out=apart)
         bound = highest_product(query @ query, self.square, apart.astype(float), self.farthest + float(far.max()))
-        rows = np.flatnonzero((bound >= least) & (self.ids != own_id))
-        rows = rows[np.argsort(-bound[rows], kind="stable")]
-        chosen, products, at, size = rows[:0], np.zeros(0), 0, 256
-        while at < len(rows) and bound[rows[at]] >= least:
-            next_ = rows[at:at + size]
-            chosen, products = np.append(chosen, next_), np.append(products, self.vectors[next_] @ query)
+        left = np.flatnonzero((bound >= least) & (self.ids != own_id))
+        vectors, query = (self.vectors, query) if self.short is None or query @ query >= EXACT else (self.short, query.astype(np.float32))
+        chosen, products, size = left[:0], np.zeros(0), 256
+        while len(left):
+            # The next rows are those with the highest bounds.
+            order = np.argpartition(-bound[left], size) if len(left) > size else np.arange(len(left))
+            next_, left = left[order[:size]], left[order[size:]]
+            found = np.einsum("ij,j->i", vectors[next_], query)
+            able = found >= least
+            chosen, products = np.append(chosen, next_[able]), np.append(products, found[able])
             order = np.lexsort((chosen, -products))[:k]
             chosen, products = chosen[order], products[order]
             if len(chosen) == k:
-                least = max(least, products[-1])
-            at, size = at + size, 2 * size
-        kept = products >= least
-        return self.ids[chosen[kept]], products[kept]
+                least = products[-1]
+            left, size = left[bound[left] >= least], 8 * size
+        return self.ids[chosen], products
 
 
 def _matrix(column: pa.Array, length: int) -> np.ndarray:
