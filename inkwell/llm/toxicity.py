@@ -19,7 +19,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inkwell.llm.common import saved
+from inkwell.llm.common import saved, sieve
 
 WORD = re.compile(r"[^\W\d_]+")
 STEMS = range(3, 9)
@@ -155,7 +155,10 @@ def train(docs: DataFrame, labels: DataFrame, text_col: str = "text", id_col: st
     own = labels.where(F.col(label_col).isin(0, 1)).groupBy(F.col(id_col).alias("id")).agg(F.max(label_col).cast("int").alias("toxic"))
     n = own.count()
     place = F.pmod(F.xxhash64("id"), F.lit(1_000_000))
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).join(own, "id")
+    labelled = sieve(own, "id")
+    # Only labelled texts move, and they move in the same way at every size.
+    rows = (docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text")).where(labelled("id"))
+            .join(own.hint("merge"), "id"))
     lexicon = mine_lexicon(rows.select("text", "toxic"), lexicon_size)
     rows = rows.where(place < int(1_000_000 * min(1.0, max_rows / max(n, 1))))
 
