@@ -5,7 +5,9 @@ The token budget starts at the root.  Each node shares its budget among its
 children by weight; a child that can't use its share leaves the rest to its
 siblings, and only what a whole family can't use passes to the parent's
 siblings.  A leaf then gives whole epochs of its documents plus a prefix, by
-tokens, of one more epoch in an order that the seed fixes.
+tokens, of one more epoch in an order that the seed fixes.  Documents can't be
+divided, so a prefix may end before or after the document that crosses its
+budget: siblings make up for what is left, and then their ancestors' siblings.
 
 Only column expressions are used, and no step orders a whole leaf: documents
 are first totalled by ranges of their order, and only the range in which the
@@ -78,25 +80,50 @@ def budgets(supply: DataFrame, levels: list[str], weights: DataFrame, total: flo
 
 
 def cut_points(tokens: DataFrame, leaves: DataFrame, seed: int) -> DataFrame:
-    """Per leaf: the number of whole ``epochs`` and ``cut``, the first place beyond the prefix of the next epoch.
+    """Where each leaf's budget ends.
 
-    The prefix takes documents as long as their tokens fit the budget.
+    Per leaf: the number of whole ``epochs``, what the leaf still needs after
+    them (``need``), the ``place`` of the document in the next epoch that
+    crosses the budget, its tokens (``size``), and those ``before`` it.
     ``tokens`` has leaf, id and tokens of every document.
     """
     epochs = F.floor(F.col("budget") / F.col("tokens") + 1e-9).cast("int")
-    plan = leaves.select("leaf", epochs.alias("epochs"), (F.col("budget") - epochs * F.col("tokens") + 1e-6).alias("need"))
+    plan = leaves.select("leaf", epochs.alias("epochs"), F.greatest(F.col("budget") - epochs * F.col("tokens"), F.lit(0.0)).alias("need"))
     bits = RANGES.bit_length() - 1
     placed = (tokens.join(plan, "leaf").withColumn("place", _order(seed, F.col("epochs"), "id"))
               .withColumn("range", F.shiftright("place", 63 - bits)))
+    beyond = F.col("need") + 1e-6
     ranges = placed.groupBy("leaf", "need", "range").agg(F.sum("tokens").alias("sum"))
     so_far = F.sum("sum").over(Window.partitionBy("leaf").orderBy("range"))
     # The range in which the running total first exceeds the budget.
-    last = (ranges.withColumn("upto", so_far).where("upto > need").groupBy("leaf")
-            .agg(F.min(F.struct("range", (F.col("upto") - F.col("sum")).alias("before"))).alias("at")).select("leaf", "at.*"))
-    upto = F.col("before") + F.sum("tokens").over(Window.partitionBy("leaf").orderBy("place"))
-    cut = (placed.join(last, ["leaf", "range"]).withColumn("upto", upto).where("upto > need")
-           .groupBy("leaf").agg(F.min("place").alias("cut")))
-    return plan.join(cut, "leaf", "left").select("leaf", "epochs", F.coalesce("cut", F.lit(2**63 - 1)).alias("cut"))
+    last = (ranges.withColumn("upto", so_far).where(F.col("upto") > beyond).groupBy("leaf")
+            .agg(F.min(F.struct("range", (F.col("upto") - F.col("sum")).alias("start"))).alias("at")).select("leaf", "at.*"))
+    # Rows with one id share a place.
+    places = placed.join(last, ["leaf", "range"]).groupBy("leaf", "need", "start", "place").agg(F.sum("tokens").alias("size"))
+    upto = F.col("start") + F.sum("size").over(Window.partitionBy("leaf").orderBy("place"))
+    crossing = (places.withColumn("upto", upto).where(F.col("upto") > beyond).groupBy("leaf")
+                .agg(F.min(F.struct("place", "size", (F.col("upto") - F.col("size")).alias("before"))).alias("at")).select("leaf", "at.*"))
+    return plan.join(crossing, "leaf", "left")
+
+
+def round_off(cuts: DataFrame, depth: int) -> DataFrame:
+    """Add ``cut``, the first place beyond each leaf's prefix, to :func:`cut_points`.
+
+    Every prefix first ends before the document that crosses its budget.  The
+    leaves of a family then add theirs, the ones with most of it inside the
+    budget first, as long as that brings the family closer to its budget.  What
+    a family can't even out is evened out among all leaves of its parent.
+    """
+    # A leaf without a crossing document gives all that it has.
+    cuts = cuts.withColumn("added", F.col("place").isNull()).withColumn("left", F.when(F.col("added"), 0.0).otherwise(F.col("need") - F.col("before")))
+    for level in range(depth - 1, -1, -1):
+        family = Window.partitionBy(F.substring_index("leaf", "/", level) if level else F.lit(""))
+        size = F.when(~F.col("added"), F.col("size")).otherwise(0)
+        next_ = family.orderBy("added", F.desc(F.col("left") / F.col("size")), "leaf").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        fits = ~F.col("added") & (F.sum(size).over(next_) - F.col("size") / 2 <= F.sum("left").over(family))
+        cuts = (cuts.withColumn("fits", fits).withColumn("left", F.col("left") - F.when(F.col("fits"), F.col("size")).otherwise(0))
+                .withColumn("added", F.col("added") | F.col("fits")).drop("fits"))
+    return cuts.withColumn("cut", F.coalesce(F.col("place") + F.col("added").cast("bigint"), F.lit(2**63 - 1)))
 
 
 def mix(docs: DataFrame, weights: DataFrame, levels: list[str], total: float | None = None, max_epochs: int = 4,
@@ -120,7 +147,8 @@ def mix(docs: DataFrame, weights: DataFrame, levels: list[str], total: float | N
     if total is None:
         total = supply.agg(F.sum("tokens")).first()[0] or 0
     leaves = budgets(supply, named, weights, total, max_epochs)
-    cuts = saved(cut_points(counted.select("leaf", "id", "tokens"), leaves, seed), "cuts").select(
+    cuts = saved(cut_points(counted.select("leaf", "id", "tokens"), leaves, seed), "crossings")
+    cuts = saved(round_off(cuts, len(levels)), "cuts").select(
         F.col("leaf").alias("_leaf"), F.col("epochs").alias("_epochs"), F.col("cut").alias("_cut"))
     extra = (_order(seed, F.col("_epochs"), id_col) < F.col("_cut")).cast("int")
     rows = docs.drop("copies").where(F.col(text_col).rlike(r"[^ \t-\r]"))

@@ -136,10 +136,30 @@ def test_budget_goes_to_siblings_first(spark):
     tokens = {(r.lang, r.source): r.n for r in mixed.groupBy("lang", "source").agg(
         F.sum(F.col("copies") * mixing.word_count("text")).alias("n")).collect()}
     want = {("a", "x"): 20, ("a", "y"): 380, ("b", "z"): 200, (None, "w"): 200}
-    assert all(want[k] - 3 < tokens[k] <= want[k] for k in want), tokens
+    assert all(abs(want[k] - tokens[k]) < 3 for k in want), tokens
+    assert abs(sum(tokens.values()) - 800) <= 2
     assert mixing.mix(docs.limit(0), weights, ["lang", "source"]).count() == 0
 
 
+def test_documents_mix_to_their_budgets(spark, data_root):
+    """Every leaf is within one document of its budget, and the whole mix and each domain nearly meet theirs."""
+    docs = read_table(spark, os.path.join(data_root, "sf0.1"), "documents")
+    mixed = jobs.mix_sources(docs).select("domain", "lang", "source", "copies", mixing.word_count("text").alias("n"))
+    domain = F.when(F.col("n_chars") >= 10_000, "long").otherwise("short").alias("domain")
+    levels = ["domain", "lang", "source"]
+    supply = docs.select(domain, "lang", "source", mixing.word_count("text").alias("n")).where("n > 0").groupBy(*levels).agg(
+        F.sum("n").alias("tokens"), F.max("n").alias("longest"))
+    weights = [("short", 3.0), ("long", 1.0)] + [(f"{d}/{x}", w) for d in ("short", "long") for x, w in jobs.LANGUAGE_WEIGHTS.items()]
+    total = supply.agg(F.sum("tokens")).first()[0]
+    wanted = mixing.budgets(supply, levels, spark.createDataFrame(weights, "node string, weight double"), total, 4)
+    given = mixed.groupBy(mixing.node_path(levels).alias("leaf")).agg(F.sum(F.col("copies") * F.col("n")).alias("given"))
+    table = wanted.join(supply.select(mixing.node_path(levels).alias("leaf"), "longest"), "leaf").join(given, "leaf", "left").fillna(0).toPandas()
+    off = table["given"] - table["budget"]
+    assert (off.abs() <= table["longest"]).all()
+    families = off.groupby(table["leaf"].str.rsplit("/", n=1).str[0]).sum()
+    assert (families.abs() <= table["longest"].max()).all() and abs(off.sum()) <= table["longest"].max() / 2
+
+
 def test_vector_search_recall_and_ties(spark, sf001):
     rows = read_table(spark, sf001, "embeddings").select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
     size = len(rows.first().embedding)
