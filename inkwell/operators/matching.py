@@ -33,26 +33,33 @@ def document_weights(hashed: DataFrame, num_buckets: int = NUM_BUCKETS, min_doc_
     return weights
 
 
-@F.pandas_udf("struct<buckets:array<int>,values:array<double>,reach:array<double>>")
-def heaviest_first(buckets: pd.Series, values: pd.Series) -> pd.DataFrame:
+def heaviest_first(buckets: str, values: str) -> Column:
     """A vector at length 1 with its heaviest buckets first; ``reach`` is the length of what is left from each one on."""
-    out = []
-    for b, v in zip(buckets, values):
-        order = np.argsort(-v, kind="stable")
-        v = v[order] / max(np.sqrt(v @ v), 1e-300)
-        out.append((b[order], v, np.sqrt(np.cumsum((v * v)[::-1])[::-1])))
-    return pd.DataFrame(out, columns=["buckets", "values", "reach"])
 
+    @F.pandas_udf("struct<buckets:array<int>,values:array<double>,reach:array<double>>")
+    def ordered(buckets: pd.Series, values: pd.Series) -> pd.DataFrame:
+        out = []
+        for b, v in zip(buckets, values):
+            order = np.argsort(-v, kind="stable")
+            v = v[order] / max(np.sqrt(v @ v), 1e-300)
+            out.append((b[order], v, np.sqrt(np.cumsum((v * v)[::-1])[::-1])))
+        return pd.DataFrame(out, columns=["buckets", "values", "reach"])
 
-@F.pandas_udf("double")
-def product(a_buckets: pd.Series, a_values: pd.Series, b_buckets: pd.Series, b_values: pd.Series) -> pd.Series:
-    """Inner products of sparse vectors."""
+    return ordered(buckets, values)
 
-    def one(a: np.ndarray, v: np.ndarray, b: np.ndarray, w: np.ndarray) -> float:
-        _, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-        return float(v[i] @ w[j])
 
-    return pd.Series([one(*row) for row in zip(a_buckets, a_values, b_buckets, b_values)], dtype=float)
+def product(a: str, b: str) -> Column:
+    """Inner product of two vectors from :func:`heaviest_first`."""
+
+    @F.pandas_udf("double")
+    def multiplied(a_buckets: pd.Series, a_values: pd.Series, b_buckets: pd.Series, b_values: pd.Series) -> pd.Series:
+        def one(a: np.ndarray, v: np.ndarray, b: np.ndarray, w: np.ndarray) -> float:
+            _, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
+            return float(v[i] @ w[j])
+
+        return pd.Series([one(*row) for row in zip(a_buckets, a_values, b_buckets, b_values)], dtype=float)
+
+    return multiplied(f"{a}.buckets", f"{a}.values", f"{b}.buckets", f"{b}.values")
 
 
 def _words(vectors: DataFrame, slots: Column) -> DataFrame:
@@ -72,8 +79,7 @@ def _pairs(words: DataFrame, index: DataFrame, span: int) -> DataFrame:
 def _measured(pairs: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
     a = left.select("key", F.col("vector").alias("_a"))
     b = right.select(F.col("key").alias("partner"), F.col("vector").alias("_b"))
-    similarity = product("_a.buckets", "_a.values", "_b.buckets", "_b.values")
-    return pairs.join(a, "key").join(b, "partner").select("key", "partner", similarity.alias("similarity"))
+    return pairs.join(a, "key").join(b, "partner").select("key", "partner", product("_a", "_b").alias("similarity"))
 
 
 def most_similar(left: DataFrame, right: DataFrame, span: int, first_words: int = FIRST_WORDS) -> DataFrame:

@@ -43,18 +43,21 @@ _COLUMNS = ["url", "content"]
 
 
 def _cohorts(spark: SparkSession, tables_dir: str, camps=STANCE_CAMPS, extra_columns=(), counts: bool = False):
+    return _cohorts_of(common.articles(spark, tables_dir, [*_COLUMNS, *extra_columns]), common.manifest(spark, tables_dir), camps, counts)
+
+
+def _cohorts_of(articles: DataFrame, m: DataFrame, camps=STANCE_CAMPS, counts: bool = False):
     """Hashed rows of the manifest outlets of ``camps``, and the stance cohorts built from them.
 
     Text is tokenised and hashed once and checkpointed; every fit and score
     below reads the checkpointed term counts.  With ``counts`` they are also
     kept as columns (``tf``).
     """
-    m = common.manifest(spark, tables_dir)
     # Manifest checks come first: they are cheap, and the hashing pass is not.
     require_unique_outlets(m)
     require_holdout_ready(m)
     listed = m.where(F.col("camp").isin(*camps)).select("outlet")
-    arts = common.articles(spark, tables_dir, [*_COLUMNS, *extra_columns]).join(listed, "outlet")
+    arts = articles.join(listed, "outlet")
     hashed = hashed_checkpoint(with_hashed_counts(arts) if counts else arts)
     main, held = stance_cohorts(hashed, m, check=False)
     return hashed, m, main, held
@@ -72,7 +75,17 @@ def _held_scored(trained, held, idf_scope="cohort"):
 
 def _report_rows(spark, tables_dir, idf_scope="cohort", max_iter=CONVERGED_MAX_ITER, tol=CONVERGED_TOL):
     """Scored rows of every task and split, as (task, split, outlet, camp, label, prediction)."""
-    hashed, m, main, held = _cohorts(spark, tables_dir, (*STANCE_CAMPS, NEUTRAL_CAMP))
+    return _scored_tasks(_cohorts(spark, tables_dir, (*STANCE_CAMPS, NEUTRAL_CAMP)), idf_scope, max_iter, tol)
+
+
+def accuracy_report(articles: DataFrame, manifest: DataFrame) -> DataFrame:
+    """The five accuracies (task, split, accuracy) of any articles with outlet, url and content."""
+    rows = _scored_tasks(_cohorts_of(articles.select("outlet", *_COLUMNS), manifest, (*STANCE_CAMPS, NEUTRAL_CAMP)))
+    return accuracy_by(rows, "task", "split").select("task", "split", "accuracy")
+
+
+def _scored_tasks(cohorts, idf_scope="cohort", max_iter=CONVERGED_MAX_ITER, tol=CONVERGED_TOL) -> DataFrame:
+    hashed, m, main, held = cohorts
     stance = train_classifier(main, idf_scope=idf_scope, max_iter=max_iter, tol=tol)
     topic = train_classifier(topic_cohort(hashed, m, check=False), idf_scope=idf_scope,
                              max_iter=max_iter, tol=tol)

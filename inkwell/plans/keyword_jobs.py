@@ -15,7 +15,7 @@ from inkwell.plans import common
 from inkwell.plans.corpus_jobs import FEED_PARSED_CTE
 from inkwell.plans.reference_sql import TAGGED_ARTICLES_CTE as _T
 from inkwell.plans.reference_sql import keyword_cte, rate_sql
-from inkwell.session import fresh_dir
+from inkwell.session import fresh_dir, reliable_checkpoint
 from inkwell.sources import store
 from inkwell.sources.feed import good_feed_articles
 from inkwell.sources.manifest import require_unique_outlets
@@ -186,6 +186,43 @@ def current_keyword_rates(spark: SparkSession, tables_dir: str, list_name: str =
     return stored_keyword_rates(spark, target)
 
 
+def _outlet_counts(spark: SparkSession, counts_path: str, outlets: DataFrame) -> DataFrame:
+    """(outlet, token, occurrences, total_tokens) of ``outlets`` from the stored counts."""
+    stored = spark.read.schema("token string, occurrences bigint, source_file string").parquet(counts_path)
+    counts = (stored.withColumn("outlet", outlet_from_file("source_file")).join(outlets, "outlet", "left_semi")
+              .groupBy("outlet", "token").agg(F.sum("occurrences").alias("occurrences")))
+    totals = counts.where(F.col("token").isNull()).select("outlet", F.col("occurrences").alias("total_tokens"))
+    return counts.where("token IS NOT NULL AND occurrences > 0").join(totals, "outlet", "full_outer")
+
+
+def apply_uploads(spark: SparkSession, tables_dir: str, list_name: str = DEFAULT_LIST, counts_path: str | None = None) -> DataFrame:
+    """Keyword rates of each re-uploaded outlet before and after its upload.
+
+    Every file of the feed is an upload of its own and replaces only its own
+    stored counts.  So the counts are right after each one, their order
+    doesn't matter, and an upload can be repeated.
+    """
+    words = common.keywords(spark, tables_dir, list_name)
+    target = counts_path or fresh_dir(spark, "keyword-counts")
+    feed = common.feed_lines(spark, tables_dir)
+    files = feed.select("source_file").distinct()
+    outlets = files.select(outlet_from_file("source_file").alias("outlet")).distinct()
+    build_keyword_counts(read_table(spark, tables_dir, "articles"), words, target)
+    # Replacing counts removes the files that the old ones are read from.
+    before = reliable_checkpoint(_outlet_counts(spark, target, outlets))
+    for upload in sorted(r.source_file for r in files.collect()):
+        apply_upload(feed.where(F.col("source_file") == upload), words, target)
+    after = _outlet_counts(spark, target, outlets)
+    sides = {"old": before, "new": after}
+    counts = [df.where("token IS NOT NULL").select("outlet", "token", F.col("occurrences").alias(f"{side}_occurrences")) for side, df in sides.items()]
+    found = counts[0].join(counts[1], ["outlet", "token"], "full_outer")
+    for side, df in sides.items():
+        found = found.join(df.groupBy("outlet").agg(F.max("total_tokens").alias(f"{side}_total_tokens")), "outlet", "left")
+    found = found.fillna(0)
+    rates = [kw.rate_per_thousand(f"{side}_occurrences", f"{side}_total_tokens").alias(f"{side}_rate") for side in sides]
+    return found.select("outlet", "token", *[f"{side}_{c}" for c in ("occurrences", "total_tokens") for side in sides], *rates)
+
+
 def current_keyword_report(spark: SparkSession, tables_dir: str, list_name: str = DEFAULT_LIST,
                            store_path: str | None = None, report_path: str | None = None) -> DataFrame:
     """The keyword report recomputed from the article store after the feed upload."""
@@ -299,6 +336,21 @@ SELECT c.outlet, c.token, c.occurrences, tot.total_tokens,
        {rate_sql('c.occurrences', 'tot.total_tokens')} AS rate
 FROM c JOIN tot USING (outlet)"""
 
+APPLY_UPLOADS_SQL = f"""WITH {FEED_PARSED_CTE}, {_KW},
+f AS (SELECT DISTINCT source_file FROM feed_lines),
+r AS (SELECT 'old' AS side, source_file, content FROM articles
+      UNION ALL SELECT 'new', source_file, content FROM articles WHERE source_file NOT IN (SELECT source_file FROM f)
+      UNION ALL SELECT 'new', source_file, content FROM good),
+t AS (SELECT side, regexp_replace(regexp_extract(source_file, '([^/]*)$', 1), '\\.[^.]*$', '') AS outlet,
+             unnest(regexp_extract_all(lower(content), '[a-z0-9_]+')) AS token FROM r),
+u AS (SELECT DISTINCT regexp_replace(regexp_extract(source_file, '([^/]*)$', 1), '\\.[^.]*$', '') AS outlet FROM f),
+n AS (SELECT outlet, count(*) FILTER (WHERE side = 'old') AS a, count(*) FILTER (WHERE side = 'new') AS b FROM t GROUP BY outlet),
+c AS (SELECT outlet, token, count(*) FILTER (WHERE side = 'old') AS x, count(*) FILTER (WHERE side = 'new') AS y
+      FROM t WHERE token IN (SELECT keyword FROM kw) GROUP BY outlet, token)
+SELECT outlet, token, x AS old_occurrences, y AS new_occurrences, a AS old_total_tokens, b AS new_total_tokens,
+       CASE WHEN a > 0 THEN {rate_sql('x', 'a')} END AS old_rate, CASE WHEN b > 0 THEN {rate_sql('y', 'b')} END AS new_rate
+FROM c JOIN n USING (outlet) JOIN u USING (outlet)"""
+
 CURRENT_KEYWORD_REPORT_SQL = f"""WITH {_CURRENT}, {_KW},
 listed AS (SELECT t.* FROM tagged t JOIN outlets o USING (outlet)),
 t AS (SELECT outlet, unnest(tokens) AS token FROM listed),
