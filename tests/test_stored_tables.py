@@ -70,6 +70,22 @@ def test_a_stopped_upload_changes_nothing(spark):
     assert [(r.outlet, r.content) for r in store.read_store(spark, root).collect()] == [("007", "new")]
 
 
+def test_a_corrected_upload_without_good_lines_removes_the_earlier_rows(spark):
+    root = fresh_dir(spark, "store-test")
+    schema = "source_file string, line string, received_at timestamp"
+    # Made-up lines; the corrected file has only a broken one.
+    store.ingest_feed(spark, spark.createDataFrame([("a.json", '{"url": "u"}', NOON), ("b.json", '{"url": "v"}', NOON)], schema), root, upload=2)
+    store.ingest_feed(spark, spark.createDataFrame([("a.json", "{", NOON), ("b.json", '{"url": "w"}', NOON)], schema), root, upload=2)
+    assert [(r.source_file, r.url) for r in store.read_store(spark, root).collect()] == [("b.json", "w")]
+
+
+def test_feed_lines_are_not_parsed_for_each_field(spark):
+    lines = spark.range(3).select(F.col("id").cast("string").alias("line"))
+    plan = feed.parse_feed_lines(lines)._jdf.queryExecution().optimizedPlan().toString()
+    # Once as it is, and twice inside brackets to find trailing text.
+    assert plan.count("parseJson(") == 3
+
+
 def test_outlets_without_shared_words_have_no_similarity(spark):
     texts = [("a", "one two"), ("a", "one"), ("b", "two"), ("c", "three")]
     table = spark.createDataFrame(texts, "outlet string, content string")
