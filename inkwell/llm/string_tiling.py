@@ -17,6 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from inkwell.llm.common import saved
+
 WORD = re.compile(r"\w+")
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -153,5 +155,6 @@ def without_leaks(docs: DataFrame, benchmark: DataFrame, text_col: str = "text",
     Texts are told apart by their hash, so missing or repeated ids don't matter.
     """
     texts = docs.select(F.xxhash64(text_col).alias("_leak"), text_col)
-    found = leaks(texts, benchmark, text_col=text_col, id_col="_leak", **options).select("_leak").distinct()
+    # Once written, the size of this table is known, and a small one spares the texts a shuffle.
+    found = saved(leaks(texts, benchmark, text_col=text_col, id_col="_leak", **options).select("_leak").distinct(), "leaks")
     return docs.join(found, F.xxhash64(docs[text_col]) == found["_leak"], "left_anti")
