@@ -17,8 +17,14 @@ from inkwell.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep documents in a recognised language; a missing ``lang`` is filled in."""
-    found = language_id.identify(docs, language_id.train(docs))
+    """Keep documents in a recognised language; a missing ``lang`` is filled in.
+
+    If no document has a language to learn from, all texts with letters stay.
+    """
+    model = language_id.train(docs)
+    if not model.families:
+        return docs.where(language_id.has_letter("text"))
+    found = language_id.identify(docs, model)
     lang = F.coalesce("lang", "language.lang_pred")
     return found.where(F.col("language.lang_pred") != language_id.UNKNOWN).withColumn("lang", lang).select(*docs.columns)
 
