@@ -20,7 +20,16 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     """
     path = fresh_dir(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    table.saved_at = path
+    return table
+
+
+def discard(table: DataFrame | None) -> None:
+    """Remove a table that :func:`saved` returned in this run and that no later step reads."""
+    if table is not None:
+        path = table.sparkSession._jvm.org.apache.hadoop.fs.Path(table.saved_at)
+        path.getFileSystem(table.sparkSession._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def in_fold(id_col: str, folds: int, fold: int) -> Column:

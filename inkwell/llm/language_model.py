@@ -8,12 +8,14 @@ Its own parent is the uniform choice among the known words and one unknown
 word.  Every Gibbs sweep seats the parent's customers and then those of all
 contexts, whose tables are the parent's customers in the next sweep.
 
-All restaurants are distributed tables.  A word seen once after a context
-always has one table there, so the sweeps read only the repeated pairs.
+All restaurants are distributed tables.  A pair seen once in training always
+has one table, so only repeated pairs are stored and seated: every other pair
+of a training text was seen exactly once.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from itertools import accumulate
 
 import numpy as np
@@ -23,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from inkwell.llm.common import saved, text_bytes
+from inkwell.llm.common import discard, saved, text_bytes
 
 STRENGTH = 1.0
 CONTEXT_DISCOUNT = 0.7
@@ -31,6 +33,10 @@ END = b"\n"
 BURN_IN, SAMPLES = 5, 10
 # Texts scored at once.
 CHUNK = 2000
+# Tables of up to so many words go to every task whole (40 bytes each); larger ones are joined.
+SHARED_WORDS = 2_000_000
+# Size of the bitmap that tells which pairs may be stored.
+PLACES = 1 << 26
 
 
 def tokens(text: bytes) -> list[bytes]:
@@ -90,8 +96,12 @@ def pair_column() -> Column:
     return turned.bitwiseXOR(F.col("word"))
 
 
-def pair_counts(texts: DataFrame) -> DataFrame:
-    """(context, word, n) of every pair of neighbours in ``texts``; n counts those that are not held out."""
+def count_words_and_pairs(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(word, n) of the training texts, and (context, word, n) of neighbours.
+
+    Pairs are those that training texts have at least twice, and those that
+    they have once and a held-out text has too.
+    """
 
     def count(batches):
         for batch in batches:
@@ -99,9 +109,16 @@ def pair_counts(texts: DataFrame) -> DataFrame:
                 keys, own, before, _ = numbered(part["text"])
                 pairs, n = np.unique(before * len(keys) + own, return_counts=True)
                 yield pd.DataFrame({"context": keys[pairs // len(keys)], "word": keys[pairs % len(keys)],
-                                    "n": 0 if held_out else n})
+                                    "n": 0 if held_out else n, "held_out": held_out})
+                if not held_out:
+                    # A word without context counts as a pair of its own.
+                    n = np.bincount(own, minlength=len(keys))
+                    yield pd.DataFrame({"context": pd.array([None] * len(keys), "Int64"), "word": keys, "n": n, "held_out": False})[n > 0]
 
-    return texts.mapInPandas(count, "context bigint, word bigint, n bigint").groupBy("context", "word").agg(F.sum("n").alias("n"))
+    counts = (texts.mapInPandas(count, "context bigint, word bigint, n bigint, held_out boolean").groupBy("context", "word")
+              .agg(F.sum("n").alias("n"), F.max("held_out").alias("held_out")))
+    counts = saved(counts.where("context IS NULL OR n > 1 OR (n = 1 AND held_out)").drop("held_out"), "pair-counts")
+    return counts.where("context IS NULL").select("word", "n"), counts.where("context IS NOT NULL")
 
 
 def _seat_parent(discount: float, weight: float, seed: list[int]):
@@ -129,74 +146,115 @@ def _seat_contexts(seed: list[int], samples: int):
 
 
 def _table_sums(seed: list[int]):
-    """Tables of each context and of each word, summed by batch."""
+    """Tables of each context and of each word, summed by task."""
 
     def sums(batches):
+        found = {"context": [], "word": []}
         for batch in _seat_contexts(seed, 1)(batches):
-            for column in ("context", "word"):
+            for column, parts in found.items():
                 keys, at = np.unique(batch[column], return_inverse=True)
-                yield pd.DataFrame({"of": column, "key": keys, "opened": np.bincount(at, batch["tables"], len(keys))})
+                parts.append((keys, np.bincount(at, batch["tables"], len(keys))))
+        for column, parts in found.items():
+            if parts:
+                keys, at = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
+                yield pd.DataFrame({"of": column, "key": keys, "opened": np.bincount(at, np.concatenate([n for _, n in parts]), len(keys))})
 
     return sums
 
 
-def learn(pairs: DataFrame, seed: int) -> tuple[DataFrame, int, int]:
-    """(context, word, n, word_n, p) of all ``pairs``; then the number of training tokens and of distinct words.
+@dataclass
+class Model:
+    """The seated restaurants.
 
-    ``p`` is the probability of the word after the context, and ``word_n`` how often training texts have the word.
+    ``words`` has word, word_n, p (without context), and for the word as a
+    context ``size`` (its customers and strength) and ``passed`` (the weight
+    of its parent).  ``pairs`` has context, word, n and tables of the stored
+    pairs.  ``unknown`` is the probability of a word that was never seen.
     """
-    trained = pairs.where("n > 0")
-    once = F.count_if(F.col("n") == 1).alias("once")
-    words = saved(trained.groupBy("word").agg(F.sum("n").alias("word_n"), once, F.count("*").alias("customers")), "words")
-    contexts = saved(trained.groupBy("context").agg(F.sum("n").alias("seen"), once, F.count("*").alias("opened")), "contexts")
+
+    words: DataFrame
+    pairs: DataFrame
+    unknown: float
+    tokens: int
+    distinct: int
+
+
+def chance(own, passed, p, size):
+    """Probability of a word after a context that has ``own`` (customers less discounts) of it."""
+    return (own + passed * p) / size
+
+
+def _small(table: DataFrame, rows: int) -> DataFrame:
+    return F.broadcast(table) if rows <= SHARED_WORDS else table
+
+
+def learn(words: DataFrame, pairs: DataFrame, seed: int, contexts: DataFrame | None = None) -> Model:
+    """Seat all customers; ``words`` (word, n) and ``pairs`` (context, word, n) come from :func:`count_words_and_pairs`.
+
+    ``contexts`` (context, seen) counts the words after each context; by
+    default every occurrence of a word is one, as each text ends with an end.
+    """
+    contexts = words.select(F.col("word").alias("context"), F.col("n").alias("seen")) if contexts is None else contexts
+    repeated = pairs.where("n > 1")
+
+    def less(table: DataFrame, key: str, n: str) -> DataFrame:
+        """Add ``once``, the pairs seen once, and ``again``, the repeated ones."""
+        sums = repeated.groupBy(key).agg(F.sum("n").alias("_n"), F.count("*").alias("_again"))
+        return table.join(sums, key, "left").withColumn("once", F.col(n) - F.coalesce("_n", F.lit(0))).withColumn(
+            "again", F.coalesce("_again", F.lit(0))).drop("_n", "_again")
+
+    words = saved(less(words, "word", "n").withColumn("customers", F.col("once") + F.col("again")), "words")
+    contexts = saved(less(contexts, "context", "seen"), "contexts")
     total, distinct, lone, single, double = words.agg(
-        F.coalesce(F.sum("word_n"), F.lit(0)), F.count("*"), F.count_if(F.col("word_n") == 1),
+        F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1),
         F.count_if(F.col("customers") == 1), F.count_if(F.col("customers") == 2)).first()
     # The usual estimate of the discount from the words with one and two customers.
     discount = min(max(single / max(single + 2 * double, 1), 0.1), 0.9)
-    repeated = saved(pairs.where("n > 1").join(contexts.select("context", "once"), "context"), "repeated-pairs")
-    opened = contexts.select(F.lit("context").alias("of"), F.col("context").alias("key"), (F.col("opened") - F.col("once")).alias("opened"))
+    repeated = saved(repeated.join(_small(contexts.select("context", "once"), distinct), "context"), "repeated-pairs")
+    opened = saved(contexts.select(F.lit("context").alias("of"), F.col("context").alias("key"), F.col("again").cast("double").alias("opened")), "opened-tables")
     # Words seen once always have one customer at one table, so they need no row here.
-    parent = words.where("word_n > 1").select("word", "once", F.col("customers").cast("double").alias("customers"),
-                                              F.lit(0.0).alias("sum"))
-    tables, lone_sum, unknown_sum = float(distinct), 0.0, 0.0
+    parent = words.where("n > 1").select("word", "once", F.col("customers").cast("double").alias("customers"), F.lit(0.0).alias("sum"))
+    tables, lone_sum, unknown_sum, stored = float(distinct), 0.0, 0.0, None
+
+    def with_chances(parent: DataFrame, opened: DataFrame) -> DataFrame:
+        """The repeated pairs with the parent's ``p`` of the word and the context's ``opened`` tables of repeated pairs."""
+        open_ = opened.where("of = 'context'").select(F.col("key").alias("context"), "opened")
+        return repeated.join(_small(parent, distinct), "word").join(_small(open_, distinct), "context")
+
     for sweep in range(BURN_IN + SAMPLES):
         weight = (STRENGTH + discount * tables) / (distinct + 1)
-        parent = saved(parent.mapInPandas(_seat_parent(discount, weight, [seed, sweep, 0]),
+        seated = saved(parent.mapInPandas(_seat_parent(discount, weight, [seed, sweep, 0]),
                                           "word bigint, once bigint, customers double, sum double, tables double"), "parent")
-        customers, tables = (x + lone for x in parent.agg(*[F.coalesce(F.sum(c), F.lit(0.0)) for c in ("customers", "tables")]).first())
+        discard(stored)
+        stored = seated
+        customers, tables = (x + lone for x in seated.agg(*[F.coalesce(F.sum(c), F.lit(0.0)) for c in ("customers", "tables")]).first())
         unknown = (STRENGTH + discount * tables) / (distinct + 1)
         p = (F.col("customers") - discount * F.col("tables") + unknown) / (customers + STRENGTH)
         if sweep >= BURN_IN:
             lone_sum += (1 - discount + unknown) / (customers + STRENGTH)
             unknown_sum += unknown / (customers + STRENGTH)
-        parent = parent.withColumn("p", p).withColumn("sum", F.col("sum") + (F.col("p") if sweep >= BURN_IN else 0.0))
+        parent = seated.withColumn("p", p).withColumn("sum", F.col("sum") + (F.col("p") if sweep >= BURN_IN else 0.0))
         if sweep < BURN_IN + SAMPLES - 1:
-            opened = saved(_with_chances(repeated, parent.select("word", "p"), opened).mapInPandas(
+            before, opened = opened, saved(with_chances(parent.select("word", "p"), opened).mapInPandas(
                 _table_sums([seed, sweep, 1]), "of string, key bigint, opened double").groupBy("of", "key").agg(
                 F.sum("opened").alias("opened")), "opened-tables")
+            discard(before)
             sent = opened.where("of = 'word'").select(F.col("key").alias("word"), "opened")
-            parent = parent.join(sent, "word", "left").select(
+            parent = parent.join(_small(sent, distinct), "word", "left").select(
                 "word", "once", (F.col("once") + F.coalesce("opened", F.lit(0.0))).alias("customers"), "sum")
     parent = parent.select("word", (F.col("sum") / SAMPLES).alias("p"))
-    seated = saved(_with_chances(repeated, parent, opened).mapInPandas(
+    seated = saved(with_chances(parent, opened).mapInPandas(
         _seat_contexts([seed, BURN_IN + SAMPLES], SAMPLES), "context bigint, word bigint, n bigint, tables double"), "seated-pairs")
-    contexts = contexts.drop("opened").join(seated.groupBy("context").agg(F.sum("tables").alias("opened")), "context", "left").select(
-        "context", (F.col("seen") + STRENGTH).alias("size"),
-        (STRENGTH + CONTEXT_DISCOUNT * (F.col("once") + F.coalesce("opened", F.lit(0.0)))).alias("passed"))
-    words = words.join(parent, "word", "left").select("word", "word_n", F.coalesce("p", F.lit(lone_sum / SAMPLES)).alias("p"))
-    every = pairs.where("n < 2").withColumn("tables", F.col("n").cast("double")).union(seated)
-    own = F.col("n") - CONTEXT_DISCOUNT * F.col("tables")
-    fallback = F.coalesce("p", F.lit(unknown_sum / SAMPLES))
-    # A context without customers passes everything on to the parent.
-    after = (own + F.coalesce("passed", F.lit(1.0)) * fallback) / F.coalesce("size", F.lit(1.0))
-    return every.join(words, "word", "left").join(contexts, "context", "left").select(
-        "context", "word", "n", F.coalesce("word_n", F.lit(0)).alias("word_n"), after.alias("p")), total, distinct
-
-
-def _with_chances(repeated: DataFrame, parent: DataFrame, opened: DataFrame) -> DataFrame:
-    """The repeated pairs with the parent's ``p`` of the word and the context's ``opened`` tables of repeated pairs."""
-    return repeated.join(parent, "word").join(opened.where("of = 'context'").select(F.col("key").alias("context"), "opened"), "context")
+    passed = STRENGTH + CONTEXT_DISCOUNT * (F.col("once") + F.coalesce("_tables", F.lit(0.0)))
+    as_context = (contexts.join(seated.groupBy("context").agg(F.sum("tables").alias("_tables")), "context", "left")
+                  .select(F.col("context").alias("word"), (F.col("seen") + STRENGTH).alias("size"), passed.alias("passed")))
+    found = (words.select("word", "n").join(parent, "word", "left").withColumn("p", F.coalesce("p", F.lit(lone_sum / SAMPLES)))
+             .join(as_context, "word", "full_outer"))
+    # A word that is only a context was never seen, and a context without customers passes everything on to the parent.
+    found = found.select("word", F.coalesce("n", F.lit(0)).alias("word_n"), F.coalesce("p", F.lit(unknown_sum / SAMPLES)).alias("p"),
+                         F.coalesce("size", F.lit(1.0)).alias("size"), F.coalesce("passed", F.lit(1.0)).alias("passed"))
+    single_pairs = pairs.where("n = 1").withColumn("tables", F.lit(1.0))
+    return Model(saved(found, "word-chances"), seated.unionByName(single_pairs), unknown_sum / SAMPLES, total, distinct)
 
 
 def score(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", held_out_col: str = "held_out",
@@ -209,52 +267,77 @@ def score(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", held_
     ``10 ** (-score / n_tokens)``.  ``base_score`` is that of plain word
     frequencies with 0.1 added to each count.
 
-    The ``frequent_pairs`` most frequent pairs of neighbours go to every task;
-    all others meet their probabilities in a join.  Null texts count as empty,
-    which is just an end.  Repeated rows are scored, and learned from, each.
-    Without training rows, every word is the unknown word.
+    The chances of up to ``SHARED_WORDS`` words and ``frequent_pairs`` pairs go
+    to every task; tokens that need others meet them in joins.  Null texts
+    count as empty, which is just an end.  Repeated rows are scored, and
+    learned from, each.  Without training rows, every word is the unknown word.
     """
-    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
-                       F.coalesce(F.col(held_out_col), F.lit(False)).alias("held_out"), text_bytes(text_col).alias("text"))
-    learned, n_all, distinct = learn(saved(pair_counts(rows.select("held_out", "text")), "pair-counts"), seed)
-    share = float(n_all + 0.1 * (distinct + 1))
-    chances = saved(learned.select(pair_column().alias("pair"), "n", (F.col("word_n") > 0).cast("int").alias("pair_known"),
-                                   F.log10((F.col("word_n") + 0.1) / share).alias("pair_base"), F.log10("p").alias("pair_score")), "pairs")
-    head = chances.orderBy(F.desc("n"), "pair").limit(frequent_pairs).drop("n").toPandas().sort_values("pair")
-    shared = docs.sparkSession.sparkContext.broadcast((head["pair"].to_numpy(), head.drop(columns="pair").to_numpy(float)))
-    fields = {"row": pa.int64(), "id": None, "held_out": pa.bool_(), "pair": pa.int64(), "n": pa.int64(),
-              "known": pa.float64(), "base": pa.float64(), "score": pa.float64()}
+    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(held_out_col), F.lit(False)).alias("held_out"), text_bytes(text_col).alias("text"))
+    words, pairs = count_words_and_pairs(rows.select("held_out", "text"))
+    model = learn(words, pairs, seed)
+    share, single = float(model.tokens + 0.1 * (model.distinct + 1)), 1 - CONTEXT_DISCOUNT
+    pairs = saved(model.pairs.select(pair_column().alias("pair"), "n", (F.col("n") - CONTEXT_DISCOUNT * F.col("tables")).alias("own")), "pairs")
+    head = pairs.orderBy(F.desc("n"), "pair").limit(frequent_pairs).toPandas().sort_values("pair")
+    place = F.col("pair").bitwiseAND(PLACES - 1)
+    bits = (pairs.select(F.shiftright(place, 6).alias("at"), place.bitwiseAND(63).cast("int").alias("bit"))
+            .groupBy("at").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toPandas())
+    stored = np.zeros(PLACES // 64, np.int64)
+    stored[bits["at"]] = bits["bits"]
+    whole = model.distinct <= SHARED_WORDS
+    vocabulary = model.words.orderBy(F.desc("word_n"), "word").limit(SHARED_WORDS).toPandas().sort_values("word")
+    # The last line stands for words that were never seen.
+    chances = np.vstack([vocabulary[["word_n", "p", "size", "passed"]].to_numpy(float).reshape(-1, 4), [0.0, model.unknown, 1.0, 1.0]])
+    shared = docs.sparkSession.sparkContext.broadcast(
+        (vocabulary["word"].to_numpy(np.int64), chances, head["pair"].to_numpy(np.int64), head["own"].to_numpy(float), stored))
+
+    def look_up(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        at = np.minimum(np.searchsorted(keys, wanted), max(len(keys) - 1, 0))
+        return at, keys[at] == wanted if len(keys) else np.zeros(len(wanted), bool)
 
     def parts(batches):
-        frequent, values = shared.value
-        for whole in batches:
-            for batch in (whole.slice(at, CHUNK) for at in range(0, len(whole), CHUNK)):
+        word_keys, chances, pair_keys, pair_own, stored = shared.value
+        for whole_batch in batches:
+            for batch in (whole_batch.slice(at, CHUNK) for at in range(0, len(whole_batch), CHUNK)):
                 keys, own, before, lengths = numbered(batch["text"].to_pylist())
-                pairs, token_pair = np.unique(before * len(keys) + own, return_inverse=True)
-                pairs = pair_key(keys[pairs // len(keys)], keys[pairs % len(keys)])
-                at = np.minimum(np.searchsorted(frequent, pairs), max(len(frequent) - 1, 0))
-                common = frequent[at] == pairs
-                found = np.where(common[:, None], values[at], 0.0)[token_pair]
-                sums = np.add.reduceat(found, [0, *accumulate(lengths[:-1])])
-                texts = {"row": batch["row"], "id": batch["id"], "held_out": batch["held_out"], "pair": batch["row"],
-                         "n": lengths, "known": sums[:, 0], "base": sums[:, 1], "score": sums[:, 2]}
-                left = ~common[token_pair]
-                others = {"row": np.repeat(batch["row"].to_numpy(), lengths)[left], "pair": pairs[token_pair[left]]}
-                for columns, size in ((texts, len(batch)), (others, int(left.sum()))):
-                    types = {**fields, "id": batch.schema.field("id").type}
-                    yield pa.RecordBatch.from_arrays(
-                        [columns[c] if isinstance(columns.get(c), pa.Array) else pa.array(columns[c], t) if c in columns
-                         else pa.nulls(size, t) for c, t in types.items()], names=list(types))
+                held_out = np.repeat(batch["held_out"].to_numpy(zero_copy_only=False), lengths)
+                at, known = look_up(word_keys, keys)
+                number = np.where(known, at, len(chances) - 1)
+                couples, token = np.unique(before * len(keys) + own, return_inverse=True)
+                couples = pair_key(keys[couples // len(keys)], keys[couples % len(keys)])
+                at, frequent = look_up(pair_keys, couples)
+                place = couples & (PLACES - 1)
+                elsewhere = ~frequent & ((stored[place >> 6] >> (place & 63)) & 1 == 1)
+                left = elsewhere[token] if whole else elsewhere[token] | ~known[own] | ~known[before]
+                customers = np.where(frequent[token], pair_own[at[token]] if len(pair_own) else 0.0, np.where(held_out, 0.0, single))
+                word, context = chances[number[own]], chances[number[before]]
+                values = np.stack([word[:, 0] > 0, np.log10((word[:, 0] + 0.1) / share),
+                                   np.log10(chance(customers, context[:, 3], word[:, 1], context[:, 2]))], 1)
+                values[left] = 0
+                sums = np.add.reduceat(values, [0, *accumulate(lengths[:-1])])
+                offsets = pa.array(np.append(0, np.cumsum(np.add.reduceat(left.astype(int), [0, *accumulate(lengths[:-1])]))), pa.int32())
+                yield pa.RecordBatch.from_pydict({
+                    "id": batch["id"], "held_out": batch["held_out"], "n_tokens": pa.array(lengths, pa.int64()),
+                    "known": sums[:, 0], "base": sums[:, 1], "score": sums[:, 2],
+                    "contexts": pa.ListArray.from_arrays(offsets, pa.array(keys[before[left]])),
+                    "words": pa.ListArray.from_arrays(offsets, pa.array(keys[own[left]]))})
 
     id_type = docs.schema[id_col].dataType.simpleString()
-    scored = rows.mapInArrow(parts, f"row bigint, id {id_type}, held_out boolean, pair bigint, n bigint, "
-                                    "known double, base double, score double")
+    scored = saved(rows.mapInArrow(parts, f"id {id_type}, held_out boolean, n_tokens bigint, known double, base double, score double, "
+                                          "contexts array<bigint>, words array<bigint>").withColumn("row", F.monotonically_increasing_id()), "scored-texts")
+    others = scored.select("row", "held_out", F.inline(F.arrays_zip(F.col("contexts").alias("context"), F.col("words").alias("word"))))
+    as_word = model.words.select("word", "word_n", "p")
+    as_context = model.words.select(F.col("word").alias("context"), "size", "passed")
+    met = (others.withColumn("pair", pair_column()).join(pairs.select("pair", "own"), "pair", "left")
+           .join(_small(as_word, model.distinct), "word", "left").join(_small(as_context, model.distinct), "context", "left"))
+    word_n, one = F.coalesce("word_n", F.lit(0)), F.lit(1.0)
+    customers = F.coalesce("own", F.when(F.col("held_out"), 0.0).otherwise(single))
+    after = chance(customers, F.coalesce("passed", one), F.coalesce("p", F.lit(model.unknown)), F.coalesce("size", one))
+    more = met.groupBy("row").agg(F.sum((word_n > 0).cast("double")).alias("_known"), F.sum(F.log10((word_n + 0.1) / share)).alias("_base"),
+                                  F.sum(F.log10(after)).alias("_score"))
 
     def total(name: str) -> Column:
-        # A text's own row has the sums of its frequent pairs; each other row is one more pair.
-        return F.sum(F.when(F.col("n").isNull(), F.col(f"pair_{name}")).otherwise(F.col(name)))
+        return F.col(name) + F.coalesce(F.col(f"_{name}"), F.lit(0.0))
 
-    return scored.join(chances.drop("n"), "pair", "left").groupBy("row").agg(
-        F.first("id", ignorenulls=True).alias(id_col), F.max("held_out").alias("held_out"), F.sum("n").alias("n_tokens"),
-        total("known").cast("bigint").alias("n_known"), F.lit(n_all).cast("bigint").alias("train_tokens"),
-        total("base").alias("base_score"), total("score").alias("score")).drop("row")
+    return scored.join(more, "row", "left").select(
+        F.col("id").alias(id_col), "held_out", "n_tokens", total("known").cast("bigint").alias("n_known"),
+        F.lit(model.tokens).cast("bigint").alias("train_tokens"), total("base").alias("base_score"), total("score").alias("score"))

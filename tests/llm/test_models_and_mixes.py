@@ -62,16 +62,24 @@ def test_lexicon_counts_all_labelled_texts(spark):
     assert any(entry.startswith("vil") for entry in model.lexicon)
 
 
-def _pairs(spark, counts):
-    rows = [(language_model.word_key(u.encode()), language_model.word_key(w.encode()), n) for (u, w), n in counts.items()]
-    return spark.createDataFrame(rows, "context bigint, word bigint, n bigint")
+def _predictions(spark, counts):
+    """(context, word, p) of all pairs in ``counts``, where a pair that isn't stored was never seen."""
+    key = language_model.word_key
+    pairs = spark.createDataFrame([(key(u.encode()), key(w.encode()), n) for (u, w), n in counts.items()], "context bigint, word bigint, n bigint")
+    seen = pairs.where("n > 0")
+    model = language_model.learn(seen.groupBy("word").agg(F.sum("n").alias("n")), seen, 0, seen.groupBy("context").agg(F.sum("n").alias("seen")))
+    words, contexts = model.words.select("word", "p"), model.words.select(F.col("word").alias("context"), "size", "passed")
+    own = F.coalesce(F.col("n") - language_model.CONTEXT_DISCOUNT * F.col("tables"), F.lit(0.0))
+    p = language_model.chance(own, F.coalesce("passed", F.lit(1.0)), F.coalesce("p", F.lit(model.unknown)), F.coalesce("size", F.lit(1.0)))
+    return (pairs.drop("n").join(model.pairs, ["context", "word"], "left").join(words, "word", "left").join(contexts, "context", "left")
+            .select("context", "word", p.alias("p")))
 
 
 def test_predictions_after_each_context_add_up(spark):
     rng = random.Random(0)
     names = [f"w{i}" for i in range(12)]
     counts = {(u, w): rng.choice([0, 0, 1, 2, 5, 3000]) for u in names for w in names} | {(u, "unknown"): 0 for u in names}
-    found = language_model.learn(_pairs(spark, counts), 0)[0].groupBy("context").agg(F.sum("p").alias("p")).collect()
+    found = _predictions(spark, counts).groupBy("context").agg(F.sum("p").alias("p")).collect()
     assert [r.p for r in found] == pytest.approx([1.0] * len(names))
 
 
@@ -89,10 +97,24 @@ def test_word_of_one_context_is_rare_elsewhere(spark):
     # "francisco" and "often" are equally frequent, but "francisco" only follows "san".
     counts = {("san", "francisco"): 200} | {(f"u{i}", "often"): 10 for i in range(20)} | {("new", "francisco"): 0, ("new", "often"): 0}
     key = {w: language_model.word_key(w.encode()) for w in ("new", "francisco", "often")}
-    found = {r.word: r.p for r in language_model.learn(_pairs(spark, counts), 0)[0].where(F.col("context") == key["new"]).collect()}
+    found = {r.word: r.p for r in _predictions(spark, counts).where(F.col("context") == key["new"]).collect()}
     assert found[key["often"]] > 3 * found[key["francisco"]]
 
 
+@pytest.mark.parametrize("shared_words", [2_000_000, 50])
+def test_scores_do_not_depend_on_what_is_shared(spark, monkeypatch, shared_words):
+    """Words and pairs that tasks don't hold meet the same chances in joins."""
+    rng = random.Random(7)
+    texts = [" ".join(rng.choices([f"w{i}" for i in range(90)], weights=range(90, 0, -1), k=30)) for _ in range(80)] + [None, "", "w1 w2 w1 w2", "new"]
+    docs = spark.createDataFrame([(i, t, i % 5 == 0) for i, t in enumerate(texts)], "doc_id bigint, text string, held_out boolean")
+    want = {r.doc_id: tuple(r) for r in language_model.score(docs).collect()}
+    monkeypatch.setattr(language_model, "SHARED_WORDS", shared_words)
+    found = {r.doc_id: tuple(r) for r in language_model.score(docs, frequent_pairs=20).collect()}
+    assert set(found) == set(range(len(texts)))
+    # Sweeps draw their tables by partition, so scores differ a little.
+    assert all(found[i][:-1] == pytest.approx(want[i][:-1]) and found[i][-1] == pytest.approx(want[i][-1], rel=0.03) for i in want)
+
+
 def test_language_model_without_training_rows(spark):
     docs = spark.createDataFrame([(1, None, True), (2, "a b", True)], "doc_id bigint, text string, held_out boolean")
     found = {r.doc_id: r for r in language_model.score(docs).collect()}
