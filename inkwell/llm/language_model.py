@@ -34,7 +34,7 @@ BURN_IN, SAMPLES = 5, 10
 # Texts scored at once.
 CHUNK = 2000
 # Tables of up to so many words go to every task whole (40 bytes each); larger ones are joined.
-SHARED_WORDS = 2_000_000
+SHARED_WORDS = 1_000_000
 # Size of the bitmap that tells which pairs may be stored.
 PLACES = 1 << 26
 
@@ -277,7 +277,7 @@ def score(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", held_
     model = learn(words, pairs, seed)
     share, single = float(model.tokens + 0.1 * (model.distinct + 1)), 1 - CONTEXT_DISCOUNT
     pairs = saved(model.pairs.select(pair_column().alias("pair"), "n", (F.col("n") - CONTEXT_DISCOUNT * F.col("tables")).alias("own")), "pairs")
-    head = pairs.orderBy(F.desc("n"), "pair").limit(frequent_pairs).toPandas().sort_values("pair")
+    head = pairs.orderBy(F.desc("n"), "pair").limit(frequent_pairs).drop("n").toPandas().sort_values("pair")
     place = F.col("pair").bitwiseAND(PLACES - 1)
     bits = (pairs.select(F.shiftright(place, 6).alias("at"), place.bitwiseAND(63).cast("int").alias("bit"))
             .groupBy("at").agg(F.expr("bit_or(shiftleft(1L, bit))").alias("bits")).toPandas())

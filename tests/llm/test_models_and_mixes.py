@@ -101,7 +101,7 @@ def test_word_of_one_context_is_rare_elsewhere(spark):
     assert found[key["often"]] > 3 * found[key["francisco"]]
 
 
-@pytest.mark.parametrize("shared_words", [2_000_000, 50])
+@pytest.mark.parametrize("shared_words", [1_000_000, 50])
 def test_scores_do_not_depend_on_what_is_shared(spark, monkeypatch, shared_words):
     """Words and pairs that tasks don't hold meet the same chances in joins."""
     rng = random.Random(7)
