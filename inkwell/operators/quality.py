@@ -78,15 +78,19 @@ def duplicate_report(articles: DataFrame) -> DataFrame:
             .select("outlet", "rows", "distinct_rows", "copies", "urls", "multi_version_urls", "null_urls"))
 
 
-def latest_article_versions(articles: DataFrame) -> DataFrame:
-    """One current row per url, with its number of versions and copies.
+def current_articles(articles: DataFrame, keep=()) -> DataFrame:
+    """The latest row of each url; of rows scraped at the same time, the greatest.
 
-    Exact copies are collapsed first (partial aggregation), so a url that was
-    delivered many times costs one row per distinct version in the shuffle.
+    Every task sends at most one row per url, and the text is shuffled once.
     """
-    versions = (articles.where(F.col("url").isNotNull())
-                .groupBy(*ARTICLE_COLUMNS).agg(F.count("*").alias("n")))
-    return _latest_from_versions(versions)
+    order = ("scraped_at", "content", "title", "timestamp", "source_file")
+    return (articles.where(F.col("url").isNotNull()).groupBy(*keep, "url").agg(F.max(F.struct(*order)).alias("_row"))
+            .select("url", *[F.col(f"_row.{c}").alias(c) for c in ARTICLE_COLUMNS if c != "url"], *keep))
+
+
+def latest_article_versions(articles: DataFrame) -> DataFrame:
+    """One current row per url, with its number of versions and copies."""
+    return _latest_from_versions(articles.where(F.col("url").isNotNull()).withColumn("n", F.lit(1)))
 
 
 def _versions_path(root: str) -> str:
@@ -129,10 +133,9 @@ def merge_article_versions(articles: DataFrame, table_root: str, batch_id: int,
     """Merge a batch of article rows into the stored current-articles table.
 
     Urls are spread over hash buckets; ``url_buckets`` counts only when the
-    table is created.  The batch's distinct rows (with their repeat counts)
-    replace its folder under ``<root>/versions``, so a corrected batch leaves
-    nothing of the earlier one.  Then every bucket that the batch touches, or
-    touched before, is rebuilt in ``<root>/current`` (one row per url, see
+    table is created.  The batch's rows replace its folder under
+    ``<root>/versions``, so a corrected batch leaves nothing of the earlier
+    one.  Then every bucket that the batch touches, or touched before, is rebuilt in ``<root>/current`` (one row per url, see
     :func:`latest_article_versions`).  Rows are gathered by bucket before they
     are written, so a bucket has few files.
 
@@ -145,31 +148,30 @@ def merge_article_versions(articles: DataFrame, table_root: str, batch_id: int,
     pending = f"{table_root.rstrip('/')}/pending"
     before = sorted({*_batch_buckets(spark, _versions_path(table_root), batch_id), *_batch_buckets(spark, pending, batch_id)})
     _note_buckets(spark, pending, batch_id, before)
-    distinct = (articles.where(F.col("url").isNotNull())
-                .groupBy(bucket.alias("url_bucket"), *ARTICLE_COLUMNS).agg(F.count("*").alias("n")))
-    (distinct.hint("rebalance", F.col("url_bucket")).write.mode("overwrite")
+    rows = articles.where(F.col("url").isNotNull()).select(bucket.alias("url_bucket"), *ARTICLE_COLUMNS, F.lit(1).cast("long").alias("n"))
+    (rows.hint("rebalance", F.col("url_bucket")).write.mode("overwrite").option("compression", "zstd")
      .partitionBy("url_bucket").parquet(f"{_versions_path(table_root)}/batch={batch_id}"))
     touched = sorted({*before, *_batch_buckets(spark, _versions_path(table_root), batch_id)})
     stored = spark.read.parquet(_versions_path(table_root)).where(F.col("url_bucket").isin(touched))
-    rebuilt = _latest_from_versions(
-        stored.groupBy("url_bucket", *ARTICLE_COLUMNS).agg(F.sum("n").alias("n")), ["url_bucket"])
+    rebuilt = _latest_from_versions(stored, ["url_bucket"])
     # A row without url makes sure that a bucket left without rows is overwritten too.
     marks = spark.range(1).select(F.explode(F.array(*[F.lit(b) for b in touched]).cast("array<int>")).alias("url_bucket"))
     (rebuilt.unionByName(marks, allowMissingColumns=True).hint("rebalance", F.col("url_bucket"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
      .partitionBy("url_bucket").parquet(_current_path(table_root)))
     _note_buckets(spark, pending, batch_id, [])
     return spark.read.parquet(_current_path(table_root)).where(F.col("url").isNotNull()).drop("url_bucket")
 
 
 def _latest_from_versions(versions: DataFrame, keep=()) -> DataFrame:
-    latest = F.max_by(F.struct(*[F.col(c) for c in ARTICLE_COLUMNS]),
-                      F.struct(F.col("scraped_at"), F.col("content"), F.col("title"),
-                               F.col("timestamp"), F.col("source_file")))
-    return (versions.groupBy(*keep, "url")
-            .agg(latest.alias("_row"), F.count("*").alias("versions"), F.sum("n").cast("long").alias("copies"))
-            .select("url", *[F.col(f"_row.{c}").alias(c) for c in ARTICLE_COLUMNS if c != "url"],
-                    "versions", "copies", *keep))
+    """Current rows and counts of ``versions``, which may repeat; each row stands for ``n`` copies.
+
+    Versions are told apart by a key, so counting them shuffles no text.
+    """
+    groups = [*keep, "url"]
+    counts = (versions.groupBy(*groups, row_key().alias("_key")).agg(F.sum("n").alias("n"))
+              .groupBy(*groups).agg(F.count("*").alias("versions"), F.sum("n").cast("long").alias("copies")))
+    return current_articles(versions, keep).join(counts, groups).select("url", *[c for c in ARTICLE_COLUMNS if c != "url"], "versions", "copies", *keep)
 
 
 def corpus_profile(articles: DataFrame, manifest: DataFrame) -> DataFrame:

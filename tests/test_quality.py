@@ -1,6 +1,7 @@
 """Corpus quality operators on small hand-built rows."""
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
@@ -81,3 +82,8 @@ def test_merge_rewrites_only_touched_buckets(spark, tmp_path, sf001):
     kept = set(before) & set(after)
     assert len({os.path.dirname(p) for p in kept}) == len({os.path.dirname(p) for p in before}) - 1
     assert after_rows.count() == quality.latest_article_versions(arts).count()
+
+
+def test_versions_are_counted_without_grouping_by_text(spark):
+    plan = quality.latest_article_versions(_rows(spark, ROWS))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [" in plan and not re.search(r"Aggregate \[[^\]]*content#", plan)
