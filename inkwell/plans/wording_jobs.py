@@ -43,7 +43,7 @@ def article_edits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def matched_coverage(spark: SparkSession, tables_dir: str, days: int = 3) -> DataFrame:
     """Each camp a article with the most similar camp b article published at most ``days`` before or after it."""
-    current = quality.latest_article_versions(read_table(spark, tables_dir, "articles")).where(epoch_ms_in_range("timestamp"))
+    current = quality.current_articles(read_table(spark, tables_dir, "articles")).where(epoch_ms_in_range("timestamp"))
     listed = common.manifest(spark, tables_dir).where(F.col("camp").isin(*STANCE_CAMPS))
     articles = load_corpus(current.withColumn("outlet", outlet_from_file("source_file")), listed)
     vectors = matching.tfidf_vectors(articles.select("url", "camp", F.col("timestamp").alias("time"), "content"))

@@ -57,6 +57,16 @@ def test_most_similar_matches_all_pairs(spark, first_words):
     assert {r.key: (r.partner, r.similarity) for r in found.collect()} == want
 
 
+def test_full_slots_are_dealt_out_and_pairs_are_not_shuffled(spark):
+    rng = random.Random(5)
+    rows = [(f"k{i:03}", "ab"[i % 2], rng.randint(0, 9), " ".join(rng.choices("uvwxyz", k=4))) for i in range(80)]
+    vectors = matching.tfidf_vectors(spark.createDataFrame(rows, "url string, camp string, time bigint, content string"))
+    a, b = (vectors.where(f"camp = '{c}'").select("key", "time", "vector") for c in "ab")
+    dealt = matching.most_similar(a, b, 5, 3, group_rows=4)
+    assert sorted(dealt.collect()) == sorted(matching.most_similar(a, b, 5).collect())
+    assert "Aggregate" not in dealt._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_study_stops_at_broken_input(spark, tmp_path):
     # Made-up articles of six outlets, then a broken line.
     outlets = [("a1", "a", 0), ("a2", "a", 1), ("b1", "b", 0), ("b2", "b", 1), ("n1", "neutral", 0)]
