@@ -2,7 +2,7 @@
 
 ``HashingTF`` keeps its buckets inside vectors, which a DataFrame cannot
 unnest, and SQL ``hash()`` uses an older MurmurHash3 tail that disagrees with
-it on most tokens.  The two pandas UDFs below compute the same 32-bit
+it on most tokens.  The two UDFs below compute the same 32-bit
 MurmurHash3 (x86 variant, seed 42, UTF-8 bytes, non-negative modulo) with
 numpy over whole Arrow batches, so bucket numbers become ordinary columns that
 Spark can explode, group and join.
@@ -12,11 +12,15 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 NUM_BUCKETS = 10000
 HASH_SEED = 42
+# Texts whose words are counted at once.
+ROWS_AT_ONCE = 500
 
 _C1 = np.uint32(0xCC9E2D51)
 _C2 = np.uint32(0x1B873593)
@@ -90,6 +94,18 @@ def token_bucket(token: str | Column, num_buckets: int = NUM_BUCKETS) -> Column:
     return _bucket(F.col(token) if isinstance(token, str) else token)
 
 
+def count_in_buckets(lists: pa.Array, num_buckets: int = NUM_BUCKETS) -> pa.Array:
+    """Buckets and counts of each list of words."""
+    # Hash each distinct word once; the words stay in Arrow, where they take little memory.
+    words = lists.flatten().dictionary_encode()
+    buckets = bucket_of(words.dictionary.to_pylist(), num_buckets)[words.indices.to_numpy()].astype(np.int64)
+    rows = np.repeat(np.arange(len(lists), dtype=np.int64), pc.fill_null(pc.list_value_length(lists), 0).to_numpy())
+    keys, counts = np.unique(rows * num_buckets + buckets, return_counts=True)
+    offsets = pa.array(np.searchsorted(keys, np.arange(len(lists) + 1) * num_buckets), pa.int32())
+    return pa.StructArray.from_arrays([pa.ListArray.from_arrays(offsets, pa.array(keys % num_buckets, pa.int32())),
+                                       pa.ListArray.from_arrays(offsets, pa.array(counts, pa.float64()))], ["buckets", "counts"])
+
+
 def hashed_counts(tokens: str | Column, num_buckets: int = NUM_BUCKETS) -> Column:
     """Per-row term counts in hash buckets, as struct<buckets array<int>, counts array<double>>.
 
@@ -97,31 +113,8 @@ def hashed_counts(tokens: str | Column, num_buckets: int = NUM_BUCKETS) -> Colum
     This equals the sparse vector that ``HashingTF`` builds for the same row.
     """
 
-    @F.pandas_udf("struct<buckets:array<int>,counts:array<double>>")
-    def _counts(s: pd.Series) -> pd.DataFrame:
-        lists = [x if x is not None else () for x in s]
-        lens = np.fromiter((len(x) for x in lists), dtype=np.int64, count=len(lists))
-        flat = np.concatenate([np.asarray(x, dtype=object) for x in lists]) if lens.sum() else np.zeros(0, dtype=object)
-        buckets_out: list = []
-        counts_out: list = []
-        if flat.size:
-            # Hash each distinct word of the batch once.
-            codes, uniq = pd.factorize(flat)
-            b = bucket_of(uniq, num_buckets)[codes].astype(np.int64)
-            rows = np.repeat(np.arange(len(lists), dtype=np.int64), lens)
-            keys, cnt = np.unique(rows * num_buckets + b, return_counts=True)
-            krow = keys // num_buckets
-            kb = (keys % num_buckets).astype(np.int32)
-            bounds = np.searchsorted(krow, np.arange(len(lists) + 1))
-            for r in range(len(lists)):
-                lo, hi = bounds[r], bounds[r + 1]
-                buckets_out.append(kb[lo:hi])
-                counts_out.append(cnt[lo:hi].astype(np.float64))
-        else:
-            empty_b = np.zeros(0, dtype=np.int32)
-            empty_c = np.zeros(0, dtype=np.float64)
-            buckets_out = [empty_b] * len(lists)
-            counts_out = [empty_c] * len(lists)
-        return pd.DataFrame({"buckets": buckets_out, "counts": counts_out})
+    @F.arrow_udf("struct<buckets:array<int>,counts:array<double>>")
+    def _counts(lists: pa.Array) -> pa.Array:
+        return pa.concat_arrays([count_in_buckets(lists.slice(at, ROWS_AT_ONCE), num_buckets) for at in range(0, max(len(lists), 1), ROWS_AT_ONCE)])
 
     return _counts(F.col(tokens) if isinstance(tokens, str) else tokens)

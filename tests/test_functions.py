@@ -1,9 +1,12 @@
 """Column expressions on small hand-built rows."""
 
+import tracemalloc
+
+import pyarrow as pa
 import pytest
 from pyspark.ml.feature import HashingTF
 
-from inkwell.functions.hashing import bucket_of, hashed_counts, token_bucket
+from inkwell.functions.hashing import bucket_of, count_in_buckets, hashed_counts, token_bucket
 from inkwell.functions.rates import rate_per_thousand
 from inkwell.functions.split import split_bucket, split_side
 from inkwell.functions.text import is_blank, outlet_from_file, tokenize
@@ -89,3 +92,13 @@ def test_hashed_counts_equal_hashing_tf_vectors(spark, sf0001):
 def test_token_bucket_column_keeps_nulls(spark):
     df = spark.createDataFrame([("the",), (None,), ("we",)], "t string")
     assert [r[0] for r in df.select(token_bucket("t")).collect()] == [6017, None, 1588]
+
+
+def test_counting_words_takes_no_python_string_for_each():
+    texts = pa.array([[f"word{i % 97}" for i in range(500)]] * 1000)
+    tracemalloc.start()
+    rows = count_in_buckets(texts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # Half a million strings would take more than 25 MB, and numpy's numbers take 8 bytes a word for each step.
+    assert len(rows) == 1000 and sum(rows[0]["counts"].as_py()) == 500 and peak < 25e6
