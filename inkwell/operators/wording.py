@@ -1,18 +1,23 @@
 """What words are used with, which phrases set camps apart, and which terms rise.
 
-Each function scans and tokenises its articles once.  Counts are combined in
-every task before they are shuffled, and nothing depends on how many articles
-share a camp, a month or a word.
+Counts are combined in every task before they are shuffled, except those of
+phrases, which are spread by phrase and outlet.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from inkwell.functions.text import tokenize
 from inkwell.functions.timeparts import epoch_ms_in_range, utc_month
 from inkwell.operators.tokens import token_counts_and_totals, top_k_per_group
+from inkwell.session import reliable_checkpoint
+
+# Occurrences of phrases that a task counts.
+PHRASES_PER_TASK = 1_000_000
 
 
 def surplus(x: Column, n: Column, y: Column, m: Column) -> Column:
@@ -56,11 +61,18 @@ def camp_phrases(articles: DataFrame, camps: tuple[str, str] = ("a", "b"), k: in
 
     ``articles`` has outlet and camp.  A phrase is two neighbouring tokens of one article.  Outlets without any phrase
     don't count; if a camp has none, there is nothing to compare and no row.
+
+    Most phrases are rare, so combining them before the shuffle would save little and take memory that grows with a
+    task's input.  They are dealt out as they are, to as many tasks as keep about ``PHRASES_PER_TASK`` each.
     """
     tokens = articles.where(F.col("camp").isin(*camps)).select("camp", "outlet", tokenize(content_col).alias("_tokens"))
     n_pairs = F.greatest(F.size("_tokens") - 1, F.lit(0))
     pairs = F.zip_with(F.slice("_tokens", F.lit(1), n_pairs), F.slice("_tokens", F.lit(2), n_pairs), lambda a, b: F.concat(a, F.lit(" "), b))
-    by_outlet = tokens.select("camp", "outlet", F.explode(pairs).alias("phrase")).groupBy("phrase", "camp", "outlet").agg(F.count("*").alias("n"))
+    # One row per outlet.
+    totals = reliable_checkpoint(tokens.groupBy("camp", "outlet").agg(F.sum(n_pairs).alias("n")).where("n > 0"))
+    tasks = math.ceil((totals.agg(F.sum("n")).first()[0] or 1) / PHRASES_PER_TASK)
+    by_outlet = (tokens.select("camp", "outlet", F.explode(pairs).alias("phrase")).repartition(tasks, "phrase", "camp", "outlet")
+                 .groupBy("phrase", "camp", "outlet").agg(F.count("*").alias("n")))
 
     def of(camp: str, *columns: Column) -> list[Column]:
         return [F.when(F.col("camp") == camp, c) for c in columns]
@@ -69,7 +81,7 @@ def camp_phrases(articles: DataFrame, camps: tuple[str, str] = ("a", "b"), k: in
     phrases = by_outlet.groupBy("phrase").agg(*[
         F.struct(F.coalesce(F.sum(n), F.lit(0)).alias("n"), F.count(n).alias("outlets")).alias(f"in_{i}")
         for i, (n,) in enumerate((of(one, F.col("n")), of(other, F.col("n"))))])
-    sizes = by_outlet.groupBy("camp", "outlet").agg(F.sum("n").alias("n")).agg(*[
+    sizes = totals.agg(*[
         F.struct(F.sum(n).alias("n"), F.count(n).alias("outlets")).alias(f"all_{i}")
         for i, (n,) in enumerate((of(one, F.col("n")), of(other, F.col("n"))))]).where("all_0.outlets > 0 and all_1.outlets > 0")
 

@@ -101,3 +101,14 @@ def test_numeric_outlets_stay_text_in_the_stream_store(spark, tmp_path):
     spark.createDataFrame([line], feed_stream.FEED_SCHEMA).write.parquet(f"{tmp_path}/landing")
     feed_stream.streaming_ingest(spark, f"{tmp_path}/landing", f"{tmp_path}/store", f"{tmp_path}/bad", f"{tmp_path}/progress")
     assert [r.outlet for r in feed_stream.read_stream_store(spark, f"{tmp_path}/store").collect()] == ["007"]
+
+
+def test_tasks_count_a_limited_number_of_phrases(spark, monkeypatch):
+    rows = [(camp, f"{camp}{n}", f"one {camp} two {camp} three") for camp in "ab" for n in range(3)]
+    articles = spark.createDataFrame(rows, "camp string, outlet string, content string")
+    whole = sorted(wording.camp_phrases(articles).collect())
+    monkeypatch.setattr(wording, "PHRASES_PER_TASK", 5)
+    dealt = wording.camp_phrases(articles)
+    # Six articles have four phrases each.
+    assert "hashpartitioning(phrase" in (plan := dealt._jdf.queryExecution().executedPlan().toString()) and ", 5), REPARTITION_BY_NUM" in plan
+    assert whole and sorted(dealt.collect()) == whole
