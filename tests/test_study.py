@@ -6,6 +6,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from inkwell.functions.hashing import bucket_of
@@ -28,6 +29,29 @@ def test_subjects_are_found_and_shares_add_up(spark):
         assert shares == pytest.approx(want, abs=0.1) and sum(shares.values()) == pytest.approx(1)
 
 
+def test_mixes_go_on_from_the_iteration_before():
+    rng, prior = np.random.default_rng(1), 0.5
+    weights, texts = rng.random((6, 2)), [{0: 3, 4: 1}, {1: 2, 2: 2, 5: 7}]
+    words, counts = (np.array([x for t in texts for x in part(t)]) for part in (dict.keys, dict.values))
+
+    def digamma(x):
+        return (math.lgamma(x + 1e-5) - math.lgamma(x - 1e-5)) / 2e-5
+
+    want = []
+    for text in texts:
+        mix = [1.0, 1.0]
+        for _ in range(300):
+            own = [math.exp(digamma(m)) for m in mix]
+            mix = [prior + sum(n * own[k] * weights[w][k] / sum(o * x for o, x in zip(own, weights[w])) for w, n in text.items()) for k in range(2)]
+        want.append(mix)
+    mixes, moved = np.ones((2, 2)), []
+    for _ in range(60):
+        before, (mixes, uses) = mixes, subjects._settle(np.array([2, 3]), words, counts, mixes, weights, prior)
+        moved.append(np.abs(mixes - before).sum())
+    assert mixes == pytest.approx(np.array(want), abs=0.01) and moved[-1] < 0.01 < moved[0]
+    assert uses.sum(1) == pytest.approx([3, 2, 2, 0, 1, 7])
+
+
 def plain_vectors(texts):
     counts = [Counter(bucket_of(re.findall("[a-z0-9_]+", (t or "").lower())).tolist()) for t in texts]
     used = Counter(b for c in counts for b in c)
