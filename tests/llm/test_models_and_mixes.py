@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from inkwell.llm import jobs, language_id, language_model, mixing, reply_trees, toxicity, vector_graph
+from inkwell.session import work_root
 from inkwell.sources.tables import read_table
 
 
@@ -115,6 +116,15 @@ def test_scores_do_not_depend_on_what_is_shared(spark, monkeypatch, shared_words
     assert all(found[i][:-1] == pytest.approx(want[i][:-1]) and found[i][-1] == pytest.approx(want[i][-1], rel=0.03) for i in want)
 
 
+def test_scoring_stores_no_tables(spark):
+    """Sweeps pass on numbers of customers and tables instead of storing tables of words and pairs."""
+    folder = os.path.join(work_root(spark).removeprefix("file:"), "inkwell")
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    docs = spark.createDataFrame([(i, "a b a b c", i == 0) for i in range(5)], "doc_id bigint, text string, held_out boolean")
+    assert language_model.score(docs).count() == 5
+    assert (set(os.listdir(folder)) if os.path.isdir(folder) else set()) == before
+
+
 def test_language_model_without_training_rows(spark):
     docs = spark.createDataFrame([(1, None, True), (2, "a b", True)], "doc_id bigint, text string, held_out boolean")
     found = {r.doc_id: r for r in language_model.score(docs).collect()}
