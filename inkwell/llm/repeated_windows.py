@@ -13,15 +13,18 @@ runs whose anchor occurs in several documents are hashed and counted.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from inkwell.llm.common import saved, sieve, text_bytes
+from inkwell.llm.common import Sieve, saved, sieve, text_bytes
 
 ANCHOR_WORDS = 10
+TEXTS_AT_ONCE = 500
 _BASE = 0x9E3779B97F4A7C15
 # Rows without an id come after all others.
 _LAST = 2**63 - 1
@@ -74,23 +77,31 @@ def anchors(hashes: np.ndarray, window: int) -> np.ndarray:
     return run_minima(mixed ^ (mixed >> np.uint64(29)), window - group + 1)
 
 
-def _signed(values: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray(values).view(np.int64)
+def _parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A few hundred rows at a time, so that a task holds few texts as Python objects."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            yield batch.slice(start, TEXTS_AT_ONCE)
+
+
+def _numbers(names: str, rows: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
+    """One batch of whole numbers from the columns of several texts."""
+    if rows:
+        columns = [pa.array(np.concatenate(column).view(np.int64)) for column in zip(*rows, strict=True)]
+        yield pa.RecordBatch.from_arrays(columns, names.split())
 
 
 def _anchor_rows(window: int):
     def rows(batches):
         known = WordHashes()
-        for batch in batches:
-            ids, found = [], []
-            for doc, text in zip(batch["id"], batch["text"]):
+        for part in _parts(batches):
+            found = []
+            for doc, text in zip(part["id"].to_pylist(), part["text"].to_pylist(), strict=True):
                 words = text.split()
                 if len(words) >= window:
                     own = np.unique(anchors(word_hashes(words, known), window))
-                    found.append(own)
-                    ids.append(np.full(len(own), doc, np.int64))
-            if found:
-                yield pd.DataFrame({"anchor": _signed(np.concatenate(found)), "id": np.concatenate(ids)})
+                    found.append((own, np.full(len(own), doc, np.int64)))
+            yield from _numbers("anchor id", found)
 
     return rows
 
@@ -98,28 +109,34 @@ def _anchor_rows(window: int):
 def _window_rows(window: int):
     def rows(batches):
         known = WordHashes()
-        for batch in batches:
-            for doc, version, text, shared in zip(batch["id"], batch["version"], batch["text"], batch["anchors"]):
+        for part in _parts(batches):
+            found = []
+            for doc, version, text, shared in zip(*(part[c].to_pylist() for c in ("id", "version", "text")), part["anchors"], strict=True):
                 words = text.split()
                 if len(words) < window:
                     continue
                 hashes = word_hashes(words, known)
-                at = np.flatnonzero(np.isin(anchors(hashes, window), np.asarray(shared, np.int64).view(np.uint64)))
-                yield pd.DataFrame({"hash": _signed(run_hashes(hashes, window)[at]), "id": doc,
-                                    "spot": (version << 32) + at})
+                at = np.flatnonzero(np.isin(anchors(hashes, window), shared.values.to_numpy().view(np.uint64)))
+                found.append((run_hashes(hashes, window)[at], np.full(len(at), doc, np.int64), (version << 32) + at))
+            yield from _numbers("hash id spot", found)
 
     return rows
 
 
-def _cut(window: int, id_col: str):
+def _cut(window: int, id_col: str, elsewhere: Sieve | None = None):
+    """The rows that are returned; those which ``elsewhere`` holds are left to another call."""
+    removed_type = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+
     def cut(batches):
-        for batch in batches:
-            out = []
-            for doc, text, starts in zip(batch["own_id"], batch["text"], batch["starts"]):
+        for part in _parts(batches):
+            if elsewhere:
+                part = part.filter(pa.array(~elsewhere.holds(part["place"].to_numpy())))
+            n_words, removed, kept_texts = [], [], []
+            for text, starts in zip(part["text"].to_pylist(), part["starts"], strict=True):
                 words = text.split()
                 intervals = []
-                if starts is not None:
-                    starts = np.unique(np.asarray(starts, np.int64) & 0xFFFFFFFF)
+                if starts.is_valid:
+                    starts = np.unique(starts.values.to_numpy() & 0xFFFFFFFF)
                     edge = np.flatnonzero(np.diff(starts) > window) + 1
                     intervals = [(int(run[0]), int(run[-1]) + window) for run in np.split(starts, edge)]
                 kept, at = [], 0
@@ -127,8 +144,11 @@ def _cut(window: int, id_col: str):
                     kept += words[at:start]
                     at = end
                 kept += words[at:]
-                out.append((doc, len(words), [{"start": a, "end": b} for a, b in intervals], b" ".join(kept).decode()))
-            yield pd.DataFrame(out, columns=[id_col, "n_words", "removed", "kept_text"])
+                n_words.append(len(words))
+                removed.append([{"start": a, "end": b} for a, b in intervals])
+                kept_texts.append(b" ".join(kept).decode())
+            yield pa.RecordBatch.from_arrays([part["own_id"], pa.array(n_words, pa.int64()), pa.array(removed, removed_type),
+                                              pa.array(kept_texts, pa.string())], [id_col, "n_words", "removed", "kept_text"])
 
     return cut
 
@@ -149,21 +169,20 @@ def remove_repeats(docs: DataFrame, text_col: str = "text", id_col: str = "doc_i
     version = F.hash(F.col(text_col)).bitwiseAND(0x7FFFFFFF).cast("bigint")
     texts = docs.select(own.alias("id"), version.alias("version"), text_bytes(text_col).alias("text"),
                         F.col(id_col).alias("own_id"))
-    named = saved(texts.select("id", "text").mapInPandas(_anchor_rows(window), "anchor bigint, id bigint"), "anchors")
+    named = saved(texts.select("id", "text").mapInArrow(_anchor_rows(window), "anchor bigint, id bigint"), "anchors")
     repeated = named.groupBy("anchor").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     wanted = saved(named.join(repeated.select("anchor"), "anchor").groupBy("id").agg(F.collect_list("anchor").alias("anchors")),
                    "repeated-anchors")
     perhaps = sieve(wanted, "id")
-    runs = saved(texts.select("id", "version", "text").where(perhaps("id")).join(wanted, "id").mapInPandas(
+    runs = saved(texts.select("id", "version", "text").where(perhaps("id")).join(wanted, "id").mapInArrow(
         _window_rows(window), "hash bigint, id bigint, spot bigint"), "repeated-runs")
     first = runs.groupBy("hash").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     late = runs.join(first.select("hash", "first"), "hash").where("id > first")
     starts = saved(late.groupBy("id", F.shiftright("spot", 32).alias("version")).agg(F.collect_list("spot").alias("starts")),
                    "removed-runs")
     perhaps = sieve(starts, "id")
-    columns = ["own_id", "text", "starts"]
-    changed = texts.where(perhaps("id")).join(starts, ["id", "version"], "left").select(columns)
-    same = texts.where(~perhaps("id")).withColumn("starts", F.lit(None).cast("array<bigint>")).select(columns)
     id_type = docs.schema[id_col].dataType.simpleString()
-    return changed.union(same).mapInPandas(
-        _cut(window, id_col), f"`{id_col}` {id_type}, n_words bigint, removed array<struct<start:bigint,end:bigint>>, kept_text string")
+    schema = f"`{id_col}` {id_type}, n_words bigint, removed array<struct<start:bigint,end:bigint>>, kept_text string"
+    changed = texts.where(perhaps("id")).join(starts, ["id", "version"], "left").select("own_id", "text", "starts")
+    same = texts.select("own_id", "text", F.lit(None).cast("array<bigint>").alias("starts"), perhaps.place("id").alias("place"))
+    return changed.mapInArrow(_cut(window, id_col), schema).union(same.mapInArrow(_cut(window, id_col, perhaps), schema))
