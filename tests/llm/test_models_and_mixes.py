@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -125,6 +126,20 @@ def test_scoring_stores_no_tables(spark):
     assert (set(os.listdir(folder)) if os.path.isdir(folder) else set()) == before
 
 
+def test_dealing_tokens_leaves_no_unused_arrow_memory():
+    def resident():
+        with open("/proc/self/statm") as f:
+            return int(f.read().split()[1]) * os.sysconf("SC_PAGE_SIZE")
+
+    rng = random.Random(1)
+    texts = [(i, False, " ".join(f"w{rng.randrange(20_000)}" for _ in range(2000)).encode()) for i in range(600)]
+    for _ in language_model._deal(4, 4_000_000)(0, texts):
+        pass
+    kept = resident()
+    pa.default_memory_pool().release_unused()
+    assert kept - resident() < 10_000_000
+
+
 def test_language_model_without_training_rows(spark):
     docs = spark.createDataFrame([(1, None, True), (2, "a b", True)], "doc_id bigint, text string, held_out boolean")
     found = {r.doc_id: r for r in language_model.score(docs).collect()}
