camp_phrases: count phrases where articles are dealt, then shuffle the counts

Symptom: camp_phrases spilled to disk when a task read much text, because every phrase occurrence was buffered for the shuffle, and then shuffled a second time.
Evidence: for 69,054 articles, 28.0 million rows left the first shuffle and 14.3 million the second, 944 MB in all. With about 50 MB of articles read per task and 280 shuffle partitions, a task held 1,409 MB and 694 MB were spilled (2,248 MB in memory).
Fix: articles are dealt out outlet by outlet in stretches of about a million phrases, counted there, and only the counts are shuffled, once, by phrase.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1191 -> 1036 s, shuffle 9.28 -> 4.90 GB, spill 6.33 -> 0.00 GB, read 1.90 -> 1.90 GB, longest task 45 -> 10 s, peak JVM execution memory of a task 2550 -> 285 MB; at 6 GB of input CPU 4736 -> 4955 s, shuffle 51.75 -> 30.20 GB, spill 42.91 -> 0.00 GB, read 11.42 -> 11.42 GB, longest task 60 -> 12 s, peak JVM execution memory of a task 1309 -> 319 MB; with hot keys, at 1 GB of input CPU 1120 -> 1080 s, shuffle 9.28 -> 4.90 GB, spill 6.33 -> 0.00 GB, read 1.90 -> 1.90 GB, longest task 37 -> 12 s, peak JVM execution memory of a task 2550 -> 285 MB.

@@ -1,7 +1,6 @@
 """What words are used with, which phrases set camps apart, and which terms rise.
 
-Counts are combined in every task before they are shuffled, except those of
-phrases, which are spread by phrase and outlet.
+Counts are combined in every task before they are shuffled.
 """
 
 from __future__ import annotations
@@ -62,8 +61,9 @@ def camp_phrases(articles: DataFrame, camps: tuple[str, str] = ("a", "b"), k: in
     ``articles`` has outlet and camp.  A phrase is two neighbouring tokens of one article.  Outlets without any phrase
     don't count; if a camp has none, there is nothing to compare and no row.
 
-    Most phrases are rare, so combining them before the shuffle would save little and take memory that grows with a
-    task's input.  They are dealt out as they are, to as many tasks as keep about ``PHRASES_PER_TASK`` each.
+    An article is much smaller than the list of its phrases, and an outlet repeats its own phrases most.  So articles are
+    dealt out first, outlet by outlet, to as many tasks as get about ``PHRASES_PER_TASK`` each; only the counts of these
+    tasks are shuffled by phrase.
     """
     tokens = articles.where(F.col("camp").isin(*camps)).select("camp", "outlet", tokenize(content_col).alias("_tokens"))
     n_pairs = F.greatest(F.size("_tokens") - 1, F.lit(0))
@@ -71,8 +71,19 @@ def camp_phrases(articles: DataFrame, camps: tuple[str, str] = ("a", "b"), k: in
     # One row per outlet.
     totals = reliable_checkpoint(tokens.groupBy("camp", "outlet").agg(F.sum(n_pairs).alias("n")).where("n > 0"))
     tasks = math.ceil((totals.agg(F.sum("n")).first()[0] or 1) / PHRASES_PER_TASK)
-    by_outlet = (tokens.select("camp", "outlet", F.explode(pairs).alias("phrase")).repartition(tasks, "phrase", "camp", "outlet")
-                 .groupBy("phrase", "camp", "outlet").agg(F.count("*").alias("n")))
+
+    # All phrases in a row, sorted by outlet and cut into equal stretches: an article goes to a random place of its outlet's part.
+    earlier = Window.orderBy("camp", "outlet").rowsBetween(Window.unboundedPreceding, -1)
+    parts = totals.select("camp", "outlet", "n", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("_start"))
+    task = F.floor((F.col("_start") + F.rand(0) * F.col("n")) / PHRASES_PER_TASK).cast("int")
+    same_outlet = (F.col("t.camp") == F.col("p.camp")) & F.col("t.outlet").eqNullSafe(F.col("p.outlet"))
+    dealt = (articles.alias("t").join(F.broadcast(parts.alias("p")), same_outlet)
+             .select(task.alias("_task"), "t.camp", F.col("_start").alias("_outlet"), F.col(f"t.{content_col}").alias("_content"))
+             .repartitionById(tasks, "_task").select("_task", "camp", "_outlet", tokenize("_content").alias("_tokens")))
+    by_task = (dealt.select("_task", "camp", "_outlet", F.explode(pairs).alias("phrase"))
+               .groupBy("_task", "camp", "_outlet", "phrase").agg(F.count("*").alias("n")))
+    # Phrases are held twice there, by outlet and by camp, so a task gets half as many.
+    by_outlet = by_task.repartition(2 * tasks, "phrase").groupBy("phrase", "camp", "_outlet").agg(F.sum("n").alias("n"))
 
     def of(camp: str, *columns: Column) -> list[Column]:
         return [F.when(F.col("camp") == camp, c) for c in columns]

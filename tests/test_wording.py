@@ -112,3 +112,16 @@ def test_tasks_count_a_limited_number_of_phrases(spark, monkeypatch):
     # Six articles have four phrases each.
     assert "hashpartitioning(phrase" in (plan := dealt._jdf.queryExecution().executedPlan().toString()) and ", 5), REPARTITION_BY_NUM" in plan
     assert whole and sorted(dealt.collect()) == whole
+
+
+def test_phrases_are_counted_before_they_are_shuffled(spark, monkeypatch):
+    rows = [("a", "a1", "red bus stop red bus"), ("a", "a1", "red bus"), ("a", None, "red bus"), ("a", "a3", "one"), ("b", "b1", "blue car"), ("b", "b1", None)]
+    articles = spark.createDataFrame(rows * 20, "camp string, outlet string, content string")
+    monkeypatch.setattr(wording, "PHRASES_PER_TASK", 7)
+    table = wording.camp_phrases(articles)
+    plan = [line.strip(" :+-") for line in table._jdf.queryExecution().executedPlan().toString().splitlines()]
+    shuffled = [below for line, below in zip(plan, plan[1:]) if line.startswith("Exchange hashpartitioning(phrase")]
+    assert len(shuffled) == 1 and shuffled[0].startswith("HashAggregate")
+    # An outlet's articles are counted by several tasks, but it is one outlet; rows without outlet count as one too.
+    assert {(r.camp, r.phrase): (r.occurrences, r.outlets) for r in table.collect()} == {
+        ("a", "red bus"): (80, 2), ("a", "bus stop"): (20, 1), ("a", "stop red"): (20, 1), ("b", "blue car"): (20, 1)}
