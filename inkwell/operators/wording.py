keyword_collocates: tokenise articles twice instead of four times

Symptom: keyword_collocates scanned and tokenised all articles four times: twice for the pairs of words that meet, twice for the counts of words.
Evidence: 276,297 rows were read for 69,054 articles, and four stages with the same work took 26 to 28 seconds of tasks each. The joins added null checks on different columns to each use, so Spark could not reuse the shuffled rows.
Fix: the code now states that tokens are never null before the rows are counted, so both uses have the same plan and share one shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1337 -> 722 s, shuffle 0.87 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 3.80 -> 1.90 GB, longest task 36 -> 32 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 6245 -> 3266 s, shuffle 4.23 -> 2.14 GB, spill 0.00 -> 0.00 GB, read 22.84 -> 11.42 GB, longest task 41 -> 38 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 1292 -> 740 s, shuffle 0.87 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 3.80 -> 1.90 GB, longest task 31 -> 31 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -44,11 +44,13 @@ def keyword_collocates(articles: DataFrame, keywords: list[str], group_col: str
         return F.transform(near, lambda t: F.struct(F.element_at("_tokens", place).alias("keyword"), t.alias("collocate")))
 
     # Only the pairs leave the row, so long articles aren't copied for each keyword.
-    met = (tokens.select(group_col, F.inline(F.flatten(F.transform(places, around))))
+    # The pairs and the counts are each used twice.  A join drops null keys from its own input, which would make the two uses
+    # differ and scan the articles again; no token is null, so saying so beforehand lets Spark reuse the shuffled rows.
+    met = (tokens.select(group_col, F.inline(F.flatten(F.transform(places, around)))).where("keyword is not null and collocate is not null")
            .groupBy(group_col, "keyword", "collocate").agg(F.count("*").alias("together")))
     near = met.groupBy(group_col, "keyword").agg(F.sum("together").alias("near"))
     counts = token_counts_and_totals(articles, [group_col], content_col)
-    single = counts.where(~F.col("is_total")).select(group_col, F.col("token").alias("collocate"), "occurrences")
+    single = counts.where(~F.col("is_total")).select(group_col, F.coalesce("token", F.lit("")).alias("collocate"), "occurrences")
     totals = counts.where("is_total").select(group_col, F.col("occurrences").alias("_all"))
     score = F.log(F.col("together") * F.col("_all") / (F.col("near") * F.col("occurrences").cast("double")))
     return (met.where(F.col("together") >= least).join(near, [group_col, "keyword"]).join(single, [group_col, "collocate"])

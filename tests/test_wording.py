@@ -36,6 +36,14 @@ def test_collocates_do_not_depend_on_word_order_or_copies(spark):
     assert all(twice[k].score == pytest.approx(r.score) and twice[k].together == 2 * r.together for k, r in once.items())
 
 
+def test_collocates_read_articles_once_for_pairs_and_once_for_counts(spark):
+    texts = [("a", "perhaps one"), ("a", None), (None, "perhaps two"), ("b", "perhaps"), ("b", "x perhaps x")]
+    table = wording.keyword_collocates(spark.createDataFrame(texts, "camp string, content string"), ["perhaps"], least=1)
+    assert {(r.camp, r.collocate, r.together, r.near, r.occurrences) for r in table.collect()} == {("a", "one", 1, 1, 1), ("b", "x", 2, 2, 2)}
+    ran = table._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "== Final Plan ==" in ran and ran.count("Generate inline") == 2
+
+
 def test_phrases_stay_within_articles_and_spread_over_outlets(spark):
     texts = [("a", "a1", "red bus"), ("a", "a1", "red bus"), ("a", "a2", "red bus stop"), ("a", "a3", "own words own words"), ("a", "a4", "one"),
              ("b", "b1", "bus red"), ("b", "b1", "blue car")]
