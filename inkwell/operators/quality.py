@@ -6,6 +6,8 @@ scraped_at) tagged with ``outlet`` where needed.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -113,8 +115,22 @@ def _bucket_count(spark, table_root: str, wanted: int) -> int:
     return wanted
 
 
-def _batch_buckets(spark, path: str, batch_id: int) -> list[int]:
-    """The url buckets that a stored batch has rows in; none if it was never stored."""
+def _stored_buckets(spark, table_root: str, batch_id: int) -> list[int]:
+    """The url buckets that a stored batch has rows in; none if it was never stored.
+
+    Each has a folder of its own, so the names of the files tell them and no row is read.
+    """
+    try:
+        files = spark.read.schema("url string").parquet(f"{_versions_path(table_root)}/batch={batch_id}").inputFiles()
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+    return sorted({int(re.search(r"/url_bucket=(\d+)/[^/]+$", f)[1]) for f in files})
+
+
+def _pending_buckets(spark, path: str, batch_id: int) -> list[int]:
+    """The url buckets noted for a batch whose merge may have been stopped."""
     try:
         rows = spark.read.parquet(path).where(F.col("batch") == batch_id).select("url_bucket").distinct().collect()
     except AnalysisException as missing:
@@ -146,12 +162,12 @@ def merge_article_versions(articles: DataFrame, table_root: str, batch_id: int,
     n = _bucket_count(spark, table_root, url_buckets)
     bucket = F.pmod(F.xxhash64("url"), F.lit(n)).cast("int")
     pending = f"{table_root.rstrip('/')}/pending"
-    before = sorted({*_batch_buckets(spark, _versions_path(table_root), batch_id), *_batch_buckets(spark, pending, batch_id)})
+    before = sorted({*_stored_buckets(spark, table_root, batch_id), *_pending_buckets(spark, pending, batch_id)})
     _note_buckets(spark, pending, batch_id, before)
     rows = articles.where(F.col("url").isNotNull()).select(bucket.alias("url_bucket"), *ARTICLE_COLUMNS, F.lit(1).cast("long").alias("n"))
     (rows.hint("rebalance", F.col("url_bucket")).write.mode("overwrite").option("compression", "zstd")
      .partitionBy("url_bucket").parquet(f"{_versions_path(table_root)}/batch={batch_id}"))
-    touched = sorted({*before, *_batch_buckets(spark, _versions_path(table_root), batch_id)})
+    touched = sorted({*before, *_stored_buckets(spark, table_root, batch_id)})
     stored = spark.read.parquet(_versions_path(table_root)).where(F.col("url_bucket").isin(touched))
     rebuilt = _latest_from_versions(stored, ["url_bucket"])
     # A row without url makes sure that a bucket left without rows is overwritten too.

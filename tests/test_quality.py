@@ -84,6 +84,27 @@ def test_merge_rewrites_only_touched_buckets(spark, tmp_path, sf001):
     assert after_rows.count() == quality.latest_article_versions(arts).count()
 
 
+def test_buckets_of_a_stored_batch_are_known_without_reading_rows(spark, tmp_path):
+    root = str(tmp_path / "current")
+    rows = _rows(spark, ROWS)
+
+    def merged(batch, batch_id):
+        found = quality.merge_article_versions(batch, root, batch_id, url_buckets=4)
+        return sorted((r.url, r.versions, r.copies) for r in found.collect())
+
+    first = merged(rows, 1)
+    assert first == sorted((r.url, r.versions, r.copies) for r in quality.latest_article_versions(rows).collect())
+    assert merged(rows.limit(0), 2) == first
+    stored = spark.read.parquet(f"{root}/versions").select("url_bucket").distinct().collect()
+    try:
+        spark.sparkContext.setJobGroup("buckets", "")
+        found = [quality._stored_buckets(spark, root, batch) for batch in (1, 2, 3)]
+        assert found == [sorted(r.url_bucket for r in stored), [], []]
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("buckets")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
 def test_versions_are_counted_without_grouping_by_text(spark):
     plan = quality.latest_article_versions(_rows(spark, ROWS))._jdf.queryExecution().optimizedPlan().toString()
     assert "Aggregate [" in plan and not re.search(r"Aggregate \[[^\]]*content#", plan)
